@@ -1,0 +1 @@
+SELECT * FROM ({{features}}) f

@@ -1,0 +1 @@
+SELECT * FROM ({{bars}}) b WHERE trade_date <= DATE '2020-04-01'

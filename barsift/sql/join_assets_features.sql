@@ -1,0 +1 @@
+SELECT * FROM ({{candidates}}) c

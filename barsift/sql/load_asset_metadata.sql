@@ -1,0 +1 @@
+SELECT * FROM ({{assets}}) a
