@@ -184,13 +184,51 @@ def rolling_return(bars: DataFrame, k: int = 5, key="ticker", order="trade_date"
     return bars.select(key, order, ret.alias("asset_return"))
 
 
+def with_rolling_volatility(terms: DataFrame, window: int, key: str = "ticker", order: str = "trade_date",
+                            rn: str = "_rn", g: str = "_g", zero: str = "_zero", out: str = "volatility") -> DataFrame:
+    """Add the rolling signed-log volatility to rows that carry their term ``g``.
+
+    ``terms`` holds, per row, its row number ``rn`` within the key, its signed-log return ``g``
+    (null for a key's first row) and ``zero`` = 1 where the previous price is 0. The frame of a
+    row is its up to ``window`` rows, i.e. its up to ``window - 1`` terms.
+
+    Spark evaluates a moving ``stddev_pop`` frame by re-aggregating every frame, which costs
+    ``window`` updates per row. Instead the terms are centred on their key's mean and the frame
+    sums come from running totals (one pass each) minus the same totals ``window - 1`` rows
+    back. Centring keeps the sums small, so the variance ``S2/k - (S1/k)^2`` does not cancel.
+    """
+    w = series_window(key, order)
+    back = window - 1
+    centred = terms.withColumn("_h", F.coalesce(F.col(g) - F.avg(g).over(Window.partitionBy(key)), F.lit(0.0)))
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = centred.withColumn("_p1", F.sum("_h").over(running)).withColumn(
+        "_p2", F.sum(F.col("_h") * F.col("_h")).over(running)
+    ).withColumn("_pz", F.sum(zero).over(running))
+
+    def framed(c: str) -> Column:
+        return F.col(c) - F.coalesce(F.lag(c, back).over(w), F.lit(0))
+
+    framed_sums = sums.select(*terms.columns, framed("_p1").alias("_s1"), framed("_p2").alias("_s2"),
+                              framed("_pz").alias("_sz"))
+    m = F.least(F.col(rn), F.lit(window))
+    k = m - 1
+    variance = F.greatest(F.col("_s2") / k - F.pow(F.col("_s1") / k, 2), F.lit(0.0))
+    vol = (
+        F.when(m < 2, F.lit(0.0))
+        .when(F.col("_sz") > 0, F.lit(None).cast("double"))
+        .otherwise(F.sqrt(variance))
+    )
+    return framed_sums.withColumn(out, vol).drop("_s1", "_s2", "_sz")
+
+
 def rolling_volatility(bars: DataFrame, window: int = 251, key="ticker", order="trade_date",
                        value="close") -> DataFrame:
     """Per bar, the signed-log volatility of the up to ``window`` bars ending at it.
 
     The ``m`` bars of the frame give ``m - 1`` signed-log returns; the result is their
     population standard deviation, 0.0 when ``m < 2`` and null when a previous close in the
-    frame is 0.
+    frame is 0. Linear in the number of bars whatever the window (see
+    ``with_rolling_volatility``).
     """
     if window < 2:
         raise ValueError("window must be at least 2")
@@ -203,11 +241,6 @@ def rolling_volatility(bars: DataFrame, window: int = 251, key="ticker", order="
         F.when(prev == 0, 1).otherwise(0).alias("_zero"),
         F.row_number().over(w).alias("_rn"),
     )
-    frame = w.rowsBetween(-(window - 2), Window.currentRow)
+    vols = with_rolling_volatility(terms, window, key, order)
     m = F.least(F.col("_rn"), F.lit(window))
-    vol = (
-        F.when(m < 2, F.lit(0.0))
-        .when(F.sum("_zero").over(frame) > 0, F.lit(None).cast("double"))
-        .otherwise(F.stddev_pop("_g").over(frame))
-    )
-    return terms.select(key, order, m.cast("int").alias("window_bars"), vol.alias("volatility"))
+    return vols.select(key, order, m.cast("int").alias("window_bars"), "volatility")

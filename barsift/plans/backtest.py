@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from barsift.operators.features import RETURN_BARS, VOLATILITY_BARS
 from barsift.operators.ranking import rank_order
-from barsift.operators.series import series_window
+from barsift.operators.series import series_window, with_rolling_volatility
 from barsift.functions.numeric import signed_log, simple_return
 from barsift.plans.tables import Tables
 from barsift.schemas import RANKING_COLUMNS
@@ -33,20 +33,16 @@ def rolling_features(bars: DataFrame, return_bars: int = RETURN_BARS, window: in
     prev = F.lag(price_col).over(w)
     staged = bars.select(
         "ticker", "trade_date",
-        rn.alias("n_bars"),
+        rn.alias("_rn"),
         F.lead("trade_date").over(w).alias("next_date"),
         F.when(rn <= return_bars, F.lit(0.0))
         .otherwise(simple_return(F.col(price_col), F.lag(price_col, return_bars).over(w))).alias("asset_return"),
         signed_log(simple_return(F.col(price_col), prev)).alias("_g"),
         F.when(prev == 0, 1).otherwise(0).alias("_zero"),
     )
-    frame = w.rowsBetween(-(window - 2), Window.currentRow)
-    m = F.least(F.col("n_bars"), F.lit(window))
-    vol = (F.when(m < 2, F.lit(0.0))
-           .when(F.sum("_zero").over(frame) > 0, F.lit(None).cast("double"))
-           .otherwise(F.stddev_pop("_g").over(frame)))
-    return staged.select("ticker", "trade_date", "next_date", F.col("n_bars").cast("bigint"), "asset_return",
-                         vol.alias("volatility"))
+    return with_rolling_volatility(staged, window).select(
+        "ticker", "trade_date", "next_date", F.col("_rn").cast("bigint").alias("n_bars"), "asset_return", "volatility"
+    )
 
 
 def features_for_requests(bars: DataFrame, requests: DataFrame, price_col: str = "close") -> DataFrame:
