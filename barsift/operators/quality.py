@@ -95,3 +95,30 @@ def load_audit_by_file(rows: DataFrame) -> DataFrame:
         F.min("_first").alias("first_received"),
         F.max("_last").alias("last_received"),
     )
+
+
+def feed_of(source_file: Column) -> Column:
+    """The delivery feed of a file: its first path segment (eod, corrections, intraday, ...)."""
+    return F.substring_index(source_file, "/", 1)
+
+
+def quarantine_summary_by_feed(rows: DataFrame) -> DataFrame:
+    """Per delivery feed and rejection reason: rejected lines and the files they came from."""
+    rejected = rows.withColumn("reason", rejection_reason()).filter(F.col("reason").isNotNull())
+    per_file = rejected.groupBy(feed_of(F.col("source_file")).alias("feed"), "reason", "source_file").agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    return per_file.groupBy("feed", "reason").agg(
+        F.sum("_n").cast("bigint").alias("n_rejected"), F.count(F.lit(1)).alias("n_files")
+    )
+
+
+def report_field_gaps(parsed_reports: DataFrame) -> DataFrame:
+    """Per saved report: ranked assets and how many of their five fields are missing."""
+    fields = ["industry", "sector", "returns", "volatility", "pe_ratio"]
+    missing = sum((F.col(c) == "").cast("int") for c in fields)
+    return parsed_reports.groupBy("file_path").agg(
+        F.count(F.lit(1)).alias("n_assets"),
+        F.sum(missing).cast("bigint").alias("n_missing_fields"),
+        F.count(F.when(missing > 0, 1)).alias("n_incomplete_assets"),
+    )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barsift.operators import quality as Q
 from barsift.plans.tables import Tables
 from barsift.sources.prices import parse_price_bars
+from barsift.sources.reports import parse_ranking_reports
 
 
 def duplicate_price_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -33,3 +34,13 @@ def late_price_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_audit_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per delivered file: lines, repeats and validation failures."""
     return Q.load_audit_by_file(Tables(spark, tables_dir).price_rows())
+
+
+def quarantine_summary_by_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected price lines per delivery feed and reason, with the number of files involved."""
+    return Q.quarantine_summary_by_feed(Tables(spark, tables_dir).price_rows())
+
+
+def report_field_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per saved ranking report: assets listed and fields missing from their blocks."""
+    return Q.report_field_gaps(parse_ranking_reports(Tables(spark, tables_dir).ranking_reports()))

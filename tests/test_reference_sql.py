@@ -56,6 +56,7 @@ JOBS = {
     "unmatched_tickers": checks.unmatched_tickers,
     "late_price_rows": checks.late_price_rows,
     "load_audit_by_file": checks.load_audit_by_file,
+    "quarantine_summary_by_feed": checks.quarantine_summary_by_feed,
 }
 
 
