@@ -25,15 +25,6 @@ PRICE_ROW_SCHEMA = T.StructType(
 
 BAR_COLUMNS = ["ticker", "trade_date", "open", "high", "low", "close", "adj_close", "volume"]
 
-BAR_SCHEMA = T.StructType(
-    [
-        T.StructField("ticker", T.StringType(), True),
-        T.StructField("trade_date", T.DateType(), True),
-    ]
-    + [T.StructField(name, T.DoubleType(), True) for name in PRICE_NUMBER_FIELDS]
-    + [T.StructField("received_at", T.TimestampType(), True)]
-)
-
 # The fields of a company record that the screening job reads; the rest are never loaded.
 ASSET_RECORD_SCHEMA = T.StructType(
     [

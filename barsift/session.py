@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import uuid
 
 from pyspark.sql import SparkSession
@@ -55,3 +56,26 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def latest_complete_version(spark: SparkSession, path: str, prefix: str = "version=") -> str | None:
+    """The greatest ``prefix*`` sub-folder of ``path`` that holds a ``_SUCCESS`` marker, if any."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    names = sorted(
+        (st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory()),
+        reverse=True,
+    )
+    for name in names:
+        if name.startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/{name}/_SUCCESS")):
+            return f"{path}/{name}"
+    return None
+
+
+def new_version_path(path: str, prefix: str = "version=") -> str:
+    """A fresh, later-sorting sub-folder of ``path`` for the next version of a table."""
+    stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{path.rstrip('/')}/{prefix}{stamp}-{uuid.uuid4().hex[:8]}"

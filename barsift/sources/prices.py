@@ -113,20 +113,6 @@ def parse_price_bars(rows: DataFrame) -> DataFrame:
     return _typed(valid, DELIVERY_ORDER)
 
 
-def latest_per_key(parsed: DataFrame, key: list[str] | None = None) -> DataFrame:
-    """Keep the latest delivery per bar key: greatest received_at, then source_file, then line_no.
-
-    An aggregate of ``max(struct(...))`` rather than a window: it combines map-side, so the
-    shuffle carries at most one row per key from each input task.
-    """
-    key = key or ["ticker", "trade_date"]
-    values = [c for c in BAR_COLUMNS if c not in key]
-    best = F.max(F.struct(*DELIVERY_ORDER, *values)).alias("best")
-    return parsed.groupBy(*key).agg(best).select(
-        *key, *[F.col(f"best.{c}").alias(c) for c in values], F.col("best.received_at").alias("received_at")
-    )
-
-
 def load_price_bars(rows: DataFrame) -> DataFrame:
     """One typed bar per (ticker, trade_date): the latest valid delivery.
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from barsift.operators.features import DEFAULT_AS_OF, asset_features
 from barsift.operators.ranking import join_assets_features, screen, top_k
 from barsift.schemas import PRICE_ROW_SCHEMA, RANKING_COLUMNS
-from barsift.session import path_exists
+from barsift.session import latest_complete_version, new_version_path
 from barsift.sources.prices import parse_price_bars
 from barsift.streaming.features import refresh_features
 from barsift.streaming.store import BarStore
@@ -43,7 +43,11 @@ def delivered_tickers(batch: DataFrame, as_of=None) -> DataFrame:
 
 
 class FeatureTable:
-    """A per-ticker features table at ``path``, refreshed ticker by ticker."""
+    """A per-ticker features table at ``path``, refreshed ticker by ticker.
+
+    Each refresh writes a new ``version=`` folder and readers take the latest complete one, so
+    a refresh never deletes or overwrites the table it reads.
+    """
 
     def __init__(self, spark: SparkSession, path: str, as_of=None):
         self.spark = spark
@@ -51,9 +55,8 @@ class FeatureTable:
         self.as_of = as_of
 
     def read(self) -> DataFrame | None:
-        if not path_exists(self.spark, self.path):
-            return None
-        return self.spark.read.parquet(self.path)
+        latest = latest_complete_version(self.spark, self.path)
+        return None if latest is None else self.spark.read.parquet(latest)
 
     def refresh(self, bars: DataFrame, touched: DataFrame) -> DataFrame:
         stored = self.read()
@@ -61,9 +64,9 @@ class FeatureTable:
             fresh = asset_features(bars, as_of=self.as_of)
         else:
             fresh = refresh_features(stored, bars, touched, as_of=self.as_of)
-        fresh = fresh.checkpoint(eager=True)
-        fresh.write.mode("overwrite").parquet(self.path)
-        return fresh
+        target = new_version_path(self.path)
+        fresh.write.mode("error").parquet(target)
+        return self.spark.read.parquet(target)
 
 
 def run_price_stream(spark: SparkSession, stream: DataFrame, store: BarStore, checkpoint_path: str,
@@ -83,7 +86,8 @@ def run_price_stream(spark: SparkSession, stream: DataFrame, store: BarStore, ch
         feats = features.refresh(store.bars(), touched)
         if ranking_path is not None and assets is not None:
             cands = screen(join_assets_features(feats, assets)).select(*RANKED_FIELDS)
-            top_k(cands).select(*RANKING_COLUMNS).coalesce(1).write.mode("overwrite").parquet(ranking_path)
+            ranking = top_k(cands).select(*RANKING_COLUMNS).coalesce(1)
+            ranking.write.mode("error").parquet(new_version_path(ranking_path))
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_path)
     if query_name:
@@ -119,4 +123,4 @@ def stream_ranking(spark: SparkSession, landing_path: str, assets: DataFrame, ro
     table = FeatureTable(spark, f"{root}/features", as_of)
     run_price_stream(spark, price_line_stream(spark, landing_path, max_files_per_trigger), store,
                      f"{root}/checkpoint", features=table, assets=assets, ranking_path=f"{root}/ranking")
-    return spark.read.parquet(f"{root}/ranking")
+    return spark.read.parquet(latest_complete_version(spark, f"{root}/ranking"))

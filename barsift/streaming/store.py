@@ -1,19 +1,28 @@
 """A bar table kept current by merging delivery batches into it.
 
-The table is Parquet partitioned by trading month. Merging a batch reads only the months the
-batch touches (partition pruning), keeps the latest delivery per (ticker, trade_date) among the
-stored bars and the batch's valid lines, and replaces just those months with dynamic partition
-overwrite. Corrections and late lines therefore rewrite a month or two, not the whole table.
+Layout under ``root``::
+
+    bars/commit=C/trade_month=M/...   bars of month M as of commit C
+    quarantine/commit=C/...           invalid lines of the batches merged by commit C
+    commits/...                       one row per commit: id, months written, batch ids
+
+A merge reads only the months its lines touch (the latest version of each), keeps the latest
+delivery per (ticker, trade_date) among those bars and the batch's valid lines, and writes the
+merged months into a new ``commit=`` folder. Nothing is deleted or overwritten: a commit
+becomes visible when its row is appended to the commit log, which happens after its data is
+written, so a crash mid-merge leaves only an unreferenced folder and the batch is merged again
+on resume. The table is the latest version of every month, so a daily merge rewrites a month
+or two, not the whole table.
 
 Merges are idempotent: "latest delivery wins" is a maximum, so merging a batch twice gives the
-same table. A small commit log records every merged batch id; re-running a committed batch is
-skipped, and after a stop the caller resumes with the first batch not in the log. Invalid lines
-of each batch go to a quarantine table partitioned by batch id, so a re-run replaces rather than
-duplicates them.
+same table, and batches already in the log are skipped.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,6 +33,7 @@ from barsift.sources.prices import DELIVERY_ORDER, parse_price_bars, quarantine_
 
 KEY = ["ticker", "trade_date"]
 STORED_COLUMNS = BAR_COLUMNS + DELIVERY_ORDER + ["trade_month"]
+COMMIT_SCHEMA = "commit_id string, months array<int>, batch_ids array<string>, committed_at timestamp"
 
 
 def _period(d, granularity: str) -> F.Column:
@@ -59,41 +69,88 @@ class BarStore:
         self.log_path = f"{self.root}/commits"
         self.quarantine_path = f"{self.root}/quarantine"
 
-    def _exists(self, path: str) -> bool:
-        return path_exists(self.spark, path)
+    # -- commit log --------------------------------------------------------------------------
+    def commits(self) -> DataFrame:
+        if not path_exists(self.spark, self.log_path):
+            return self.spark.createDataFrame([], COMMIT_SCHEMA)
+        return self.spark.read.parquet(self.log_path)
+
+    def committed_batches(self) -> set[str]:
+        ids = self.commits().select(F.explode("batch_ids").alias("b")).distinct()
+        return {r.b for r in ids.collect()}
+
+    def _live_months(self) -> list[tuple[int, str]]:
+        """(month, commit) of the latest version of every month: one row per month ever written."""
+        latest = (
+            self.commits()
+            .select("commit_id", F.explode("months").alias("m"))
+            .groupBy("m")
+            .agg(F.max("commit_id").alias("c"))
+        )
+        return [(r.m, r.c) for r in latest.collect()]
 
     # -- reading -----------------------------------------------------------------------------
-    def stored(self) -> DataFrame:
-        """Stored bars with their delivery key and month partition."""
-        if not self._exists(self.bars_path):
-            schema = T.StructType(
-                [T.StructField("ticker", T.StringType()), T.StructField("trade_date", T.DateType())]
-                + [T.StructField(c, T.DoubleType()) for c in PRICE_NUMBER_FIELDS]
-                + [T.StructField("received_at", T.TimestampType()), T.StructField("source_file", T.StringType()),
-                   T.StructField("line_no", T.LongType()), T.StructField("trade_month", T.IntegerType())]
-            )
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(self.bars_path).select(*STORED_COLUMNS)
+    def _empty(self) -> DataFrame:
+        schema = T.StructType(
+            [T.StructField("ticker", T.StringType()), T.StructField("trade_date", T.DateType())]
+            + [T.StructField(c, T.DoubleType()) for c in PRICE_NUMBER_FIELDS]
+            + [T.StructField("received_at", T.TimestampType()), T.StructField("source_file", T.StringType()),
+               T.StructField("line_no", T.LongType()), T.StructField("trade_month", T.IntegerType())]
+        )
+        return self.spark.createDataFrame([], schema)
+
+    def stored(self, months: list[int] | None = None) -> DataFrame:
+        """Stored bars (latest version of each month) with their delivery key and month."""
+        live = [(m, c) for m, c in self._live_months() if months is None or m in months]
+        if not live:
+            return self._empty()
+        paths = [f"{self.bars_path}/commit={c}/trade_month={m}" for m, c in live]
+        df = self.spark.read.option("basePath", self.bars_path).parquet(*paths)
+        return df.select(*STORED_COLUMNS)
 
     def bars(self) -> DataFrame:
         """The bar table: ticker, trade_date, open..volume, received_at."""
         return self.stored().select(*BAR_COLUMNS, "received_at")
 
-    def committed_batches(self) -> set[str]:
-        if not self._exists(self.log_path):
-            return set()
-        return {r.batch_id for r in self.spark.read.parquet(self.log_path).select("batch_id").distinct().collect()}
-
     def quarantine(self) -> DataFrame:
-        return self.spark.read.parquet(self.quarantine_path)
+        """Invalid lines of every committed merge, with their batch id."""
+        ids = [r.commit_id for r in self.commits().select("commit_id").collect()]
+        paths = [f"{self.quarantine_path}/commit={c}" for c in ids
+                 if path_exists(self.spark, f"{self.quarantine_path}/commit={c}")]
+        if not paths:
+            return self.spark.createDataFrame([], "reason string")
+        return self.spark.read.parquet(*paths)
 
     # -- writing -----------------------------------------------------------------------------
+    def _new_commit_id(self) -> str:
+        stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+        return f"{stamp}-{uuid.uuid4().hex[:8]}"
+
+    def _commit(self, commit_id: str, months: list[int], batch_ids: list[str]) -> None:
+        row = self.spark.createDataFrame(
+            [(commit_id, months, batch_ids, dt.datetime.now(dt.timezone.utc))], COMMIT_SCHEMA
+        )
+        row.coalesce(1).write.mode("append").parquet(self.log_path)
+
+    def _write(self, commit_id: str, df: DataFrame) -> list[int]:
+        df = df.select(*STORED_COLUMNS)
+        months = sorted(r.trade_month for r in df.select("trade_month").distinct().collect())
+        (
+            df.repartition("trade_month")
+            .write.mode("error")
+            .partitionBy("trade_month")
+            .parquet(f"{self.bars_path}/commit={commit_id}")
+        )
+        return months
+
     def initialise(self, bars_with_delivery: DataFrame, batch_id: str = "initial") -> None:
-        """Seed an empty store from already-chosen bars (with their delivery key columns)."""
+        """Seed the store from already-chosen bars (with their delivery key columns)."""
         if batch_id in self.committed_batches():
             return
-        self._write_months(bars_with_delivery.withColumn("trade_month", _period(F.col("trade_date"), self.granularity)))
-        self._log([batch_id])
+        commit_id = self._new_commit_id()
+        months = self._write(commit_id, bars_with_delivery.withColumn(
+            "trade_month", _period(F.col("trade_date"), self.granularity)))
+        self._commit(commit_id, months, [batch_id])
 
     def merge(self, rows: DataFrame, batch_ids: list[str], batch_col: str | None = None) -> DataFrame | None:
         """Merge raw price lines of one or more batches; returns the changed bars or None if skipped.
@@ -101,7 +158,7 @@ class BarStore:
         ``rows`` are landed price lines. With ``batch_col`` the lines carry their batch id and
         only lines of not-yet-committed batches are merged. The returned DataFrame holds the
         (ticker, trade_date, received_at, source_file, line_no) of every bar the merge inserted
-        or replaced; it is materialised, so it stays valid after the table is rewritten.
+        or replaced.
         """
         done = self.committed_batches()
         todo = [b for b in batch_ids if b not in done]
@@ -109,45 +166,27 @@ class BarStore:
             return None
         if batch_col is not None:
             rows = rows.filter(F.col(batch_col).isin(todo))
+        commit_id = self._new_commit_id()
         quarantined = quarantine_price_rows(rows)
         if batch_col is not None:
             quarantined = quarantined.withColumnRenamed(batch_col, "batch_id")
         else:
-            quarantined = quarantined.withColumn("batch_id", F.lit(todo[0] if len(todo) == 1 else f"{todo[0]}..{todo[-1]}"))
-        (
-            quarantined.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(self.quarantine_path)
-        )
-        incoming = latest_delivery(parse_price_bars(rows)).withColumn("trade_month", _period(F.col("trade_date"), self.granularity))
-        incoming = incoming.checkpoint(eager=True)
-        months = incoming.select("trade_month").distinct()
-        existing = self.stored().join(F.broadcast(months), "trade_month", "left_semi")
+            quarantined = quarantined.withColumn("batch_id", F.lit(",".join(todo)))
+        quarantined.write.mode("error").parquet(f"{self.quarantine_path}/commit={commit_id}")
+
+        incoming = latest_delivery(parse_price_bars(rows)).withColumn(
+            "trade_month", _period(F.col("trade_date"), self.granularity)
+        ).checkpoint(eager=True)
+        months = [r.trade_month for r in incoming.select("trade_month").distinct().collect()]
+        existing = self.stored(months)
         merged = latest_delivery(existing.unionByName(incoming.select(*existing.columns)).drop("trade_month"))
-        merged = merged.withColumn("trade_month", _period(F.col("trade_date"), self.granularity)).checkpoint(eager=True)
+        merged = merged.withColumn("trade_month", _period(F.col("trade_date"), self.granularity))
         changed = merged.join(incoming.select(*KEY, *DELIVERY_ORDER), KEY + DELIVERY_ORDER, "left_semi")
         changed = changed.select(*KEY, *DELIVERY_ORDER).checkpoint(eager=True)
-        self._write_months(merged)
-        self._log(todo)
+        written = self._write(commit_id, merged)
+        self._commit(commit_id, written, todo)
         return changed
 
-    def _write_months(self, df: DataFrame) -> None:
-        (
-            df.select(*STORED_COLUMNS)
-            .repartition("trade_month")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("trade_month")
-            .parquet(self.bars_path)
-        )
-
-    def _log(self, batch_ids: list[str]) -> None:
-        log = self.spark.createDataFrame([(b,) for b in batch_ids], "batch_id string").withColumn(
-            "committed_at", F.current_timestamp()
-        )
-        log.coalesce(1).write.mode("append").parquet(self.log_path)
-
 
 def merge_batches(store: BarStore, rows: DataFrame, batch_col: str, batch_ids: list[str],
                   batches_per_commit: int = 1) -> list[DataFrame]:
