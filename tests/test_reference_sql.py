@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from barsift.plans import backtest, checks, indicators, ingest, screening
+from barsift.plans import backtest, checks, dates, indicators, ingest, screening
 from barsift.sql import reference_sql, sql_for
 from tests.compare import assert_same_rows
 
@@ -37,7 +37,10 @@ JOBS = {
     "expanding_windows": indicators.expanding_windows,
     "typical_price": indicators.typical_price,
     "sort_bars_newest_first": indicators.sort_bars_newest_first,
-    "date_parts": __import__("barsift.plans.dates", fromlist=["date_parts"]).date_parts,
+    "date_parts": dates.date_parts,
+    "london_midnight_from_text": dates.london_midnight_from_text,
+    "london_midnight_from_parts": dates.london_midnight_from_parts,
+    "sql_date_functions": dates.sql_date_functions,
     "rank_investments": screening.rank_investments,
     "rank_investments_newest_first": screening.rank_investments_newest_first,
     "rank_investments_adjusted": screening.rank_investments_adjusted,
