@@ -44,7 +44,7 @@ def asset_features(
       among them is 0. ``volatility_bars=None`` uses the whole series.
 
     ``as_of=None`` keeps every bar. ``newest_first=True`` reads each series from the other end,
-    as the original job did by accident: the "latest" price is the oldest, so the return is
+    as earlier runs of the job did by accident: the "latest" price is the oldest, so the return is
     ``(p1 - p6) / p6`` and the volatility covers the oldest ``w`` prices.
     """
     src = bars if as_of is None else bars.filter(F.col(order) <= _date(as_of))

@@ -122,7 +122,7 @@ def expanding_windows(bars: DataFrame, key="ticker", order="trade_date", value="
                       inclusive: bool = False) -> DataFrame:
     """Summaries of growing prefixes per key.
 
-    By default the prefixes are those the original library yields: for every row but the key's
+    By default the prefixes are those the library has always yielded: for every row but the key's
     last, the values strictly before it (lengths 0 to n - 2). ``inclusive=True`` gives the usual
     prefixes 1 to n, one per row. Summaries are length, sum (0.0 when empty) and mean.
     """

@@ -51,7 +51,7 @@ def rank_investments(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
 
 
 def rank_investments_newest_first(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
-    """The ranking as the original code computed it, reading each series from the oldest end."""
+    """The ranking with each series read from its oldest end, as earlier runs of the job computed it."""
     return rank_investments(spark, tables_dir, newest_first=True, **kw)
 
 
