@@ -17,7 +17,7 @@ def _bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def asset_features(spark: SparkSession, tables_dir: str, as_of=FE.DEFAULT_AS_OF) -> DataFrame:
     """Per ticker as of a date: bar count, 5-bar return, 251-bar signed-log volatility."""
-    return FE.asset_features(_bars(spark, tables_dir), as_of=as_of)
+    return FE.asset_features(Tables(spark, tables_dir).bars(as_of), as_of=as_of)
 
 
 def n_day_return(spark: SparkSession, tables_dir: str, k: int = FE.RETURN_BARS) -> DataFrame:
@@ -43,7 +43,7 @@ def rolling_return(spark: SparkSession, tables_dir: str, k: int = FE.RETURN_BARS
 def trailing_bars(spark: SparkSession, tables_dir: str, as_of=FE.DEFAULT_AS_OF,
                   lookback: int = FE.VOLATILITY_BARS) -> DataFrame:
     """Per ticker, the last 251 bars on or before a date, numbered back from the latest."""
-    return SE.trailing_bars(_bars(spark, tables_dir), as_of, lookback)
+    return SE.trailing_bars(Tables(spark, tables_dir).bars(as_of), as_of, lookback)
 
 
 def daily_returns(spark: SparkSession, tables_dir: str) -> DataFrame:

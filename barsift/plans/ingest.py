@@ -33,7 +33,7 @@ def drop_null_price_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def filter_as_of(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Bars on or before ``as_of``, no lower bound."""
-    return Tables(spark, tables_dir).bars().filter(F.col("trade_date") <= F.lit(as_of).cast("date"))
+    return Tables(spark, tables_dir).bars(as_of).filter(F.col("trade_date") <= F.lit(as_of).cast("date"))
 
 
 def load_asset_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:

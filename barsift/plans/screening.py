@@ -30,7 +30,7 @@ RANKED_FIELDS = ["ticker", "name", "industry", "sector", "asset_return", "volati
 def features_as_of(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, price_col: str = "close",
                    newest_first: bool = False) -> DataFrame:
     """Per ticker: bar count, 5-bar return and 251-bar volatility as of ``as_of``."""
-    bars = Tables(spark, tables_dir).bars()
+    bars = Tables(spark, tables_dir).bars(as_of)
     return asset_features(bars, as_of=as_of, return_bars=RETURN_BARS, volatility_bars=VOLATILITY_BARS,
                           price_col=price_col, newest_first=newest_first)
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from barsift.sources.assets import load_asset_metadata, read_asset_records
-from barsift.sources.prices import load_price_bars, read_price_rows
+from barsift.sources.prices import lines_on_or_before, load_price_bars, read_price_rows
 
 RANKING_REPORT_SCHEMA = T.StructType(
     [T.StructField("file_path", T.StringType(), True), T.StructField("content", T.StringType(), True)]
@@ -49,8 +49,12 @@ class Tables:
     def screen_requests(self) -> DataFrame:
         return self.spark.read.schema(SCREEN_REQUEST_SCHEMA).parquet(self.path("screen_requests"))
 
-    def bars(self) -> DataFrame:
-        return load_price_bars(self.price_rows())
+    def bars(self, as_of=None) -> DataFrame:
+        """The bar table; with ``as_of``, only bars on or before it (read with scan pruning)."""
+        rows = self.price_rows()
+        if as_of is not None:
+            rows = lines_on_or_before(rows, as_of)
+        return load_price_bars(rows)
 
     def assets(self) -> DataFrame:
         return load_asset_metadata(self.asset_records())

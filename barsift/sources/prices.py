@@ -85,6 +85,15 @@ def rejection_reason() -> Column:
     )
 
 
+def lines_on_or_before(rows: DataFrame, as_of) -> DataFrame:
+    """Raw lines whose date text is on or before ``as_of``, as a filter the Parquet scan can use.
+
+    Valid dates are exactly ``yyyy-MM-dd`` text, whose string order is date order, so comparing
+    the text loses no valid line and lets row groups or files beyond the date be skipped.
+    """
+    return rows.filter(F.col("trade_date") <= F.lit(str(as_of)[:10]))
+
+
 def drop_null_price_rows(rows: DataFrame) -> DataFrame:
     """Drop lines with a null in any of the eight price fields, used or not.
 
