@@ -7,18 +7,34 @@ from pyspark.sql import functions as F
 
 from barsift.operators.features import DEFAULT_AS_OF
 from barsift.plans.tables import Tables
+from barsift.session import scratch_path
 from barsift.sources import assets as A
 from barsift.sources import prices as P
 
 
-def load_price_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One typed bar per (ticker, trade_date), the latest valid delivery."""
-    return Tables(spark, tables_dir).bars()
+def _written(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("error").parquet(path)
+    return spark.read.parquet(path)
 
 
-def quarantine_price_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every rejected price line, unchanged, with the first rule it breaks."""
-    return P.quarantine_price_rows(Tables(spark, tables_dir).price_rows())
+def load_price_bars(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the bar table and the quarantine of rejected lines; return the bar table.
+
+    Price lines are read with the declared all-text schema, lines with a null field dropped,
+    invalid lines quarantined, and one bar kept per (ticker, trade_date): the latest valid
+    delivery. ``output_dir`` (a fresh shared folder by default) receives ``bars`` and
+    ``quarantine``.
+    """
+    out = output_dir or scratch_path(spark, "price-bars")
+    rows = Tables(spark, tables_dir).price_rows()
+    P.quarantine_price_rows(rows).write.mode("error").parquet(f"{out}/quarantine")
+    return _written(spark, P.load_price_bars(P.drop_null_price_rows(rows)), f"{out}/bars")
+
+
+def quarantine_price_rows(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every rejected price line, unchanged, with the first rule it breaks, written as a table."""
+    out = output_dir or scratch_path(spark, "price-quarantine")
+    return _written(spark, P.quarantine_price_rows(Tables(spark, tables_dir).price_rows()), out)
 
 
 def parse_price_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -36,9 +52,10 @@ def filter_as_of(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> D
     return Tables(spark, tables_dir).bars(as_of).filter(F.col("trade_date") <= F.lit(as_of).cast("date"))
 
 
-def load_asset_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The asset table: positive-P/E records reduced to nine fields."""
-    return Tables(spark, tables_dir).assets()
+def load_asset_metadata(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write and return the asset table: positive-P/E records reduced to nine fields."""
+    out = output_dir or scratch_path(spark, "assets")
+    return _written(spark, Tables(spark, tables_dir).assets(), out)
 
 
 def quarantine_asset_records(spark: SparkSession, tables_dir: str) -> DataFrame:
