@@ -73,7 +73,7 @@ class BarStore:
     def commits(self) -> DataFrame:
         if not path_exists(self.spark, self.log_path):
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
-        return self.spark.read.parquet(self.log_path)
+        return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.log_path)
 
     def committed_batches(self) -> set[str]:
         ids = self.commits().select(F.explode("batch_ids").alias("b")).distinct()
