@@ -16,10 +16,11 @@ MAX_PE = 25.0
 TOP_K = 5
 
 
-def rank_order(prefix: str = "") -> list[Column]:
-    """Ranking order: best return first, ties by ticker, name and P/E."""
+def rank_order(prefix: str = "", ascending: bool = False) -> list[Column]:
+    """Ranking order: best return first (worst first with ``ascending``), ties by ticker, name, P/E."""
+    ret = F.col(f"{prefix}asset_return")
     return [
-        F.col(f"{prefix}asset_return").desc_nulls_last(),
+        ret.asc_nulls_last() if ascending else ret.desc_nulls_last(),
         F.col(f"{prefix}ticker").asc_nulls_last(),
         F.col(f"{prefix}name").asc_nulls_last(),
         F.col(f"{prefix}pe_ratio").asc_nulls_last(),
@@ -70,9 +71,10 @@ def top_k(candidates: DataFrame, k: int = TOP_K, rank_col: str = "rank") -> Data
     return numbered.select(rank_col, *candidates.columns)
 
 
-def rank_all(candidates: DataFrame, rank_col: str = "rank", as_int: bool = True) -> DataFrame:
+def rank_all(candidates: DataFrame, rank_col: str = "rank", as_int: bool = True,
+             ascending: bool = False) -> DataFrame:
     """Every candidate numbered 1..N in ranking order, without a single-task sort."""
-    order = rank_order() + [F.col(c).asc_nulls_last() for c in candidates.columns
+    order = rank_order(ascending=ascending) + [F.col(c).asc_nulls_last() for c in candidates.columns
                             if c not in ("asset_return", "ticker", "name", "pe_ratio")]
     out = with_global_position(candidates, order, rank_col)
     if as_int:
