@@ -38,3 +38,17 @@ def test_day_start_from_date_and_parts(spark):
     assert got == [1585440000, 1603580400]
     parts = df.select(*D.date_parts(F.col("d"))).collect()
     assert [tuple(p) for p in parts] == [(2020, 3, 29), (2020, 10, 25)]
+
+
+@pytest.mark.parametrize("zone", ["America/New_York", "Asia/Kolkata"])
+def test_lateness_ignores_session_zone(spark, data_root, zone):
+    from barsift.plans.checks import late_price_rows
+
+    sf = str(data_root / "sf0.001")
+    base = sorted(map(tuple, late_price_rows(spark, sf).collect()))
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        other = sorted(map(tuple, late_price_rows(spark, sf).collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert other == base and base
