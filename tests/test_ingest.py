@@ -76,3 +76,12 @@ def test_asset_load_and_quarantine(spark):
                                                                              ("AAA", 7.0, 1.0)]
     reasons = sorted((r.symbol, r.reason) for r in A.quarantine_asset_records(recs).collect())
     assert reasons == [("BBB ", "pe_nan"), ("EEE", "pe_null"), ("FFF", "pe_not_positive"), ("ccc", "pe_not_positive")]
+
+
+def test_bars_ignore_input_order_and_splitting(spark, data_root):
+    from pyspark.sql import functions as F
+
+    rows = spark.read.parquet(str(data_root / "odd" / "price_rows.parquet"))
+    base = sorted(tuple(r) for r in P.load_price_bars(rows).collect())
+    shuffled = rows.repartition(7, F.rand(seed=3)).sortWithinPartitions(F.rand(seed=5))
+    assert sorted(tuple(r) for r in P.load_price_bars(shuffled).collect()) == base
