@@ -68,3 +68,10 @@ def test_approx_quantiles_within_error(spark, data_root):
         at_most = sum(v <= row.value for v in values)
         assert row.value in values
         assert smaller <= (row.q + 0.01) * n and at_most >= (row.q - 0.01) * n
+
+
+def test_command_line_finds_jobs():
+    from barsift.__main__ import find_job
+
+    assert find_job("rank_investments") is screening.rank_investments
+    assert find_job("backtest_rankings") is backtest.backtest_rankings
