@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from barsift.plans import backtest, checks, dates, indicators, ingest, screening
-from barsift.sql import reference_sql, sql_for
+from barsift.plans.sql import reference_sql, sql_for
 from tests.compare import assert_same_rows
 
 JOBS = {
