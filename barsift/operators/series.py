@@ -118,6 +118,23 @@ def sliding_windows(bars: DataFrame, size: int = 5, key="ticker", order="trade_d
     )
 
 
+def sliding_aggregate(bars: DataFrame, aggregate, size: int = 5, key="ticker", order="trade_date",
+                      value="close", out="value") -> DataFrame:
+    """Any aggregate over every full window of ``size`` rows, e.g. ``F.avg`` for a moving mean.
+
+    The aggregate runs over a ``rowsBetween(1 - size, 0)`` frame, so no array is built; rows
+    that do not end a full window are left out, as in ``sliding_windows``.
+    """
+    w = series_window(key, order)
+    frame = w.rowsBetween(1 - size, Window.currentRow)
+    return (
+        bars.select(key, F.col(order).alias("window_end"), aggregate(F.col(value)).over(frame).alias(out),
+                    F.row_number().over(w).alias("_rn"))
+        .filter(F.col("_rn") >= size)
+        .drop("_rn")
+    )
+
+
 def expanding_windows(bars: DataFrame, key="ticker", order="trade_date", value="close",
                       inclusive: bool = False) -> DataFrame:
     """Summaries of growing prefixes per key.

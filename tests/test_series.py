@@ -121,3 +121,11 @@ def test_zero_previous_close_gives_null_volatility(spark):
     assert row.volatility is None and math.isclose(row.asset_return, 1.0)
     rolled = column(SE.rolling_volatility(df), "volatility")
     assert rolled[0] == 0.0 and rolled[1] is not None and all(v is None for v in rolled[2:])
+
+
+def test_sliding_aggregate_mean(base):
+    from pyspark.sql import functions as F
+
+    rows = SE.sliding_aggregate(base, F.avg, size=3, out="mean").orderBy("window_end").collect()
+    closes = [c for _, _, c in BASE_SERIES]
+    close_all([r.mean for r in rows], [sum(closes[i - 2:i + 1]) / 3 for i in range(2, len(closes))])
