@@ -85,3 +85,32 @@ def test_bars_ignore_input_order_and_splitting(spark, data_root):
     base = sorted(tuple(r) for r in P.load_price_bars(rows).collect())
     shuffled = rows.repartition(7, F.rand(seed=3)).sortWithinPartitions(F.rand(seed=5))
     assert sorted(tuple(r) for r in P.load_price_bars(shuffled).collect()) == base
+
+
+def test_keyed_assets_round_trip(spark, data_root):
+    from barsift.plans import ingest
+
+    sf = str(data_root / "odd")
+    def order(t):
+        return tuple((x is None, str(x)) for x in t)
+
+    flat = sorted((tuple(r) for r in ingest.load_asset_metadata(spark, sf).collect()), key=order)
+    keyed = ingest.key_assets_by_symbol(spark, sf).collect()
+    assert sorted(((r.ticker, *tuple(r.metadata)) for r in keyed), key=order) == flat
+
+
+def test_report_field_gaps_counts_missing_fields(spark, data_root):
+    from barsift.plans.checks import report_field_gaps
+    from tests.test_reports import parse_like_a_person
+
+    sf = data_root / "odd"
+    reports = spark.read.parquet(str(sf / "ranking_reports.parquet")).collect()
+    want = {}
+    for r in reports:
+        recs = parse_like_a_person(r.file_path, r.content)
+        if recs:
+            gaps = [sum(v == "" for v in rec[4:]) for rec in recs]
+            want[r.file_path] = (len(recs), sum(gaps), sum(g > 0 for g in gaps))
+    got = {r.file_path: (r.n_assets, r.n_missing_fields, r.n_incomplete_assets)
+           for r in report_field_gaps(spark, str(sf)).collect()}
+    assert got == want
