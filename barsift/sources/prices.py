@@ -132,12 +132,7 @@ def load_price_bars(rows: DataFrame) -> DataFrame:
     ordering struct, so a key's maximum is valid whenever any of its lines is, and keys whose
     best line is invalid are dropped after the aggregate.
     """
-    typed = rows.select(
-        F.col("ticker"),
-        parsed_date(F.col("trade_date")).alias("trade_date"),
-        *[parsed_number(F.col(name)).alias(name) for name in PRICE_NUMBER_FIELDS],
-        *DELIVERY_ORDER,
-    )
+    typed = _typed(rows, DELIVERY_ORDER)
     valid = F.col("ticker").isNotNull()
     for name in PRICE_NUMBER_FIELDS:
         valid = valid & F.col(name).isNotNull()
