@@ -8,6 +8,7 @@ memory and take any sequence without copying or decoding.
 
 from __future__ import annotations
 
+import functools
 import io
 import os
 import re
@@ -35,64 +36,71 @@ class Encoder:
     encodes the pieces one by one. Encoding each distinct piece once gives the same ids.
     """
 
-    def __init__(self, definition: str, remembered: int = 400_000, longest: int = 40):
+    def __init__(self, definition: str, remembered: int = 500_000, longest: int = 40):
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        vocabulary = self.tokenizer.get_vocab()
+        self.kind = np.dtype("<u2" if len(vocabulary) <= 1 << 16 else "<u4")
+        #: A token is written with one character for each of its bytes.
+        self.bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
         self.remembered, self.longest = remembered, longest
         self.words: dict[str, bytes] = {}
-
-    def raw(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
-
-    def learn(self, words: set[str]) -> None:
-        """Remember the ids of blank-led words, encoded together and cut apart where each begins."""
-        words = [w for w in words if w not in self.words]
-        if len(self.words) + len(words) > self.remembered:
-            self.words.clear()
-        for start in range(0, len(words), 2000):
-            some = words[start : start + 2000]
-            encoding = self.tokenizer.encode(" " + " ".join(some), add_special_tokens=False)
-            ids = np.array(encoding.ids, self.kind)
-            begins = np.array([o[0] for o in encoding.offsets])
-            ends = np.cumsum([len(w) + 1 for w in some])
-            cuts = np.searchsorted(begins, ends).tolist()
-            at = 0
-            for word, cut in zip(some, cuts):
-                self.words[word] = ids[at:cut].tobytes()
-                at = cut
+        self.met = bytearray(1 << 24)
+
+    def ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.kind)
+
+    def learn(self, words: list[str]) -> dict[str, bytes]:
+        """The ids of blank-led words: encoded together, then cut apart by the bytes they cover."""
+        found = {}
+        for start in range(0, len(words), 5000):
+            some = words[start : start + 5000]
+            ids = self.ids(" " + " ".join(some))
+            ends = np.cumsum([len(w.encode()) + 1 for w in some])
+            cuts = np.searchsorted(np.cumsum(self.bytes[ids]), ends, "right").tolist()
+            raw, size = ids.tobytes(), self.kind.itemsize
+            found.update(zip(some, [raw[a * size : b * size] for a, b in zip([0, *cuts], cuts)]))
+        return found
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as little-endian integers of type ``kind``."""
-        split = []
-        for text in texts:
-            plain = not DOUBLE_SPACE.search(text)
-            split.append(text.split(" ") if plain else [None, *WORD_START.split(text)])
-        new = set()
-        for words in split:
-            if words[0] is not None:
-                new.update(words[1:])
-        new = {w for w in new if w and len(w) <= self.longest and w not in self.words}
-        if new:
-            self.learn(new)
+        words = self.words
+        split = [None if DOUBLE_SPACE.search(text) else text.split(" ") for text in texts]
+        new = set().union(*[s[1:] for s in split if s]).difference(words)
+        new = self.learn([w for w in new if w and len(w) <= self.longest])
+        self.remember(new)
         out = []
-        for words in split:
-            if words[0] is None:
-                out.append(b"".join([self.piece(w) for w in words[1:]]))
-                continue
-            try:
-                rest = b"".join([self.words[w] for w in words[1:]])
-            except KeyError:
-                rest = b"".join([self.words.get(w) or self.raw(" " + w) for w in words[1:]])
-            out.append((self.raw(words[0]) if words[0] else b"") + rest)
+        for text, s in zip(texts, split):
+            if s is None:
+                pieces = [self.piece(piece) for piece in WORD_START.split(text)]
+            else:
+                pieces = [words.get(w) or new.get(w) or self.ids(" " + w).tobytes() for w in s[1:]]
+                if s[0]:
+                    pieces.insert(0, self.ids(s[0]).tobytes())
+            out.append(b"".join(pieces))
         return out
 
+    def remember(self, new: dict[str, bytes]) -> None:
+        """Keep words met for the second time, as long as there is room; most others never return."""
+        mask = len(self.met) - 1
+        if len(self.words) + len(new) <= self.remembered:
+            self.words.update({w: ids for w, ids in new.items() if self.met[hash(w) & mask]})
+            for w in new:
+                self.met[hash(w) & mask] = 1
+
     def piece(self, piece: str) -> bytes:
         known = self.words.get(piece[1:]) if piece[:1] == " " else None
-        return known or self.raw(piece)
+        return known or self.ids(piece).tobytes()
+
+
+@functools.lru_cache(1)
+def encoder(definition: str) -> Encoder:
+    """The worker's encoder, kept between tasks with the words it knows."""
+    return Encoder(definition)
 
 
 def pack(documents: list[tuple[int | None, np.ndarray]], length: int, order: tuple[int, int],
@@ -146,8 +154,8 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int =
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shared.value)
-        end = np.array([end_id], encoder.kind).tobytes()
+        codec = encoder(shared.value)
+        end = np.array([end_id], codec.kind).tobytes()
         part, file, held, tokens = TaskContext.get().partitionId(), 0, [], 0
 
         def closed() -> pa.RecordBatch:
@@ -155,11 +163,11 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int =
             return pa.record_batch({"content": pa.array([content], pa.binary())})
 
         for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                some = batch.slice(start, 256)
+            for start in range(0, batch.num_rows, 1024):
+                some = batch.slice(start, 1024)
                 texts = [t or "" for t in some.column("text").to_pylist()]
-                for doc_id, ids in zip(some.column("doc_id").to_pylist(), encoder.encode(texts)):
-                    ids = np.frombuffer(ids + end, encoder.kind)
+                for doc_id, ids in zip(some.column("doc_id").to_pylist(), codec.encode(texts)):
+                    ids = np.frombuffer(ids + end, codec.kind)
                     held.append((doc_id, ids))
                     tokens += len(ids)
                     if tokens >= file_tokens:
