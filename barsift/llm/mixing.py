@@ -121,7 +121,7 @@ def mix_sources(docs: DataFrame, weights=(1, 2, 3), most_repeats: int = 3, seed:
     reached = F.col("offset") + F.coalesce(F.sum("size").over(within), F.lit(0))
     once_more = F.greatest(F.lit(0), F.least("size", F.col("rest") - reached))
     return (
-        rows.join(offsets, ["sources", "bin"]).join(plan, "sources")
+        rows.join(offsets, ["sources", "bin"]).join(F.broadcast(plan), "sources")
         .select("doc_id", "size", "source_size", "target", (F.col("whole") * F.col("size") + once_more).alias("taken"))
     )
 
