@@ -48,7 +48,8 @@ class Encoder:
         self.bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self.bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
         self.remembered, self.longest = remembered, longest
-        self.words: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {"": self.ids(" ").tobytes()}
+        self.openings: dict[str, bytes] = {}
         self.met = bytearray(1 << 24)
 
     def ids(self, text: str) -> np.ndarray:
@@ -68,33 +69,33 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as little-endian integers of type ``kind``."""
-        words = self.words
         split = [None if DOUBLE_SPACE.search(text) else text.split(" ") for text in texts]
-        new = set().union(*[s[1:] for s in split if s]).difference(words)
-        new = self.learn([w for w in new if w and len(w) <= self.longest])
-        self.remember(new)
+        openings = [s.pop(0) if s else "" for s in split]
+        new = self.learn(list(set().union(*filter(None, split)).difference(self.words)))
+        self.words.update(new)
         out = []
-        for text, s in zip(texts, split):
+        for text, opening, s in zip(texts, openings, split):
             if s is None:
-                pieces = [self.piece(piece) for piece in WORD_START.split(text)]
-            else:
-                pieces = [words.get(w) or new.get(w) or self.ids(" " + w).tobytes() for w in s[1:]]
-                if s[0]:
-                    pieces.insert(0, self.ids(s[0]).tobytes())
-            out.append(b"".join(pieces))
+                out.append(b"".join([self.ids(piece).tobytes() for piece in WORD_START.split(text)]))
+                continue
+            first = self.openings.get(opening)
+            if first is None:
+                first = self.ids(opening).tobytes()
+                if len(self.openings) < self.remembered // 10:
+                    self.openings[opening] = first
+            out.append(first + b"".join(map(self.words.__getitem__, s)))
+        self.forget(new)
         return out
 
-    def remember(self, new: dict[str, bytes]) -> None:
-        """Keep words met for the second time, as long as there is room; most others never return."""
-        mask = len(self.met) - 1
-        if len(self.words) + len(new) <= self.remembered:
-            self.words.update({w: ids for w, ids in new.items() if self.met[hash(w) & mask]})
-            for w in new:
-                self.met[hash(w) & mask] = 1
-
-    def piece(self, piece: str) -> bytes:
-        known = self.words.get(piece[1:]) if piece[:1] == " " else None
-        return known or self.ids(piece).tobytes()
+    def forget(self, new: dict[str, bytes]) -> None:
+        """Of new words, keep those met before, as long as there is room; most others never return."""
+        met, mask = self.met, len(self.met) - 1
+        room = len(self.words) <= self.remembered
+        for word in new:
+            at = hash(word) & mask
+            if not (room and met[at] and len(word) <= self.longest):
+                del self.words[word]
+            met[at] = 1
 
 
 @functools.lru_cache(1)
