@@ -172,12 +172,12 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, sample: int = 300)
     Returns doc_id, lang_pred and score, the expected share of the text's words in that language. A text
     that is null or has no letter gets "und" and 0, and so does every text if no label is known. About
     ``sample`` labelled documents of each language, chosen by a hash of doc_id, are used for learning;
-    they are the only texts that reach the driver.
+    they are the only texts that reach the driver, and the numbers of documents by language every task.
     """
     labelled = labelled.where("lang is not null and text is not null").select("doc_id", "text", "lang")
     counts = labelled.groupBy("lang").count().withColumnRenamed("count", "n")
     draw = F.pmod(F.xxhash64("doc_id", F.lit("language sample")), F.lit(1 << 30)) / (1 << 30)
-    chosen = labelled.join(counts, "lang").where(draw < sample / F.col("n")).select("doc_id", "text", "lang").collect()
+    chosen = labelled.join(F.broadcast(counts), "lang").where(draw < sample / F.col("n")).select("doc_id", "text", "lang").collect()
     chosen = sorted((r for r in chosen if LETTER.search(r.text)), key=lambda r: (r.doc_id is None, r.doc_id, r.text))
     tagger = train_tagger([r.text for r in chosen], [r.lang for r in chosen]) if chosen else None
     shared = docs.sparkSession.sparkContext.broadcast(tagger)
