@@ -2,8 +2,8 @@
 
 Each distinct set of n-grams gets a min-hash sketch. From a common root, every set follows the
 branches that two sampled sketch positions name, so similar sets tend to take the same branches.
-Sets that end up in one bucket are compared exactly. Buckets that stay large are split further,
-then compared block by block. Independent runs are added until the target recall is reached.
+Sets that end up in one bucket are compared exactly. Buckets that stay large are split further
+as long as that sets pairs apart, then compared block by block. Independent runs are added until the target recall is reached.
 """
 
 from __future__ import annotations
@@ -169,6 +169,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, words: int = 5, re
         for batch in batches:
             paths = branch(batch.column("path").to_numpy().view(np.uint64)[:, None], _sketches(batch))
             yield pa.record_batch({"node": pa.array(np.repeat(batch.column("node").to_numpy(), 2)),
+                                   "parent": pa.array(np.repeat(batch.column("path").to_numpy(), 2)),
                                    "path": pa.array(paths.ravel().view(np.int64))})
 
     def ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -204,13 +205,22 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, words: int = 5, re
             level.groupBy("path").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("node")).alias("who")).where("n > 1"),
             "buckets",
         )
+        large = sizes.where(F.col("n") > bucket)
+        last = at == deepest or large.isEmpty()
+        ready = sizes
+        if not last:
+            parts = level.join(large.select("path"), "path").join(sets.select("node", "sketch"), "node").mapInArrow(
+                deeper, "node long, parent long, path long")
+            pairs = parts.groupBy("parent", "path").count().groupBy("parent").agg(F.sum(F.col("count").cast("double") ** 2).alias("pairs"))
+            # splitting near copies only multiplies the work: they stay in one bucket, compared in blocks
+            apart = stage(pairs.join(large, F.col("parent") == F.col("path")).where("pairs < 0.6 * n * n").select("parent"), "apart")
+            ready = sizes.join(apart, F.col("parent") == F.col("path"), "left_anti")
         # buckets with the same members would compare the same pairs: one of them is enough
-        ready = sizes.where(F.lit(at == deepest) | (F.col("n") <= bucket)).groupBy("n", "who").agg(F.min("path").alias("path"))
+        ready = ready.groupBy("n", "who").agg(F.min("path").alias("path"))
         found.append(level.join(ready.select("path", "n"), "path"))
-        large = sizes.where(F.col("n") > bucket)
-        if at == deepest or large.isEmpty():
+        if last or apart.isEmpty():
             break
-        level = level.join(large.select("path"), "path").join(sets.select("node", "sketch"), "node").mapInArrow(deeper, "node long, path long")
+        level = parts.join(apart, "parent").select("node", "path")
     blocks = F.ceil(F.col("n") / bucket).cast("int")
     members = (
         reduce(DataFrame.union, [f.select("node", "path", "n") for f in found])
