@@ -66,6 +66,11 @@ def true_range_series(bars: DataFrame, key="ticker", order="trade_date") -> Data
     return bars.select(key, order, true_range(F.col("high"), F.col("low"), prev_close).alias("true_range"))
 
 
+def average_true_range(bars: DataFrame, span: int = 14, key="ticker", order="trade_date") -> DataFrame:
+    """Exponential moving average of the true range per bar."""
+    return exponential_moving_average(true_range_series(bars, key, order), span, key, order, "true_range", "average_true_range")
+
+
 def typical_price_series(bars: DataFrame, key="ticker", order="trade_date") -> DataFrame:
     """Typical price (high + low + close) / 3 per bar; no window needed."""
     return bars.select(key, order, typical_price(F.col("high"), F.col("low"), F.col("close")).alias("typical_price"))
@@ -210,32 +215,36 @@ def with_rolling_volatility(terms: DataFrame, window: int, key: str = "ticker",
     row is its up to ``window`` rows, i.e. its up to ``window - 1`` terms.
 
     Spark evaluates a moving ``stddev_pop`` frame by re-aggregating every frame, which costs
-    ``window`` updates per row. Instead the terms are centred on their key's mean and the frame
-    sums come from running totals (one pass each) minus the same totals ``window - 1`` rows
-    back. Centring keeps the sums small, so the variance ``S2/k - (S1/k)^2`` does not cancel.
+    ``window`` updates per row. Instead each key's terms are cut into blocks as long as a full frame.
+    A frame is then the end of one block and the start of the next. Both have running aggregates, one
+    from each side, and their counts, means and squared deviations combine without subtracting large
+    sums. A term that overflows thus spoils only the frames that hold it.
     """
+    size = window - 1
+    terms_before = F.col(rn) - 2
+    blocks = terms.withColumn("_block", F.floor(terms_before / size)).withColumn("_at", F.pmod(terms_before, F.lit(size)))
+    so_far = (Window.unboundedPreceding, Window.currentRow)
+    start = Window.partitionBy(key, "_block").orderBy(order).rowsBetween(*so_far)
+    end = Window.partitionBy(key, "_block").orderBy(F.col(order).desc()).rowsBetween(*so_far)
+
+    def moments(over) -> Column:
+        return F.struct(F.count(g).over(over).alias("n"), F.avg(g).over(over).alias("mean"), F.var_pop(g).over(over).alias("var"))
+
     w = series_window(key, order)
-    back = window - 1
-    centred = terms.withColumn("_h", F.coalesce(F.col(g) - F.avg(g).over(Window.partitionBy(key)), F.lit(0.0)))
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sums = centred.withColumn("_p1", F.sum("_h").over(running)).withColumn(
-        "_p2", F.sum(F.col("_h") * F.col("_h")).over(running)
-    ).withColumn("_pz", F.sum(zero).over(running))
-
-    def framed(c: str) -> Column:
-        return F.col(c) - F.coalesce(F.lag(c, back).over(w), F.lit(0))
-
-    framed_sums = sums.select(*terms.columns, framed("_p1").alias("_s1"), framed("_p2").alias("_s2"),
-                              framed("_pz").alias("_sz"))
-    m = F.least(F.col(rn), F.lit(window))
-    k = m - 1
-    variance = F.greatest(F.col("_s2") / k - F.pow(F.col("_s1") / k, 2), F.lit(0.0))
+    zeros = F.sum(zero).over(w.rowsBetween(*so_far))
+    sides = blocks.withColumn("_end", moments(end)).withColumn("_start", moments(start)).withColumn("_zeros", zeros)
+    framed = sides.withColumn("_before", F.when(F.col("_at") < size - 1, F.lag("_end", size - 1).over(w))).withColumn(
+        "_zeros", F.col("_zeros") - F.coalesce(F.lag("_zeros", size).over(w), F.lit(0)))
+    a, b = F.col("_start"), F.col("_before")
+    na, nb = a["n"], F.coalesce(b["n"], F.lit(0))
+    apart = F.when(nb > 0, F.pow(a["mean"] - b["mean"], 2) * na * nb / (na + nb)).otherwise(0.0)
+    variance = (a["var"] * na + F.when(nb > 0, b["var"] * nb).otherwise(0.0) + apart) / (na + nb)
     vol = (
-        F.when(m < 2, F.lit(0.0))
-        .when(F.col("_sz") > 0, F.lit(None).cast("double"))
+        F.when(F.col(rn) < 2, F.lit(0.0))
+        .when(F.col("_zeros") > 0, F.lit(None).cast("double"))
         .otherwise(F.sqrt(variance))
     )
-    return framed_sums.withColumn(out, vol).drop("_s1", "_s2", "_sz")
+    return framed.select(*terms.columns, vol.alias(out))
 
 
 def rolling_volatility(bars: DataFrame, window: int = 251, key="ticker", order="trade_date",

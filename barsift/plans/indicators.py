@@ -91,6 +91,11 @@ def true_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SE.true_range_series(_bars(spark, tables_dir))
 
 
+def average_true_range(spark: SparkSession, tables_dir: str, span: int = 14) -> DataFrame:
+    """Per bar, the moving average of the true range: how far the price moves in a day."""
+    return SE.average_true_range(_bars(spark, tables_dir), span)
+
+
 def first_difference(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per bar, the change in close from the previous bar (0.0 for the first)."""
     return SE.first_difference(_bars(spark, tables_dir))

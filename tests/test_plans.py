@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 import datetime as dt
 
 from barsift.plans import backtest, screening
@@ -34,10 +36,9 @@ def test_backtest_request_one_is_the_ranking(spark, data_root):
     sf = str(data_root / "sf0.01")
     bt = backtest.backtest_rankings(spark, sf).filter("request_id = 1").drop("request_id").orderBy("rank").collect()
     want = screening.rank_investments(spark, sf).collect()
-    assert [r[:5] + r[7:] for r in bt] == [r[:5] + r[7:] for r in want]
-    # The rolling volatility comes from running sums, so it may differ in the last bits.
+    assert len(bt) == len(want)
     for g, w in zip(bt, want):
-        assert abs(g.asset_return - w.asset_return) <= 1e-12 and abs(g.volatility - w.volatility) <= 1e-9
+        assert list(g) == [pytest.approx(x, rel=1e-14, abs=0) if isinstance(x, float) else x for x in w]
 
 
 def test_backtest_features_match_direct_features(spark, data_root):

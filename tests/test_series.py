@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import pytest
@@ -129,3 +130,29 @@ def test_sliding_aggregate_mean(base):
     rows = SE.sliding_aggregate(base, F.avg, size=3, out="mean").orderBy("window_end").collect()
     closes = [c for _, _, c in BASE_SERIES]
     close_all([r.mean for r in rows], [sum(closes[i - 2:i + 1]) / 3 for i in range(2, len(closes))])
+
+
+def test_rolling_volatility_equals_the_features_of_each_day(spark):
+    """Series made up for the test: one goes flat, one overflows for a day, one touches zero."""
+    first, rows = dt.date(2010, 1, 1), []
+    for k in range(620):
+        wave = 10 + (k * 7919 % 97) / 50
+        rows += [("FLAT", first + dt.timedelta(k), wave if k < 300 else 10.0),
+                 ("BIG", first + dt.timedelta(k), {200: 1e-300, 201: 1e300}.get(k, wave)),
+                 ("ZERO", first + dt.timedelta(k), 0.0 if k == 250 else wave)]
+    bars = spark.createDataFrame(rows, "ticker string, trade_date date, close double").cache()
+    rolling = {(r.ticker, r.trade_date): r.volatility for r in SE.rolling_volatility(bars).collect()}
+    for k in (0, 1, 2, 199, 201, 249, 250, 251, 252, 452, 453, 501, 502, 551, 619):
+        day = first + dt.timedelta(k)
+        for r in FE.asset_features(bars, as_of=day).collect():
+            want = None if r.volatility is None else pytest.approx(r.volatility, rel=1e-13, abs=0, nan_ok=True)
+            assert rolling[r.ticker, day] == want, (r.ticker, k)
+    assert rolling["FLAT", first + dt.timedelta(619)] == 0.0
+
+
+def test_average_true_range(spark):
+    day = dt.date(2020, 1, 1)
+    bars = spark.createDataFrame([("A", day, 13.0, 10.0, 12.0), ("A", day + dt.timedelta(1), 22.0, 11.0, 20.0),
+                                  ("A", day + dt.timedelta(2), 24.0, 18.0, 19.0)],
+                                 "ticker string, trade_date date, high double, low double, close double")
+    assert [r.average_true_range for r in SE.average_true_range(bars, 3).orderBy("trade_date").collect()] == [3, 7, 6.5]
