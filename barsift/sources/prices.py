@@ -25,7 +25,7 @@ from barsift.schemas import (
 )
 
 # A strict calendar date: four, two and two ASCII digits joined by '-'.
-DATE_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_TEXT_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # Letters the JVM's number parser accepts but plain or exponent notation never contains:
 # hexadecimal floats (0x1p3) and type suffixes (1.5d, 2f). 'e'/'E' stay allowed.
 NON_DECIMAL_CHARS = "[xXpPdDfF]"
@@ -42,16 +42,21 @@ def read_price_rows(spark: SparkSession, path: str) -> DataFrame:
 def read_price_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read headerless price CSV files as eight text fields plus delivery metadata.
 
-    Extra trailing fields are ignored and short lines get nulls. The delivering file and its
-    modification time stand in for ``source_file`` and ``received_at``; CSV carries no line
-    numbers, so ``line_no`` is null and ties between lines of one file are broken by content.
+    An unquoted empty field is null, a quoted one empty text; quotes within quotes are doubled and fields
+    keep their white space and line breaks. Files follow one another by name, whenever they were written,
+    so ``received_at`` is the same instant for all. ``line_no`` grows with a line's place in its file.
     """
-    raw = spark.read.schema(PRICE_LINE_SCHEMA).option("header", False).option("mode", "PERMISSIVE").csv(path)
+    raw = (
+        spark.read.schema(PRICE_LINE_SCHEMA).option("header", False).option("mode", "PERMISSIVE")
+        .option("multiLine", True).option("quote", '"').option("escape", '"').option("lineSep", "\n")
+        .option("nullValue", None).option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
+    )
     return raw.select(
         *PRICE_FIELDS,
-        F.col("_metadata.file_modification_time").alias("received_at"),
+        F.lit("1970-01-01 00:00:00+00:00").cast("timestamp").alias("received_at"),
         F.col("_metadata.file_path").alias("source_file"),
-        F.lit(None).cast("bigint").alias("line_no"),
+        F.monotonically_increasing_id().alias("line_no"),
     )
 
 
@@ -116,10 +121,10 @@ def _typed(rows: DataFrame, keep: list[str]) -> DataFrame:
     )
 
 
-def parse_price_bars(rows: DataFrame) -> DataFrame:
-    """Type every valid line, keeping all deliveries: repeats, corrections and snapshots."""
+def parse_price_bars(rows: DataFrame, *also: str) -> DataFrame:
+    """Type every valid line, keeping all deliveries (repeats, corrections and snapshots) and columns ``also``."""
     valid = rows.filter(rejection_reason().isNull())
-    return _typed(valid, DELIVERY_ORDER)
+    return _typed(valid, [*DELIVERY_ORDER, *also])
 
 
 def load_price_bars(rows: DataFrame) -> DataFrame:

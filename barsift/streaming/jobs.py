@@ -1,17 +1,18 @@
 """Structured Streaming jobs over a feed of landed price-line files.
 
-Each micro-batch is merged into a ``BarStore`` inside ``foreachBatch``. The batch id passed to
-the store is the stream's epoch id, which Structured Streaming re-uses when it re-runs an epoch
-after a failure, and the store skips epochs already in its commit log: together with the
-query checkpoint this gives exactly-once bars across stops and restarts. No lateness limit
-applies: a line arriving weeks after its trading day still replaces its bar.
-
-Downstream tables (features, ranking) are refreshed from the store after each batch for the
-tickers the batch delivered, so re-running an epoch recomputes the same rows.
+Each micro-batch is merged into a ``BarStore`` inside ``foreachBatch``. Merging a batch again
+changes nothing, so a batch that is run again after a failure needs no special care, and a stream
+that starts with a new checkpoint reads everything once more without losing or doubling a bar. No
+lateness limit applies: a line arriving weeks after its trading day still replaces its bar.
+
+Downstream tables (features, ranking) are refreshed after each batch for the tickers whose bars it
+changed.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +20,7 @@ from barsift.operators.features import DEFAULT_AS_OF, asset_features
 from barsift.operators.ranking import join_assets_features, screen, top_k
 from barsift.schemas import PRICE_ROW_SCHEMA, RANKING_COLUMNS
 from barsift.session import latest_complete_version, new_version_path
-from barsift.sources.prices import parse_price_bars
-from barsift.streaming.features import refresh_features
+from barsift.streaming.features import refresh_features, touched_tickers
 from barsift.streaming.store import BarStore
 
 RANKED_FIELDS = ["ticker", "name", "industry", "sector", "asset_return", "volatility", "pe_ratio"]
@@ -34,12 +34,9 @@ def price_line_stream(spark: SparkSession, landing_path: str, max_files_per_trig
     return reader.load(landing_path)
 
 
-def delivered_tickers(batch: DataFrame, as_of=None) -> DataFrame:
-    """Distinct tickers with a valid line in the batch (trading day on or before ``as_of``)."""
-    parsed = parse_price_bars(batch)
-    if as_of is not None:
-        parsed = parsed.filter(F.col("trade_date") <= F.lit(as_of).cast("date"))
-    return parsed.select("ticker").distinct()
+def stream_identity(spark: SparkSession, checkpoint_path: str) -> str:
+    """The id that a query keeps as long as its checkpoint lives."""
+    return json.loads(spark.read.text(f"{checkpoint_path}/metadata").first()[0])["id"]
 
 
 class FeatureTable:
@@ -58,12 +55,14 @@ class FeatureTable:
         latest = latest_complete_version(self.spark, self.path)
         return None if latest is None else self.spark.read.parquet(latest)
 
-    def refresh(self, bars: DataFrame, touched: DataFrame) -> DataFrame:
+    def refresh(self, store: BarStore, changed: DataFrame) -> DataFrame:
+        """Recompute the tickers of ``changed`` bars from the store's folders that hold them."""
         stored = self.read()
         if stored is None:
-            fresh = asset_features(bars, as_of=self.as_of)
+            fresh = asset_features(store.bars(), as_of=self.as_of)
         else:
-            fresh = refresh_features(stored, bars, touched, as_of=self.as_of)
+            touched = touched_tickers(changed, self.as_of).checkpoint(eager=True)
+            fresh = refresh_features(stored, store.bars(touched), touched, as_of=self.as_of)
         target = new_version_path(self.path)
         fresh.write.mode("error").parquet(target)
         return self.spark.read.parquet(target)
@@ -79,11 +78,10 @@ def run_price_stream(spark: SparkSession, stream: DataFrame, store: BarStore, ch
     """
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        store.merge(batch, [f"epoch-{epoch_id:012d}"])
+        changed = store.merge(batch, F.lit(f"{stream_identity(spark, checkpoint_path)}-{epoch_id}"))
         if features is None:
             return
-        touched = delivered_tickers(batch, features.as_of)
-        feats = features.refresh(store.bars(), touched)
+        feats = features.refresh(store, changed)
         if ranking_path is not None and assets is not None:
             cands = screen(join_assets_features(feats, assets)).select(*RANKED_FIELDS)
             ranking = top_k(cands).select(*RANKING_COLUMNS).coalesce(1)
@@ -99,17 +97,17 @@ def run_price_stream(spark: SparkSession, stream: DataFrame, store: BarStore, ch
     return query
 
 
-def stream_bars(spark: SparkSession, landing_path: str, root: str, max_files_per_trigger: int | None = None, granularity: str = "month") -> DataFrame:
+def stream_bars(spark: SparkSession, landing_path: str, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Maintain the bar table at ``root`` from the feed; returns the table after the run."""
-    store = BarStore(spark, f"{root}/store", granularity=granularity)
+    store = BarStore(spark, f"{root}/store")
     run_price_stream(spark, price_line_stream(spark, landing_path, max_files_per_trigger), store, f"{root}/checkpoint")
     return store.bars()
 
 
 def stream_features(spark: SparkSession, landing_path: str, root: str, as_of=None,
-                    max_files_per_trigger: int | None = None, granularity: str = "month") -> DataFrame:
+                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Maintain per-ticker features (as of ``as_of``; all bars when None) from the feed."""
-    store = BarStore(spark, f"{root}/store", granularity=granularity)
+    store = BarStore(spark, f"{root}/store")
     table = FeatureTable(spark, f"{root}/features", as_of)
     run_price_stream(spark, price_line_stream(spark, landing_path, max_files_per_trigger), store,
                      f"{root}/checkpoint", features=table)
@@ -117,9 +115,9 @@ def stream_features(spark: SparkSession, landing_path: str, root: str, as_of=Non
 
 
 def stream_ranking(spark: SparkSession, landing_path: str, assets: DataFrame, root: str, as_of=DEFAULT_AS_OF,
-                   max_files_per_trigger: int | None = None, granularity: str = "month") -> DataFrame:
+                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the investment ranking current from the feed; returns the last published ranking."""
-    store = BarStore(spark, f"{root}/store", granularity=granularity)
+    store = BarStore(spark, f"{root}/store")
     table = FeatureTable(spark, f"{root}/features", as_of)
     run_price_stream(spark, price_line_stream(spark, landing_path, max_files_per_trigger), store,
                      f"{root}/checkpoint", features=table, assets=assets, ranking_path=f"{root}/ranking")

@@ -1,207 +1,104 @@
-"""A bar table kept current by merging delivery batches into it.
+"""A bar table kept current by adding delivery batches to it.
 
-Layout under ``root``::
+Under ``root``, ``bars`` holds for every batch the latest valid delivery of each of its bars, and
+``quarantine`` the lines that the batch got wrong. The table is the latest delivery of every bar over
+all batches. That is a maximum, so it doesn't matter in which order batches are merged, or whether one is
+merged again after a stop: nothing has to be remembered about past merges, and no merge reads or
+rewrites stored bars.
 
-    bars/commit=C/trade_month=M/...   bars of month M as of commit C
-    quarantine/commit=C/...           invalid lines of the batches merged by commit C
-    commits/...                       one row per commit: id, months written, batch ids
-
-A merge reads only the months its lines touch (the latest version of each), keeps the latest
-delivery per (ticker, trade_date) among those bars and the batch's valid lines, and writes the
-merged months into a new ``commit=`` folder. Nothing is deleted or overwritten: a commit
-becomes visible when its row is appended to the commit log, which happens after its data is
-written, so a crash mid-merge leaves only an unreferenced folder and the batch is merged again
-on resume. The table is the latest version of every month, so a daily merge rewrites a month
-or two, not the whole table.
-
-Merges are idempotent: "latest delivery wins" is a maximum, so merging a batch twice gives the
-same table, and batches already in the log are skipped.
+Bars are laid out by a hash of their ticker, so reading a few tickers reads a few folders.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from barsift.schemas import BAR_COLUMNS, PRICE_NUMBER_FIELDS
 from barsift.session import path_exists
 from barsift.sources.prices import DELIVERY_ORDER, parse_price_bars, quarantine_price_rows
 
 KEY = ["ticker", "trade_date"]
-STORED_COLUMNS = BAR_COLUMNS + DELIVERY_ORDER + ["trade_month"]
-COMMIT_SCHEMA = "commit_id string, months array<int>, batch_ids array<string>, committed_at timestamp"
-
+STORED_SCHEMA = (
+    "ticker string, trade_date date, " + ", ".join(f"{c} double" for c in PRICE_NUMBER_FIELDS)
+    + ", received_at timestamp, source_file string, line_no long, batch string, bucket int"
+)
 
-def _period(d, granularity: str) -> F.Column:
-    if granularity == "year":
-        return F.year(d).cast("int")
-    return (F.year(d) * 100 + F.month(d)).cast("int")
 
-
-def latest_delivery(parsed: DataFrame) -> DataFrame:
-    """Latest delivery per (ticker, trade_date), keeping its delivery key columns."""
+def latest_delivery(parsed: DataFrame, *also: str) -> DataFrame:
+    """Latest delivery per (ticker, trade_date) and any further key, with its delivery columns."""
     values = [c for c in BAR_COLUMNS if c not in KEY]
     best = F.max(F.struct(*DELIVERY_ORDER, *values)).alias("best")
-    return parsed.groupBy(*KEY).agg(best).select(
-        *KEY, *[F.col(f"best.{c}").alias(c) for c in values + DELIVERY_ORDER]
+    return parsed.groupBy(*KEY, *also).agg(best).select(
+        *KEY, *also, *[F.col(f"best.{c}").alias(c) for c in values + DELIVERY_ORDER]
     )
 
 
 class BarStore:
-    """A mergeable bar table at ``root`` (any Hadoop-compatible path).
+    """A mergeable bar table at ``root`` (any Hadoop-compatible path), in ``buckets`` ticker folders.
 
-    ``granularity`` sets the partition period (``trade_month`` holds ``yyyyMM`` or ``yyyy``):
-    months keep each daily merge's rewrite small on large tables; years suit small tables,
-    where per-partition file overhead dominates.
+    ``buckets`` must stay the same for the life of a store.
     """
 
-    def __init__(self, spark: SparkSession, root: str, granularity: str = "month"):
-        if granularity not in ("month", "year"):
-            raise ValueError("granularity must be 'month' or 'year'")
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 16):
         self.spark = spark
-        self.granularity = granularity
         self.root = root.rstrip("/")
+        self.buckets = buckets
         self.bars_path = f"{self.root}/bars"
-        self.log_path = f"{self.root}/commits"
         self.quarantine_path = f"{self.root}/quarantine"
 
-    # -- commit log --------------------------------------------------------------------------
-    def commits(self) -> DataFrame:
-        if not path_exists(self.spark, self.log_path):
-            return self.spark.createDataFrame([], COMMIT_SCHEMA)
-        return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.log_path)
-
-    def committed_batches(self) -> set[str]:
-        ids = self.commits().select(F.explode("batch_ids").alias("b")).distinct()
-        return {r.b for r in ids.collect()}
-
-    def _live_months(self) -> list[tuple[int, str]]:
-        """(month, commit) of the latest version of every month: one row per month ever written."""
-        latest = (
-            self.commits()
-            .select("commit_id", F.explode("months").alias("m"))
-            .groupBy("m")
-            .agg(F.max("commit_id").alias("c"))
-        )
-        return [(r.m, r.c) for r in latest.collect()]
-
-    # -- reading -----------------------------------------------------------------------------
-    def _empty(self) -> DataFrame:
-        schema = T.StructType(
-            [T.StructField("ticker", T.StringType()), T.StructField("trade_date", T.DateType())]
-            + [T.StructField(c, T.DoubleType()) for c in PRICE_NUMBER_FIELDS]
-            + [T.StructField("received_at", T.TimestampType()), T.StructField("source_file", T.StringType()),
-               T.StructField("line_no", T.LongType()), T.StructField("trade_month", T.IntegerType())]
-        )
-        return self.spark.createDataFrame([], schema)
-
-    def stored(self, months: list[int] | None = None) -> DataFrame:
-        """Stored bars (latest version of each month) with their delivery key and month."""
-        live = [(m, c) for m, c in self._live_months() if months is None or m in months]
-        if not live:
-            return self._empty()
-        paths = [f"{self.bars_path}/commit={c}/trade_month={m}" for m, c in live]
-        df = self.spark.read.option("basePath", self.bars_path).parquet(*paths)
-        return df.select(*STORED_COLUMNS)
-
-    def bars(self) -> DataFrame:
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64("ticker"), F.lit(self.buckets)).cast("int")
+
+    def latest(self, tickers: DataFrame | None = None) -> DataFrame:
+        """Every bar's latest delivery; with ``tickers`` (a column of that name), only theirs."""
+        if not path_exists(self.spark, self.bars_path):
+            stored = self.spark.createDataFrame([], STORED_SCHEMA)
+        else:
+            stored = self.spark.read.schema(STORED_SCHEMA).parquet(self.bars_path)
+        if tickers is not None:
+            folders = [r[0] for r in tickers.select(self._bucket()).distinct().collect()]
+            stored = stored.where(F.col("bucket").isin(folders)).join(tickers, "ticker", "left_semi")
+        return latest_delivery(stored)
+
+    def bars(self, tickers: DataFrame | None = None) -> DataFrame:
         """The bar table: ticker, trade_date, open..volume, received_at."""
-        return self.stored().select(*BAR_COLUMNS, "received_at")
-
-    def quarantine(self) -> DataFrame:
-        """Invalid lines of every committed merge, with their batch id."""
-        ids = [r.commit_id for r in self.commits().select("commit_id").collect()]
-        paths = [f"{self.quarantine_path}/commit={c}" for c in ids
-                 if path_exists(self.spark, f"{self.quarantine_path}/commit={c}")]
-        if not paths:
-            return self.spark.createDataFrame([], "reason string")
-        return self.spark.read.parquet(*paths)
-
-    # -- writing -----------------------------------------------------------------------------
-    def _new_commit_id(self) -> str:
-        stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-        return f"{stamp}-{uuid.uuid4().hex[:8]}"
-
-    def _commit(self, commit_id: str, months: list[int], batch_ids: list[str]) -> None:
-        row = self.spark.createDataFrame(
-            [(commit_id, months, batch_ids, dt.datetime.now(dt.timezone.utc))], COMMIT_SCHEMA
-        )
-        row.coalesce(1).write.mode("append").parquet(self.log_path)
-
-    def _write(self, commit_id: str, df: DataFrame) -> list[int]:
-        df = df.select(*STORED_COLUMNS)
-        months = sorted(r.trade_month for r in df.select("trade_month").distinct().collect())
-        (
-            df.repartition("trade_month")
-            .write.mode("error")
-            .partitionBy("trade_month")
-            .parquet(f"{self.bars_path}/commit={commit_id}")
-        )
-        return months
-
-    def initialise(self, bars_with_delivery: DataFrame, batch_id: str = "initial") -> None:
-        """Seed the store from already-chosen bars (with their delivery key columns)."""
-        if batch_id in self.committed_batches():
-            return
-        commit_id = self._new_commit_id()
-        months = self._write(commit_id, bars_with_delivery.withColumn(
-            "trade_month", _period(F.col("trade_date"), self.granularity)))
-        self._commit(commit_id, months, [batch_id])
-
-    def merge(self, rows: DataFrame, batch_ids: list[str], batch_col: str | None = None) -> DataFrame | None:
-        """Merge raw price lines of one or more batches; returns the changed bars or None if skipped.
-
-        ``rows`` are landed price lines. With ``batch_col`` the lines carry their batch id and
-        only lines of not-yet-committed batches are merged. The returned DataFrame holds the
-        (ticker, trade_date, received_at, source_file, line_no) of every bar the merge inserted
-        or replaced.
-        """
-        done = self.committed_batches()
-        todo = [b for b in batch_ids if b not in done]
-        if not todo:
+        return self.latest(tickers).select(*BAR_COLUMNS, "received_at")
+
+    def quarantine(self) -> DataFrame | None:
+        """Rejected lines with their reason and batch; None before there are any."""
+        if not path_exists(self.spark, self.quarantine_path):
             return None
-        if batch_col is not None:
-            rows = rows.filter(F.col(batch_col).isin(todo))
-        commit_id = self._new_commit_id()
-        quarantined = quarantine_price_rows(rows)
-        if batch_col is not None:
-            quarantined = quarantined.withColumnRenamed(batch_col, "batch_id")
-        else:
-            quarantined = quarantined.withColumn("batch_id", F.lit(",".join(todo)))
-        quarantined.write.mode("error").parquet(f"{self.quarantine_path}/commit={commit_id}")
-
-        incoming = latest_delivery(parse_price_bars(rows)).withColumn(
-            "trade_month", _period(F.col("trade_date"), self.granularity)
-        ).checkpoint(eager=True)
-        months = [r.trade_month for r in incoming.select("trade_month").distinct().collect()]
-        existing = self.stored(months)
-        merged = latest_delivery(existing.unionByName(incoming.select(*existing.columns)).drop("trade_month"))
-        merged = merged.withColumn("trade_month", _period(F.col("trade_date"), self.granularity))
-        changed = merged.join(incoming.select(*KEY, *DELIVERY_ORDER), KEY + DELIVERY_ORDER, "left_semi")
-        changed = changed.select(*KEY, *DELIVERY_ORDER).checkpoint(eager=True)
-        written = self._write(commit_id, merged)
-        self._commit(commit_id, written, todo)
-        return changed
-
-
-def merge_batches(store: BarStore, rows: DataFrame, batch_col: str, batch_ids: list[str],
-                  batches_per_commit: int = 1) -> list[DataFrame]:
-    """Merge batches in the given order, ``batches_per_commit`` at a time, skipping committed ones.
-
-    Merging consecutive batches together gives the same table as merging them one by one
-    (latest delivery wins either way), so grouping only trades commit granularity for fewer
-    jobs. Returns the changed-bar frames of the merges that ran.
-    """
-    changed = []
-    done = store.committed_batches()
-    pending = [b for b in batch_ids if b not in done]
-    for i in range(0, len(pending), batches_per_commit):
-        group = pending[i:i + batches_per_commit]
-        out = store.merge(rows, group, batch_col=batch_col)
-        if out is not None:
-            changed.append(out)
-    return changed
+        return self.spark.read.parquet(self.quarantine_path)
+
+    def merge(self, rows: DataFrame, batch: Column) -> DataFrame:
+        """Merge raw price lines and return the bars (their key) that a line of theirs now fills.
+
+        ``batch`` names each line's batch; lines of many batches can be merged by one job, and each batch
+        is still combined and stored by itself. Rejected lines of a batch are kept once, however often it is
+        merged.
+        """
+        rows = rows.withColumn("batch", batch)
+        rejected, known = quarantine_price_rows(rows), self.quarantine()
+        if known is not None:
+            rejected = rejected.join(known.select("batch").distinct(), "batch", "left_anti")
+        rejected.write.mode("append").parquet(self.quarantine_path)
+
+        valid = parse_price_bars(rows, "batch")
+        incoming = latest_delivery(valid, "batch").withColumn("bucket", self._bucket()).checkpoint(eager=True)
+        # the hint gathers each folder's rows into few files and splits those of a large one
+        incoming.hint("rebalance", "bucket").write.mode("append").partitionBy("bucket").parquet(self.bars_path)
+        mine, now = latest_delivery(incoming).alias("mine"), self.latest(incoming.select("ticker").distinct()).alias("now")
+        same = [F.col(f"mine.{c}").eqNullSafe(F.col(f"now.{c}")) for c in DELIVERY_ORDER]
+        return mine.join(now, [F.col(f"mine.{c}") == F.col(f"now.{c}") for c in KEY] + same, "left_semi")
+
+    def compacted(self, root: str) -> BarStore:
+        """A new store at ``root`` with only the latest delivery of each bar, as one batch."""
+        new = BarStore(self.spark, root, self.buckets)
+        new.add(self.latest(), "compacted")
+        return new
+
+    def add(self, latest: DataFrame, batch: str) -> None:
+        """Add bars that already carry their delivery columns."""
+        rows = latest.withColumn("batch", F.lit(batch)).withColumn("bucket", self._bucket())
+        rows.hint("rebalance", "bucket").write.mode("append").partitionBy("bucket").parquet(self.bars_path)

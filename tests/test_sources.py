@@ -9,8 +9,10 @@ import datetime as dt
 import json
 
 from barsift.plans.job import ranking_job_from_paths
+from pyspark.sql import functions as F
+
 from barsift.sources.assets import load_asset_metadata, read_asset_json
-from barsift.sources.prices import drop_null_price_rows, load_price_bars, read_price_csv
+from barsift.sources.prices import drop_null_price_rows, load_price_bars, parsed_date, read_price_csv
 
 CSV_LINES = [
     "2020-01-02,1,2,0.5,1.5,1.5,10,A",
@@ -37,6 +39,20 @@ def test_price_csv(spark, scratch):
     assert all(r.source_file.endswith("prices-01.csv") for r in rows.collect())
 
 
+def test_csv_lines_follow_files_and_lines(spark, scratch):
+    """Of lines for one bar the last one counts, by file name and then by place, whatever their prices."""
+    (scratch / "prices").mkdir()
+    (scratch / "prices" / "b.csv").write_text("2020-01-02,9,9,9,2,9,9,A\n2020-01-02,1,1,1,3,1,1,A\n")
+    (scratch / "prices" / "a.csv").write_text('2020-01-02,9,9,9,8,9,9,A\n2020-01-03,9,9,9,8,9,9," a,""b"""\n')
+    rows = read_price_csv(spark, str(scratch / "prices"))
+    assert [(r.ticker, r.close) for r in load_price_bars(rows).orderBy("trade_date").collect()] == [("A", 3.0), (' a,"b"', 8.0)]
+
+
+def test_date_text_ends_with_the_day(spark):
+    df = spark.createDataFrame([("2020-01-02",), ("2020-01-02\n",)], "t string")
+    assert [r.d for r in df.select(parsed_date(F.col("t")).alias("d")).collect()] == [dt.date(2020, 1, 2), None]
+
+
 def test_asset_json_array_and_lines(spark, scratch):
     records = [
         {"symbol": "AAA", "name": "Acme (UK) AG", "price_earning_ratio": 12, "growth": None, "sector": "ENERGY",

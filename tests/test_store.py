@@ -1,4 +1,4 @@
-"""Bar store merges: idempotent, resumable, equal to a one-shot load."""
+"""The bar store: any order, repetition or grouping of merges equals a one-shot load."""
 
 from __future__ import annotations
 
@@ -6,49 +6,56 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from barsift.sources.prices import load_price_bars, parse_price_bars
-from barsift.streaming.features import refresh_features, touched_tickers
 from barsift.operators.features import asset_features
-from barsift.streaming.store import BarStore, latest_delivery, merge_batches
+from barsift.sources.prices import load_price_bars, parse_price_bars, quarantine_price_rows
+from barsift.streaming.features import touched_tickers
+from barsift.streaming.jobs import FeatureTable, price_line_stream, run_price_stream
+from barsift.streaming.store import BarStore, latest_delivery
 
 
 def rows_of(df):
     return sorted(tuple(r) for r in df.collect())
 
 
-def test_daily_merges_equal_one_shot_load(spark, data_root, scratch):
+def test_merges_equal_one_shot_load(spark, data_root, scratch):
     rows = spark.read.parquet(str(data_root / "sf0.001" / "price_rows.parquet"))
     cut = F.lit(dt.datetime(2019, 6, 1)).cast("timestamp")
-    store = BarStore(spark, str(scratch / "store"), granularity="year")
-    store.initialise(latest_delivery(parse_price_bars(rows.filter(F.col("received_at") < cut))))
-    later = rows.filter(F.col("received_at") >= cut).withColumn("day", F.date_format("received_at", "yyyy-MM-dd"))
-    days = [r.day for r in later.select("day").distinct().orderBy("day").collect()]
-    half = len(days) // 2
-    merge_batches(store, later, "day", days[:half], batches_per_commit=50)
-    # A stop after the first half: resuming with the full list merges only what is missing.
-    before = store.committed_batches()
-    merge_batches(store, later, "day", days, batches_per_commit=50)
-    assert set(days[:half]) <= before and set(days) <= store.committed_batches()
+    store = BarStore(spark, str(scratch / "store"))
+    day = F.date_format("received_at", "yyyy-MM-dd")
+    store.merge(rows.filter(F.col("received_at") >= cut), day)
+    store.merge(rows.filter(F.col("received_at") < cut), day)
+    again = store.merge(rows.filter(F.col("received_at") >= cut), day)
     expected = rows_of(load_price_bars(rows))
     assert rows_of(store.bars()) == expected
-    # Merging committed batches again changes nothing.
-    assert store.merge(later, days[:3], batch_col="day") is None
-    assert rows_of(store.bars()) == expected
-    quarantined = store.quarantine().count()
-    assert quarantined == rows.filter(F.col("received_at") >= cut).count() - parse_price_bars(
-        rows.filter(F.col("received_at") >= cut)).count()
+    assert again.count() > 0
+    assert store.quarantine().count() == quarantine_price_rows(rows).count()
+    assert rows_of(store.compacted(str(scratch / "compact")).bars()) == expected
 
 
-def test_refresh_recomputes_only_touched(spark, data_root, scratch):
+def test_refresh_reads_and_recomputes_only_touched(spark, data_root, scratch):
     rows = spark.read.parquet(str(data_root / "sf0.001" / "price_rows.parquet"))
-    cut = F.lit(dt.datetime(2020, 1, 1)).cast("timestamp")
-    store = BarStore(spark, str(scratch / "store"), granularity="year")
-    store.initialise(latest_delivery(parse_price_bars(rows.filter(F.col("received_at") < cut))))
     as_of = dt.date(2020, 4, 1)
-    stored = asset_features(store.bars(), as_of=as_of).checkpoint(eager=True)
-    changed = store.merge(rows.filter(F.col("received_at") >= cut), ["later"])
-    touched = {r.ticker for r in touched_tickers(changed, as_of).collect()}
-    refreshed = refresh_features(stored, store.bars(), touched_tickers(changed, as_of), as_of=as_of)
-    assert rows_of(refreshed) == rows_of(asset_features(load_price_bars(rows), as_of=as_of))
-    untouched = {r.ticker: tuple(r) for r in stored.collect() if r.ticker not in touched}
-    assert all(untouched[r.ticker] == tuple(r) for r in refreshed.collect() if r.ticker in untouched)
+    store = BarStore(spark, str(scratch / "store"))
+    late = (F.col("received_at") >= F.lit(dt.datetime(2020, 1, 1)).cast("timestamp")) & (F.col("ticker") == "QZX")
+    store.add(latest_delivery(parse_price_bars(rows.filter(~late))), "initial")
+    table = FeatureTable(spark, str(scratch / "features"), as_of)
+    before = {r.ticker: tuple(r) for r in table.refresh(store, store.latest()).collect()}
+    changed = store.merge(rows.filter(late), F.lit("later"))
+    touched = touched_tickers(changed, as_of)
+    assert [r.ticker for r in touched.collect()] == ["QZX"]
+    assert len(store.bars(touched).inputFiles()) > 0
+    read = store.bars(touched)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(bucket" in read or "bucket" in read.split("PartitionFilters")[1][:60]
+    after = {r.ticker: tuple(r) for r in table.refresh(store, changed).collect()}
+    assert sorted(after.values()) == rows_of(asset_features(load_price_bars(rows), as_of=as_of))
+    assert all(after[t] == row for t, row in before.items() if t != "QZX")
+
+
+def test_new_checkpoint_loses_nothing(spark, data_root, scratch):
+    rows = spark.read.parquet(str(data_root / "sf0.001" / "price_rows.parquet"))
+    landing, store = str(scratch / "landing"), BarStore(spark, str(scratch / "store"))
+    half = F.pmod(F.xxhash64("source_file", "line_no"), F.lit(2))
+    for k in (0, 1):
+        rows.filter(half == k).write.mode("append").parquet(landing)
+        run_price_stream(spark, price_line_stream(spark, landing), store, str(scratch / f"checkpoint-{k}"))
+    assert rows_of(store.bars()) == rows_of(load_price_bars(rows))
