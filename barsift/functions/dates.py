@@ -13,7 +13,7 @@ LONDON = "Europe/London"
 
 # Year, month and day as the first three '-'-separated parts, each one or more ASCII digits;
 # anything after a third '-' is ignored.
-LENIENT_DATE_PATTERN = r"(?s)^([0-9]+)-([0-9]+)-([0-9]+)(-.*)?$"
+LENIENT_DATE_PATTERN = r"(?s)^([0-9]+)-([0-9]+)-([0-9]+)(-.*)?\z"
 
 
 def day_start_from_parts(year: Column, month: Column, day: Column, tz: str = LONDON) -> Column:
@@ -61,12 +61,13 @@ def register_sql_date_functions(spark: SparkSession, tz: str = LONDON) -> None:
         RETURNS TIMESTAMP
         RETURN try_make_timestamp(y, m, d, 0, 0, 0, '{tz}')"""
     )
+    pattern = LENIENT_DATE_PATTERN.replace("\\", "\\\\")
     spark.sql(
         f"""CREATE OR REPLACE TEMPORARY FUNCTION fromDate(s STRING)
         RETURNS TIMESTAMP
-        RETURN CASE WHEN s RLIKE '{LENIENT_DATE_PATTERN}' THEN try_make_timestamp(
-            try_cast(regexp_extract(s, '{LENIENT_DATE_PATTERN}', 1) AS INT),
-            try_cast(regexp_extract(s, '{LENIENT_DATE_PATTERN}', 2) AS INT),
-            try_cast(regexp_extract(s, '{LENIENT_DATE_PATTERN}', 3) AS INT),
+        RETURN CASE WHEN s RLIKE '{pattern}' THEN try_make_timestamp(
+            try_cast(regexp_extract(s, '{pattern}', 1) AS INT),
+            try_cast(regexp_extract(s, '{pattern}', 2) AS INT),
+            try_cast(regexp_extract(s, '{pattern}', 3) AS INT),
             0, 0, 0, '{tz}') END"""
     )

@@ -26,9 +26,8 @@ def duplicate_price_keys(parsed: DataFrame) -> DataFrame:
     Lines identical in every column count once. Reports the number of distinct lines, of
     distinct closes, and the first and last arrival.
     """
-    # One shuffle on the report key; the three aggregation levels below all group by supersets
-    # of it, so Spark plans them without further exchanges.
-    lines = parsed.repartition("ticker", "trade_date").distinct()
+    # distinct() shuffles on all columns, so a heavily traded ticker's lines spread over many tasks
+    lines = parsed.distinct()
     per_close = lines.groupBy("ticker", "trade_date", "close").agg(
         F.count(F.lit(1)).alias("_n"), F.min("received_at").alias("_first"), F.max("received_at").alias("_last")
     )

@@ -15,6 +15,7 @@ from barsift.operators.ranking import (
     MAX_VOLATILITY,
     TOP_K,
     join_assets_features,
+    passes_pe,
     rank_all,
     screen,
     summary_by_group,
@@ -28,25 +29,31 @@ RANKED_FIELDS = ["ticker", "name", "industry", "sector", "asset_return", "volati
 
 
 def features_as_of(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, price_col: str = "close",
-                   newest_first: bool = False) -> DataFrame:
+                   newest_first: bool = False, tickers: DataFrame | None = None) -> DataFrame:
     """Per ticker: bar count, 5-bar return and 251-bar volatility as of ``as_of``."""
-    bars = Tables(spark, tables_dir).bars(as_of)
+    bars = Tables(spark, tables_dir).bars(as_of, tickers)
     return asset_features(bars, as_of=as_of, return_bars=RETURN_BARS, volatility_bars=VOLATILITY_BARS,
                           price_col=price_col, newest_first=newest_first)
 
 
 def candidates(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, price_col: str = "close",
-               newest_first: bool = False) -> DataFrame:
-    """Features joined to every asset row with exactly the same ticker text."""
-    feats = features_as_of(spark, tables_dir, as_of, price_col, newest_first)
-    return join_assets_features(feats, Tables(spark, tables_dir).assets())
+               newest_first: bool = False, max_pe: float | None = None) -> DataFrame:
+    """Features joined to every asset row with exactly the same ticker text.
+
+    With ``max_pe``, only assets within it, and only their tickers' price lines are loaded.
+    """
+    assets = Tables(spark, tables_dir).assets()
+    if max_pe is not None:
+        assets = assets.filter(passes_pe(max_pe))
+    tickers = None if max_pe is None else assets.select("ticker").distinct()
+    return join_assets_features(features_as_of(spark, tables_dir, as_of, price_col, newest_first, tickers), assets)
 
 
 def rank_investments(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
                      max_volatility: float = MAX_VOLATILITY, max_pe: float = MAX_PE, k: int = TOP_K,
                      price_col: str = "close", newest_first: bool = False) -> DataFrame:
     """The ``k`` best 5-bar returns among assets passing both ceilings (inclusive)."""
-    cands = screen(candidates(spark, tables_dir, as_of, price_col, newest_first), max_volatility, max_pe)
+    cands = screen(candidates(spark, tables_dir, as_of, price_col, newest_first, max_pe), max_volatility, max_pe)
     return top_k(cands.select(*RANKED_FIELDS), k).select(*RANKING_COLUMNS)
 
 

@@ -49,9 +49,12 @@ class Tables:
     def screen_requests(self) -> DataFrame:
         return self.spark.read.schema(SCREEN_REQUEST_SCHEMA).parquet(self.path("screen_requests"))
 
-    def bars(self, as_of=None) -> DataFrame:
-        """The bar table; with ``as_of``, only bars on or before it (read with scan pruning)."""
+    def bars(self, as_of=None, tickers: DataFrame | None = None) -> DataFrame:
+        """The bar table; with ``as_of``, only bars on or before it (read with scan pruning); with
+        ``tickers`` (a column ``ticker``), only theirs, left out before any line is shuffled."""
         rows = self.price_rows()
+        if tickers is not None:
+            rows = rows.join(tickers, "ticker", "left_semi")
         if as_of is not None:
             rows = lines_on_or_before(rows, as_of)
         return load_price_bars(rows)

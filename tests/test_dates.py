@@ -12,7 +12,7 @@ from barsift.functions import dates as D
 CASES = [
     ("2020-01-15", 1579046400), ("2020-03-29", 1585440000), ("2020-4-1", 1585695600),
     ("2020-4-1-x", 1585695600), ("2020-10-25", 1603580400), ("2020-02-30", None), ("2020-04", None),
-    ("20x0-01-01", None), (None, None), ("2019-6-3", int(dt.datetime(2019, 6, 2, 23, tzinfo=dt.timezone.utc).timestamp())),
+    ("20x0-01-01", None), ("2020-4-1\n", None), (None, None), ("2019-6-3", int(dt.datetime(2019, 6, 2, 23, tzinfo=dt.timezone.utc).timestamp())),
 ]
 
 

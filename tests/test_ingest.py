@@ -99,18 +99,14 @@ def test_keyed_assets_round_trip(spark, data_root):
     assert sorted(((r.ticker, *tuple(r.metadata)) for r in keyed), key=order) == flat
 
 
-def test_report_field_gaps_counts_missing_fields(spark, data_root):
+def test_report_field_gaps_counts_missing_fields(spark, scratch):
     from barsift.plans.checks import report_field_gaps
-    from tests.test_reports import parse_like_a_person
-
-    sf = data_root / "odd"
-    reports = spark.read.parquet(str(sf / "ranking_reports.parquet")).collect()
-    want = {}
-    for r in reports:
-        recs = parse_like_a_person(r.file_path, r.content)
-        if recs:
-            gaps = [sum(v == "" for v in rec[4:]) for rec in recs]
-            want[r.file_path] = (len(recs), sum(gaps), sum(g > 0 for g in gaps))
-    got = {r.file_path: (r.n_assets, r.n_missing_fields, r.n_incomplete_assets)
-           for r in report_field_gaps(spark, str(sf)).collect()}
-    assert got == want
+
+    # Report text made up for the test: the first asset lacks three fields, the second none.
+    full = "".join(f"  - {f}: x\n" for f in ("Industry", "Sector", "Returns", "Volatility", "P/E Ratio"))
+    content = "Rank 1: A (A)\n  - Industry: x\n  - Sector: y\n\nRank 2: B (B)\n" + full
+    spark.createDataFrame([("one", content), ("none", "Seconds: 1")], "file_path string, content string").write.parquet(
+        str(scratch / "ranking_reports.parquet"))
+    got = [(r.file_path, r.n_assets, r.n_missing_fields, r.n_incomplete_assets)
+           for r in report_field_gaps(spark, str(scratch)).collect()]
+    assert got == [("one", 2, 3, 1)]
