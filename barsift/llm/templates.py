@@ -125,8 +125,8 @@ def _slots(found: Template, item: Template, pairs: list[tuple[int, int]], window
     for p, q in pairs:
         shifts.setdefault(p - q, set()).update(range(q, q + window))
     shift = max(shifts, key=lambda s: (len(shifts[s]), -s))
-    places = np.array(sorted(shifts[shift]))
-    places = places[item.kinds[places] > 0]
+    # a placeholder at the edge of the stretch may have taken in a neighbouring word, so its value is open
+    places = np.array([q for q in sorted(shifts[shift]) if item.kinds[q] > 0 and {q - 1, q + 1} <= shifts[shift]], int)
     slots = set(zip(item.values[places].tolist(), found.values[places + shift].tolist()))
     return slots, len({a for a, _ in slots}) == len(slots) == len({b for _, b in slots})
 
