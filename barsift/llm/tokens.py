@@ -27,6 +27,11 @@ from barsift.session import scratch_path
 MAGIC = "ARROW1"
 DOUBLE_SPACE = re.compile(r"\s\s")
 WORD_START = re.compile(r"(?<=\S)(?= )")
+#: Runs that the tokenizer takes apart: Latin letters, digits, marks but the apostrophe, and a line break.
+RUNS = re.compile(r"[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u00FF]+|[0-9]+|[!-&(-/:-@\[-`{-~]+|\n")
+#: Byte-level vocabularies write a printable byte as itself, and the others as the letters from U+0100 on.
+HIDDEN = [b for b in range(256) if b <= 32 or 127 <= b <= 160 or b == 173]
+BYTE_LETTERS = {b: chr(256 + k) for k, b in enumerate(HIDDEN)}
 
 
 class Encoder:
@@ -42,47 +47,57 @@ class Encoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        vocabulary = self.tokenizer.get_vocab()
-        self.kind = np.dtype("<u2" if len(vocabulary) <= 1 << 16 else "<u4")
-        #: A token is written with one character for each of its bytes.
-        self.bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self.bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        self.model = self.tokenizer.model
+        self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.remembered, self.longest = remembered, longest
         self.words: dict[str, bytes] = {"": self.ids(" ").tobytes()}
-        self.openings: dict[str, bytes] = {}
+        self.bare: dict[str, bytes] = {}
         self.met = bytearray(1 << 24)
 
     def ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.kind)
 
-    def learn(self, words: list[str]) -> dict[str, bytes]:
-        """The ids of blank-led words: encoded together, then cut apart by the bytes they cover."""
-        found = {}
-        for start in range(0, len(words), 5000):
-            some = words[start : start + 5000]
-            ids = self.ids(" " + " ".join(some))
-            ends = np.cumsum([len(w.encode()) + 1 for w in some])
-            cuts = np.searchsorted(np.cumsum(self.bytes[ids]), ends, "right").tolist()
-            raw, size = ids.tobytes(), self.kind.itemsize
-            found.update(zip(some, [raw[a * size : b * size] for a, b in zip([0, *cuts], cuts)]))
-        return found
+    def run(self, run: str, blank: str = "") -> bytes:
+        """The ids of a run of one kind of characters, which the tokenizer never splits before merging."""
+        found = self.model.tokenize(blank + run.encode().decode("latin-1").translate(BYTE_LETTERS))
+        return np.array([token.id for token in found], self.kind).tobytes()
+
+    def learn(self, words: set[str]) -> dict[str, bytes]:
+        """The ids of words that follow a blank. Most are put together from runs of letters, digits or marks."""
+        new: dict[str, bytes] = {}
+        for word in words:
+            first, *rest = RUNS.findall(word) or [""]
+            if len(first) + sum(map(len, rest)) != len(word):
+                new[word] = self.ids(" " + word).tobytes()
+                continue
+            found = self.words.get(first) or new.get(first)
+            if found is None:
+                found = new[first] = self.run(first, BYTE_LETTERS[32])
+            for run in rest:
+                found += self.bare.get(run) or self.keep(run, self.run(run))
+            new[word] = found
+        return new
+
+    def keep(self, text: str, ids: bytes) -> bytes:
+        """Remember the ids of a run or opening that no blank precedes."""
+        if len(self.bare) < self.remembered // 5 and len(text) <= self.longest:
+            self.bare[text] = ids
+        return ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as little-endian integers of type ``kind``."""
         split = [None if DOUBLE_SPACE.search(text) else text.split(" ") for text in texts]
         openings = [s.pop(0) if s else "" for s in split]
-        new = self.learn(list(set().union(*filter(None, split)).difference(self.words)))
+        new = self.learn(set().union(*filter(None, split)).difference(self.words))
         self.words.update(new)
         out = []
         for text, opening, s in zip(texts, openings, split):
             if s is None:
                 out.append(b"".join([self.ids(piece).tobytes() for piece in WORD_START.split(text)]))
                 continue
-            first = self.openings.get(opening)
+            first = self.bare.get(opening)
             if first is None:
-                first = self.ids(opening).tobytes()
-                if len(self.openings) < self.remembered // 10:
-                    self.openings[opening] = first
+                first = self.keep(opening, self.ids(opening).tobytes())
             out.append(first + b"".join(map(self.words.__getitem__, s)))
         self.forget(new)
         return out
