@@ -41,7 +41,7 @@ class Encoder:
     encodes the pieces one by one. Encoding each distinct piece once gives the same ids.
     """
 
-    def __init__(self, definition: str, remembered: int = 500_000, longest: int = 40):
+    def __init__(self, definition: str, remembered: int = 250_000, longest: int = 40):
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -49,18 +49,19 @@ class Encoder:
         self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.packed = [k.to_bytes(self.kind.itemsize, "little") for k in range(self.tokenizer.get_vocab_size())]
         self.remembered, self.longest = remembered, longest
         self.words: dict[str, bytes] = {"": self.ids(" ").tobytes()}
         self.bare: dict[str, bytes] = {}
-        self.met = bytearray(1 << 24)
+        self.met = bytearray(1 << 22)
 
     def ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.kind)
 
     def run(self, run: str, blank: str = "") -> bytes:
         """The ids of a run of one kind of characters, which the tokenizer never splits before merging."""
-        found = self.model.tokenize(blank + run.encode().decode("latin-1").translate(BYTE_LETTERS))
-        return np.array([token.id for token in found], self.kind).tobytes()
+        letters = run if run.isascii() and run != "\n" else run.encode().decode("latin-1").translate(BYTE_LETTERS)
+        return b"".join([self.packed[token.id] for token in self.model.tokenize(blank + letters)])
 
     def learn(self, words: set[str]) -> dict[str, bytes]:
         """The ids of words that follow a blank. Most are put together from runs of letters, digits or marks."""
@@ -121,7 +122,8 @@ def encoder(definition: str) -> Encoder:
 
 def pack(documents: list[tuple[int | None, np.ndarray]], length: int, order: tuple[int, int],
          batch: int = 1024) -> bytes:
-    """One Arrow file with the documents' ids end to end, cut into sequences of ``length``."""
+    """One Arrow file, without its closing magic, of the documents' ids end to end, cut into sequences of
+    ``length``."""
     sizes = np.array([len(ids) for _, ids in documents])
     flat = np.concatenate([ids for _, ids in documents])
     rows = -(-len(flat) // length)
@@ -142,6 +144,7 @@ def pack(documents: list[tuple[int | None, np.ndarray]], length: int, order: tup
     with pa.ipc.new_file(sink, whole.schema) as writer:
         for start in range(0, rows, batch):
             writer.write_batch(whole.slice(start, batch))
+    sink.truncate(sink.tell() - len(MAGIC))
     return sink.getvalue()
 
 
@@ -161,7 +164,7 @@ def unpack(content: bytes) -> tuple[tuple[int, int], np.ndarray, list[int | None
 
 
 def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int = 2, length: int = 2048,
-                      file_tokens: int = 1 << 23) -> None:
+                      file_tokens: int = 1 << 22) -> None:
     """Encode every document's text and write Arrow files under ``path`` in ascending doc_id order.
 
     ``definition`` is the tokenizer's JSON text. ``end_id`` follows each document. A null or empty
@@ -175,12 +178,12 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int =
         part, file, held, tokens = TaskContext.get().partitionId(), 0, [], 0
 
         def closed() -> pa.RecordBatch:
-            content = pack(held, length, (part, file)).removesuffix(MAGIC.encode())
+            content = pack(held, length, (part, file))
             return pa.record_batch({"content": pa.array([content], pa.binary())})
 
         for batch in batches:
-            for start in range(0, batch.num_rows, 1024):
-                some = batch.slice(start, 1024)
+            for start in range(0, batch.num_rows, 512):
+                some = batch.slice(start, 512)
                 texts = [t or "" for t in some.column("text").to_pylist()]
                 for doc_id, ids in zip(some.column("doc_id").to_pylist(), codec.encode(texts)):
                     ids = np.frombuffer(ids + end, codec.kind)
