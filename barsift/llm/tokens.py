@@ -41,7 +41,7 @@ class Encoder:
     encodes the pieces one by one. Encoding each distinct piece once gives the same ids.
     """
 
-    def __init__(self, definition: str, remembered: int = 250_000, longest: int = 40):
+    def __init__(self, definition: str, remembered: int = 400_000, longest: int = 40):
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -53,7 +53,7 @@ class Encoder:
         self.remembered, self.longest = remembered, longest
         self.words: dict[str, bytes] = {"": self.ids(" ").tobytes()}
         self.bare: dict[str, bytes] = {}
-        self.met = bytearray(1 << 22)
+        self.met = bytearray(1 << 24)
 
     def ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.kind)
@@ -67,7 +67,7 @@ class Encoder:
         """The ids of words that follow a blank. Most are put together from runs of letters, digits or marks."""
         new: dict[str, bytes] = {}
         for word in words:
-            first, *rest = RUNS.findall(word) or [""]
+            first, *rest = [word] if word.isascii() and word.isalpha() else RUNS.findall(word) or [""]
             if len(first) + sum(map(len, rest)) != len(word):
                 new[word] = self.ids(" " + word).tobytes()
                 continue
