@@ -41,7 +41,7 @@ class Encoder:
     encodes the pieces one by one. Encoding each distinct piece once gives the same ids.
     """
 
-    def __init__(self, definition: str, remembered: int = 400_000, longest: int = 40):
+    def __init__(self, definition: str, remembered: int = 300_000, longest: int = 40):
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -182,8 +182,8 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int =
             return pa.record_batch({"content": pa.array([content], pa.binary())})
 
         for batch in batches:
-            for start in range(0, batch.num_rows, 512):
-                some = batch.slice(start, 512)
+            for start in range(0, batch.num_rows, 256):
+                some = batch.slice(start, 256)
                 texts = [t or "" for t in some.column("text").to_pylist()]
                 for doc_id, ids in zip(some.column("doc_id").to_pylist(), codec.encode(texts)):
                     ids = np.frombuffer(ids + end, codec.kind)
