@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsift.operators.ordering import with_global_position
+from barsift.sources.assets import usable_pe
 
 MAX_VOLATILITY = 4.0
 MAX_PE = 25.0
@@ -103,3 +104,33 @@ def summary_by_group(candidates: DataFrame, group: str, max_volatility: float =
         F.count(F.when(both, 1)).alias("n_pass_both"),
         F.max(F.when(both, F.col("asset_return"))).alias("best_return"),
     )
+
+
+def screening_decisions(features: DataFrame, records: DataFrame, max_volatility: float = MAX_VOLATILITY,
+                        max_pe: float = MAX_PE, k: int = TOP_K) -> DataFrame:
+    """Every company record, and every priced ticker without one, with the first rule that kept it out.
+
+    ``decision`` is 'ranked' for the ``k`` best of those that pass both ceilings (``rank`` is then set) and
+    'outranked' for the rest of them. Values are as delivered; repeated records stay.
+    """
+    known = records.select(F.col("symbol").alias("ticker"), "name", F.col("price_earning_ratio").alias("pe_ratio"),
+                           F.lit(True).alias("_record"))
+    volatility = F.col("volatility")
+    both = features.select("ticker", "n_bars", "asset_return", "volatility").join(known, "ticker", "full").withColumn(
+        "decision",
+        F.when(F.col("_record").isNull(), "no_record")
+        .when(~usable_pe(F.col("pe_ratio")), "pe_unusable")
+        .when(F.col("n_bars").isNull(), "no_prices")
+        .when(~passes_pe(max_pe), "pe_above_ceiling")
+        .when(volatility.isNull() | F.isnan(volatility), "volatility_undefined")
+        .when(~passes_volatility(max_volatility), "volatility_above_ceiling"),
+    )
+    # those without a decision so far passed; they come first, so their positions are their ranks
+    placed = with_global_position(both, [F.col("decision").asc_nulls_first(), *rank_order()])
+    passed = F.col("decision").isNull()
+    best = passed & (F.col("position") <= k)
+    return placed.select(
+        "ticker", "name", "pe_ratio", "asset_return", "volatility",
+        F.when(best, "ranked").when(passed, "outranked").otherwise(F.col("decision")).alias("decision"),
+        F.when(best, F.col("position").cast("int")).alias("rank"),
+    )

@@ -76,6 +76,33 @@ def typical_price_series(bars: DataFrame, key="ticker", order="trade_date") -> D
     return bars.select(key, order, typical_price(F.col("high"), F.col("low"), F.col("close")).alias("typical_price"))
 
 
+def monthly_bars(bars: DataFrame) -> DataFrame:
+    """One bar per ticker and calendar month that has any: first open, greatest high, least low, last
+    close and adjusted close, total volume, and the number of daily bars."""
+    day = F.col("trade_date")
+    return bars.groupBy("ticker", F.trunc(day, "month").alias("month")).agg(
+        F.min_by("open", day).alias("open"), F.max("high").alias("high"), F.min("low").alias("low"),
+        F.max_by("close", day).alias("close"), F.max_by("adj_close", day).alias("adj_close"),
+        F.sum("volume").alias("volume"), F.count(F.lit(1)).alias("n_bars"),
+    )
+
+
+def price_gaps(bars: DataFrame) -> DataFrame:
+    """Runs of market days that a ticker has no bar for, between two of its bars.
+
+    A market day is a date on which any ticker has a bar. Market days are numbered in one task, which
+    holds one row per calendar date; a gap is then a jump in a ticker's numbers.
+    """
+    days = bars.select("trade_date").distinct().withColumn("_day", F.row_number().over(Window.orderBy("trade_date")))
+    w = series_window()
+    return (
+        bars.select("ticker", "trade_date").join(days, "trade_date")
+        .select("ticker", F.lag("trade_date").over(w).alias("last_bar"), F.col("trade_date").alias("next_bar"),
+                (F.col("_day") - F.lag("_day").over(w) - 1).cast("bigint").alias("missing_days"))
+        .filter(F.col("missing_days") > 0)
+    )
+
+
 def exponential_moving_average(bars: DataFrame, span: int = 20, key="ticker", order="trade_date",
                                value="close", out="ema") -> DataFrame:
     """EMA with ``a = 2 / (1 + span)``: ``y1 = x1``, ``y_i = y_(i-1) + a (x_i - y_(i-1))``.

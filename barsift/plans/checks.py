@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barsift.operators import quality as Q
+from barsift.operators import series as SE
 from barsift.plans.tables import Tables
 from barsift.sources.prices import parse_price_bars
 from barsift.sources.reports import parse_ranking_reports
@@ -31,6 +32,11 @@ def late_price_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.late_price_rows(parse_price_bars(Tables(spark, tables_dir).price_rows()))
 
 
+def price_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of market days without a bar of a ticker; returns counted in bars stretch over them."""
+    return SE.price_gaps(Tables(spark, tables_dir).bars())
+
+
 def load_audit_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per delivered file: lines, repeats and validation failures."""
     return Q.load_audit_by_file(Tables(spark, tables_dir).price_rows())

@@ -96,6 +96,11 @@ def average_true_range(spark: SparkSession, tables_dir: str, span: int = 14) ->
     return SE.average_true_range(_bars(spark, tables_dir), span)
 
 
+def monthly_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One bar per ticker and calendar month, for long histories and charts."""
+    return SE.monthly_bars(_bars(spark, tables_dir))
+
+
 def first_difference(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per bar, the change in close from the previous bar (0.0 for the first)."""
     return SE.first_difference(_bars(spark, tables_dir))

@@ -31,6 +31,17 @@ def load_price_bars(spark: SparkSession, tables_dir: str, output_dir: str | None
     return _written(spark, P.load_price_bars(P.drop_null_price_rows(rows)), f"{out}/bars")
 
 
+def load_price_csv(spark: SparkSession, csv_path: str, output_dir: str | None = None) -> DataFrame:
+    """The bar load from headerless CSV files: later files, by name, and later lines replace earlier ones.
+
+    Writes ``bars`` and ``quarantine`` as ``load_price_bars`` does. The bars have no time of receipt.
+    """
+    out = output_dir or scratch_path(spark, "price-csv")
+    rows = P.read_price_csv(spark, csv_path)
+    P.quarantine_price_rows(rows).drop("received_at").write.mode("error").parquet(f"{out}/quarantine")
+    return _written(spark, P.load_price_bars(P.drop_null_price_rows(rows)).drop("received_at"), f"{out}/bars")
+
+
 def quarantine_price_rows(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every rejected price line, unchanged, with the first rule it breaks, written as a table."""
     out = output_dir or scratch_path(spark, "price-quarantine")
@@ -58,6 +69,12 @@ def load_asset_metadata(spark: SparkSession, tables_dir: str, output_dir: str |
     return _written(spark, Tables(spark, tables_dir).assets(), out)
 
 
+def load_asset_json(spark: SparkSession, json_path: str, output_dir: str | None = None) -> DataFrame:
+    """Write and return the asset table from JSON files that each hold an array of records."""
+    out = output_dir or scratch_path(spark, "asset-json")
+    return _written(spark, A.load_asset_metadata(A.read_asset_json(spark, json_path)), out)
+
+
 def quarantine_asset_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Company records dropped for an unusable P/E, with the reason."""
     return A.quarantine_asset_records(Tables(spark, tables_dir).asset_records())

@@ -18,6 +18,7 @@ from barsift.operators.ranking import (
     passes_pe,
     rank_all,
     screen,
+    screening_decisions as decide,
     summary_by_group,
     top_k,
     top_k_per_group,
@@ -117,6 +118,13 @@ def screen_summary_by_sector(spark: SparkSession, tables_dir: str, as_of=DEFAULT
     return summary_by_group(candidates(spark, tables_dir, as_of), "sector", max_volatility, max_pe)
 
 
+def screening_decisions(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
+                        max_volatility: float = MAX_VOLATILITY, max_pe: float = MAX_PE, k: int = TOP_K) -> DataFrame:
+    """Whether each company record and each priced ticker is ranked and, if not, what kept it out."""
+    records = Tables(spark, tables_dir).asset_records()
+    return decide(features_as_of(spark, tables_dir, as_of), records, max_volatility, max_pe, k)
+
+
 def join_assets_features_table(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Company metadata attached to each ticker's features by exact ticker."""
     return candidates(spark, tables_dir, as_of)

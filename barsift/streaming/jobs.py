@@ -104,6 +104,14 @@ def stream_bars(spark: SparkSession, landing_path: str, root: str, max_files_per
     return store.bars()
 
 
+def stream_quarantine(spark: SparkSession, landing_path: str, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Maintain the bar table from the feed; returns the lines it rejected, with the number of their batch."""
+    store = BarStore(spark, f"{root}/store")
+    run_price_stream(spark, price_line_stream(spark, landing_path, max_files_per_trigger), store, f"{root}/checkpoint")
+    number = F.substring_index("batch", "-", -1).cast("bigint")
+    return store.quarantine().withColumn("batch_id", number).drop("batch")
+
+
 def stream_features(spark: SparkSession, landing_path: str, root: str, as_of=None,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Maintain per-ticker features (as of ``as_of``; all bars when None) from the feed."""

@@ -32,6 +32,7 @@ JOBS = {
     "series_std": indicators.series_std,
     "cumulative_close": indicators.cumulative_close,
     "true_range": indicators.true_range,
+    "monthly_bars": indicators.monthly_bars,
     "first_difference": indicators.first_difference,
     "sliding_windows": indicators.sliding_windows,
     "expanding_windows": indicators.expanding_windows,
@@ -52,12 +53,15 @@ JOBS = {
     "top_k_per_sector": screening.top_k_per_sector,
     "screen_summary_by_sector": screening.screen_summary_by_sector,
     "join_assets_features": screening.join_assets_features_table,
+    "screening_decisions": screening.screening_decisions,
     "backtest_features": backtest.backtest_features,
     "backtest_rankings": backtest.backtest_rankings,
+    "backtest_performance": backtest.backtest_performance,
     "duplicate_price_keys": checks.duplicate_price_keys,
     "duplicate_asset_symbols": checks.duplicate_asset_symbols,
     "unmatched_tickers": checks.unmatched_tickers,
     "late_price_rows": checks.late_price_rows,
+    "price_gaps": checks.price_gaps,
     "load_audit_by_file": checks.load_audit_by_file,
     "quarantine_summary_by_feed": checks.quarantine_summary_by_feed,
 }
