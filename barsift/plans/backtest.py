@@ -92,12 +92,11 @@ def best_of_requests(passing: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def known_features(rows: DataFrame, days: list[dt.date]) -> DataFrame:
-    """Features by ticker as of each of ``days``, from the raw price lines received by the end of the day after.
+def known_features(rows: DataFrame, final: DataFrame, requests: DataFrame) -> DataFrame:
+    """Features by request and ticker from the raw price lines received by the end of the day after ``as_of``.
 
-    A bar's deliveries are reduced to those that were the latest at the end of some day. Each is repeated for
-    the ``days`` at which it was known, as long as it can still be among the ticker's last bars, so the
-    result grows with the number of days asked for.
+    ``final`` has the features from all ``rows``. They stand where every bar up to the date had its last
+    delivery in time; only the other series are put together again, from the deliveries known then.
     """
     known_from = F.greatest(F.date_sub(utc_day(F.col("received_at")), 1), F.col("trade_date"))
     versions = (
@@ -109,15 +108,24 @@ def known_features(rows: DataFrame, days: list[dt.date]) -> DataFrame:
     # bars known on their own day count at every later one, so a bar with enough of them after it is out of reach
     passed = F.expr(f"lead(if(known_from = trade_date, trade_date, null), {VOLATILITY_BARS}) ignore nulls "
                     "over (partition by ticker order by trade_date, known_from)")
-    spans = versions.select("ticker", "trade_date", "known_from", "close", replaced.alias("replaced"), passed.alias("passed"))
-    asked = F.filter(
-        F.array(*[F.lit(d) for d in days]).cast("array<date>"),
-        lambda d: (d >= F.col("known_from")) & (F.col("replaced").isNull() | (d < F.col("replaced")))
-        & (F.col("passed").isNull() | (d < F.col("passed"))),
+    never = F.lit(dt.date.max)
+    spans = versions.select("ticker", "trade_date", "known_from", "close",
+                            F.coalesce(F.least(replaced, passed), never).alias("until"))
+
+    days = F.array(*[F.lit(r[0]) for r in requests.select("as_of").distinct().collect()]).cast("array<date>")
+    waiting = F.filter(days, lambda d: (d >= F.col("trade_date")) & (d < F.col("known_from")))
+    unsettled = (
+        versions.where("known_from > trade_date").select("ticker", F.explode(waiting).alias("as_of"))
+        .groupBy("ticker").agg(F.collect_set("as_of").alias("days")).checkpoint(eager=True)
     )
-    series = spans.select("ticker", "trade_date", "close", F.explode(asked).alias("as_of")).select(
+    asked = F.filter("days", lambda d: (d >= F.col("known_from")) & (d < F.col("until")))
+    series = spans.join(unsettled, "ticker").select("ticker", "trade_date", "close", F.explode(asked).alias("as_of")).select(
         F.struct("as_of", "ticker").alias("series"), "trade_date", "close")
-    return asset_features(series, as_of=None, key="series").select("series.*", "asset_return", "volatility")
+    dated = requests.select("request_id", "as_of")
+    then = asset_features(series, as_of=None, key="series").select("series.*", "asset_return", "volatility").join(dated, "as_of")
+    redone = unsettled.select("ticker", F.explode("days").alias("as_of")).join(dated, "as_of")
+    fields = ["request_id", "ticker", "asset_return", "volatility"]
+    return final.join(redone, ["request_id", "ticker"], "left_anti").select(fields).union(then.select(fields))
 
 
 def backtest_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -164,12 +172,13 @@ def ranking_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     t = Tables(spark, tables_dir)
     requests = t.screen_requests()
-    days = [r[0] for r in requests.select("as_of").distinct().collect()]
-    features = known_features(t.price_rows(), days).join(requests.select("request_id", "as_of"), "as_of")
-    known = best_of_requests(passing_assets(features, t.assets(), requests), requests)
-    known = known.select("request_id", "rank", F.col("ticker").alias("known_ticker"), F.col("asset_return").alias("known_return"))
-    final = backtest_rankings(spark, tables_dir).select(
-        "request_id", "rank", F.col("ticker").alias("final_ticker"), F.col("asset_return").alias("final_return"))
+    features = features_for_requests(t.bars(), requests).checkpoint(eager=True)
+
+    def ranking(features: DataFrame, label: str) -> DataFrame:
+        best = best_of_requests(passing_assets(features, t.assets(), requests), requests)
+        return best.select("request_id", "rank", F.col("ticker").alias(f"{label}_ticker"), F.col("asset_return").alias(f"{label}_return"))
+
+    known, final = ranking(known_features(t.price_rows(), features, requests), "known"), ranking(features, "final")
     return known.join(final, ["request_id", "rank"], "full").select(
         "request_id", "rank", "known_ticker", "known_return", "final_ticker", "final_return",
         (~F.col("known_ticker").eqNullSafe(F.col("final_ticker"))).alias("changed"),

@@ -12,7 +12,7 @@ import pytest
 from barsift.operators.features import asset_features
 from barsift.operators.ranking import screening_decisions
 from barsift.operators.series import monthly_bars, price_gaps
-from barsift.plans.backtest import known_features, ranking_revisions, rolling_features
+from barsift.plans.backtest import features_for_requests, known_features, ranking_revisions, rolling_features
 from barsift.plans.tables import Tables
 from barsift.sources.prices import load_price_bars
 from tests.fixtures import bars_frame, price_lines
@@ -25,6 +25,14 @@ def line(day: dt.date, close, ticker="A", received=None, file="f", no=1):
     return (str(day), *[str(close)] * 5, "10", ticker, received, file, no)
 
 
+def known(spark, rows, days):
+    """Return and volatility by date and ticker as known at each of the days."""
+    requests = spark.createDataFrame(list(enumerate(days)), "request_id long, as_of date")
+    found = known_features(rows, features_for_requests(load_price_bars(rows), requests), requests).collect()
+    assert len({(r.request_id, r.ticker) for r in found}) == len(found)
+    return {(days[r.request_id], r.ticker): (r.asset_return, r.volatility) for r in found}
+
+
 def test_monthly_bars(spark):
     bars = bars_frame(spark, {"A": [(9.0, 1.0, 5.0), (8.0, 2.0, 6.0), (7.0, 0.5, 4.0)], "B": [3.0]}, end=dt.date(2020, 4, 1))
     rows = {(r.ticker, r.month): tuple(r)[2:] for r in monthly_bars(bars).collect()}
@@ -74,9 +82,11 @@ def test_known_features_leave_out_what_came_later(spark):
     lines.append(line(day[7], 204, received=in_time, no=20))
     lines.append(line(day[7], 999, received=in_time + dt.timedelta(seconds=1), no=21))
     lines[3] = line(day[3], 103, received=dt.datetime(2020, 2, 1, tzinfo=UTC), no=3)
-    rows = {r.as_of: r.asset_return for r in known_features(price_lines(spark, lines), [day[7], dt.date(2020, 3, 1)]).collect()}
-    assert rows[day[7]] == pytest.approx((204 - 101) / 101)  # without the bar that came in February
-    assert rows[dt.date(2020, 3, 1)] == pytest.approx((999 - 102) / 102)
+    lines.append(line(day[0], 1, "LATE", received=in_time, no=30))
+    found = known(spark, price_lines(spark, lines), [day[0], day[7], dt.date(2020, 3, 1)])
+    assert (day[0], "LATE") not in found and found[day[7], "LATE"] == (0.0, 0.0)
+    assert found[day[7], "A"][0] == pytest.approx((204 - 101) / 101)  # without the bar that came in February
+    assert found[dt.date(2020, 3, 1), "A"][0] == pytest.approx((999 - 102) / 102)
 
 
 @pytest.mark.parametrize("data_set", ["sf0.001", "odd"])
@@ -85,7 +95,7 @@ def test_revisions_equal_one_load_per_request(spark, data_root, data_set):
     t = Tables(spark, str(data_root / data_set))
     days = sorted({r.as_of for r in t.screen_requests().collect()})
     days = [days[0], days[len(days) // 2], days[-1]]
-    found = {(r.as_of, r.ticker): (r.asset_return, r.volatility) for r in known_features(t.price_rows(), days).collect()}
+    found = known(spark, t.price_rows(), days)
     expected = {}
     for d in days:
         end = dt.datetime.combine(d + dt.timedelta(2), dt.time(0), UTC)
