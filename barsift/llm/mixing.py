@@ -30,7 +30,6 @@ def share_out(sizes: dict, weights: dict, most_repeats: int = 3) -> dict:
         left -= sum(targets[s] for s in full)
         open_ -= full
     return targets
-    return targets
 
 
 def min_cost_flow(edges: list[tuple], source, sink) -> list[int]:
