@@ -1,4 +1,4 @@
-"""Passages repeated across documents, found as runs of several successive sentences."""
+"""Passages repeated across documents, found as runs of successive sentences or as single long ones."""
 
 from __future__ import annotations
 
@@ -34,25 +34,33 @@ def sentence_spans(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return starts[first], ends[final], final - first + 1
 
 
-def sentence_runs(data: bytes, length: int, least_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Number of the first sentence, and hash, of each run of ``length`` sentences with enough words."""
+def sentence_runs(data: bytes, length: int, least_words: int, long: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Number of the first sentence, number of sentences, and hash, of each run.
+
+    Runs are ``length`` sentences, or all of a text that has fewer, with at least ``least_words`` words,
+    and single sentences of at least ``long`` words.
+    """
     starts, ends, words = sentence_spans(data)
     total = np.concatenate([[0], np.cumsum(words)])
+    length = max(1, min(length, len(starts)))
     count = max(0, len(starts) - length + 1)
     at = np.flatnonzero(total[length:][:count] - total[:count] >= least_words)
-    return at, span_hashes(data, starts[at], ends[at + length - 1]).view(np.int64)
+    size = np.full(len(at), length)
+    if length > 1:
+        single = np.flatnonzero(words >= long)
+        at, size = np.concatenate([at, single]), np.concatenate([size, np.ones(len(single), int)])
+    return at, size, span_hashes(data, starts[at], ends[at + size - 1]).view(np.int64)
 
 
-def without(text: str, runs: list[dict], length: int, least_words: int) -> tuple[str, int, list[dict]]:
+def without(text: str, runs: list[dict], length: int, least_words: int, long: int) -> tuple[str, int, list[dict]]:
     """A text without the sentences of the given runs, its number of sentences, and the code points
     removed. Runs that the text doesn't have at that place are passed over."""
     data = text.encode("utf-8", "surrogatepass")
     starts, _, _ = sentence_spans(data)
-    own = dict(zip(*(x.tolist() for x in sentence_runs(data, length, least_words))))
+    own = {(at, key): size for at, size, key in zip(*(x.tolist() for x in sentence_runs(data, length, least_words, long)))}
     gone = np.zeros(len(starts) + 2, bool)
     for run in runs:
-        if own.get(run["at"]) == run["hash"]:
-            gone[run["at"] + 1 : run["at"] + 1 + length] = True
+        gone[run["at"] + 1 : run["at"] + 1 + own.get((run["at"], run["hash"]), 0)] = True
     edges = np.flatnonzero(gone[1:] != gone[:-1])
     bounds = np.append(starts, len(data))
     points = np.concatenate([[0], np.cumsum((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)])
@@ -65,11 +73,12 @@ def without(text: str, runs: list[dict], length: int, least_words: int) -> tuple
     return b"".join(kept).decode("utf-8", "surrogatepass"), len(starts), removed
 
 
-def remove_repeated_sentences(docs: DataFrame, length: int = 3, least_words: int = 12) -> DataFrame:
+def remove_repeated_sentences(docs: DataFrame, length: int = 2, least_words: int = 12, long: int = 50) -> DataFrame:
     """Remove from ``docs`` (doc_id, text) all sentences in a repeated run other than its first.
 
-    Runs are ``length`` sentences with at least ``least_words`` words. The first of equal runs, by
-    doc_id and place, stays. Returns every row as doc_id, text (what is left), n_sentences (before)
+    Runs are ``length`` sentences, or all of a text that has fewer, with at least ``least_words`` words;
+    a sentence of at least ``long`` words is a run of its own. The first of equal runs, by doc_id and
+    place, stays. Returns every row as doc_id, text (what is left), n_sentences (before)
     and removed (code points, from each removed passage to the sentence that follows). A null text
     stays null. Rows without doc_id keep their text and don't count as occurrences; rows that share
     a doc_id are one document, so they don't repeat each other.
@@ -79,12 +88,12 @@ def remove_repeated_sentences(docs: DataFrame, length: int = 3, least_words: int
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                found = [sentence_runs((t or "").encode("utf-8", "surrogatepass"), length, least_words)
+                found = [sentence_runs((t or "").encode("utf-8", "surrogatepass"), length, least_words, long)
                          for t in part.column("text").to_pylist()]
-                doc_ids = np.repeat(part.column("doc_id").to_numpy(), [len(at) for at, _ in found])
+                doc_ids = np.repeat(part.column("doc_id").to_numpy(), [len(at) for at, _, _ in found])
                 yield pa.record_batch({"doc_id": pa.array(doc_ids, pa.int64()),
-                                       "at": pa.array(np.concatenate([a for a, _ in found]), pa.int32()),
-                                       "hash": pa.array(np.concatenate([h for _, h in found]), pa.int64())})
+                                       "at": pa.array(np.concatenate([a for a, _, _ in found]), pa.int32()),
+                                       "hash": pa.array(np.concatenate([h for _, _, h in found]), pa.int64())})
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -92,7 +101,7 @@ def remove_repeated_sentences(docs: DataFrame, length: int = 3, least_words: int
                 part = batch.slice(start, 500)
                 rows = []
                 for doc_id, text, gone in zip(*(part.column(c).to_pylist() for c in ("doc_id", "text", "runs"))):
-                    left, n, removed = without(text or "", gone or [], length, least_words)
+                    left, n, removed = without(text or "", gone or [], length, least_words, long)
                     rows.append((doc_id, None if text is None else left, n, removed))
                 spans = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
                 kinds = (pa.int64(), pa.string(), pa.int64(), spans)

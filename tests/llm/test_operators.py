@@ -97,12 +97,22 @@ def test_repeated_passage_goes_where_it_isnt_first(spark):
     docs = [(5, f"Before. {passage} After."), (2, f"{passage} Its own end."), (9, f"é {passage}\nLast line"), (1, "Nothing here. At all. Yes.")]
     rows = sentences.remove_repeated_sentences(spark.createDataFrame(docs, "doc_id long, text string")).collect()
     left = {r.doc_id: r.text for r in rows}
-    # in document 9 the first sentence has another beginning, so no whole run of three is repeated
-    assert left == {1: docs[3][1], 2: docs[1][1], 5: "Before. After.", 9: docs[2][1]}
+    # in document 9 the first sentence has another beginning, so only the two after it are repeated
+    first = "é The first of these sentences is long enough. "
+    assert left == {1: docs[3][1], 2: docs[1][1], 5: "Before. After.", 9: first + "Last line"}
     (span,) = next(r.removed for r in rows if r.doc_id == 5)
     assert docs[0][1][span.start : span.end] == passage + " "
 
 
+def test_repeats_of_few_sentences_go(spark):
+    short = "A text of one sentence that has more than a dozen words in it, without a second."
+    pair = "Only two sentences stand in this text of some words. Their copies go as well."
+    long = " ".join(f"word{k}" for k in range(60)) + "."
+    docs = [(1, short), (2, short), (3, pair), (4, pair), (5, f"One. {long} Two."), (6, f"Three. {long} Four."), (7, "Few words."), (8, "Few words.")]
+    rows = sentences.remove_repeated_sentences(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in rows} == dict(docs) | {2: "", 4: "", 6: "Three. Four."}
+
+
 def test_hilbert_curve_moves_one_cell_at_a_time():
     for dimensions, bits in ((2, 5), (3, 3), (4, 2)):
         cells = np.array(list(itertools.product(range(2**bits), repeat=dimensions)))
