@@ -2,12 +2,14 @@
 
 E-mail addresses, IP addresses, card and phone numbers in their strict formats are always found. Looser
 generators propose further, overlapping spans: obfuscated addresses, numbers without a country code or
-with other separators. Trees trained on the strict matches judge each by its format and its context.
+with other separators. Trees judge each by its format and its context. They are trained on strict
+matches that were rewritten in such looser forms where they stand.
 """
 
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -39,6 +41,10 @@ SIGNS = {"email": re.compile(r"@|[(\[]at[)\]]|\sdot\s", re.I)} | dict.fromkeys((
 CUES = re.compile(r"(?i)\b(?:e-?mail|mail|contact|write|phone|tel|call|fax|mobile|ip|host|server|card|visa|account|pay)\b")
 
 
+#: Dates, and ranges of years.
+DATE = re.compile(r"(?:19|20)[0-9]{2}[ ./-]{1,3}(?:[0-9]{1,2}[ ./-][0-9]{1,2}|(?:19|20)[0-9]{2})|[0-9]{1,2}[ ./-][0-9]{1,2}[ ./-](?:19|20)[0-9]{2}")
+
+
 class Span(NamedTuple):
     kind: int
     start: int
@@ -87,6 +93,40 @@ def candidate_spans(text: str) -> list[Span]:
             for m in CANDIDATES[kind].finditer(text)]
 
 
+def possible(kind: int, own: str) -> bool:
+    """Whether a candidate's digits can be what its kind stands for; if not, it is clearly something else."""
+    digits = "".join(re.findall("[0-9]", own))
+    if KINDS[kind] == "ip":
+        return all(int(p) <= 255 for p in re.findall("[0-9]+", own))
+    if KINDS[kind] == "card":
+        return 13 <= len(digits) <= 19 and passes_luhn(digits)
+    return KINDS[kind] == "email" or 7 <= len(digits) <= 15 and not DATE.match(own)
+
+
+def loosened(kind: int, own: str, pick: random.Random) -> str:
+    """A strict match in one of the looser forms that people write."""
+    if KINDS[kind] == "email":
+        at, dot = pick.choice([(" (at) ", " (dot) "), ("(at)", "(dot)"), (" [at] ", " [dot] "), ("[at]", "[dot]"),
+                               (" at ", " dot "), (" (at) ", "."), (" @ ", ".")])
+        name, host = own.split("@")
+        return name + at + host.replace(".", dot)
+    if KINDS[kind] == "ip":
+        return pick.choice([" . ", ". ", " ."]).join(own.split("."))
+    if KINDS[kind] == "card":
+        digits = re.sub("[ -]", "", own)
+        return pick.choice([".", "/", "_", "  ", " - "]).join(digits[k : k + 4] for k in range(0, 12, 4)) + pick.choice("./_") + digits[12:]
+    groups = re.findall("[0-9]+", own)
+    if len(groups) < 3:
+        digits = "".join(groups)
+        groups = [digits[:-9], digits[-9:-6], digits[-6:-3], digits[-3:]] if len(digits) > 9 else [digits[:-6], digits[-6:-3], digits[-3:]]
+    form = pick.randrange(4)
+    if form == 0 and len(own) > len("".join(groups)) + 1:
+        return own[1:]
+    if form == 1 and sum(map(len, groups[1:])) >= 7:
+        groups = groups[1:]
+    return ("00" if form == 2 else "") + pick.choice([" ", "-", ".", "/"]).join(groups)
+
+
 def features(text: str, span: Span) -> list[float]:
     """Format and context of a candidate."""
     own, before, after = text[span.start : span.end], text[max(0, span.start - 30) : span.start], text[span.end : span.end + 15]
@@ -96,7 +136,7 @@ def features(text: str, span: Span) -> list[float]:
         span.kind, len(own), digits, sum(c.isalpha() for c in own), len(groups), groups[0], groups[-1], max(groups),
         own.count("."), own.count("-"), own.count(" "), own.count("("), own.count("@"), own[0] == "+",
         len(set(own)), bool(CUES.search(before)), sum(c.isdigit() for c in before), sum(c.isdigit() for c in after),
-        before[-1:].isspace(), after[:1].isspace(),
+        before[-1:].isspace(), after[:1].isspace(), possible(span.kind, own),
     ]
 
 
@@ -120,19 +160,42 @@ class Judge(NamedTuple):
         return chosen
 
 
+def examples(text: str, pick: random.Random) -> Iterator[tuple[list[float], bool]]:
+    """Features of candidates, and whether each is personal data of its kind.
+
+    Right ones are strict matches rewritten in place in a looser form. Wrong ones are candidates of
+    another kind in the same place, and those that are clearly something else. Other candidates that
+    aren't strict matches may be either, so they teach nothing.
+    """
+    strict = strict_spans(text)
+    for s in strict:
+        for _ in range(3):
+            new = loosened(s.kind, text[s.start : s.end], pick)
+            before = text[max(0, s.start - 100) : s.start]
+            around, start, end = before + new + text[s.end : s.end + 100], len(before), len(before) + len(new)
+            for c in candidate_spans(around):
+                if c.start < end and start < c.end:
+                    whole = c.start <= start + 1 and end - 1 <= c.end
+                    if c.kind != s.kind or whole:
+                        yield features(around, c), c.kind == s.kind
+    for c in candidate_spans(text):
+        if not possible(c.kind, text[c.start : c.end]) and not any(c.start < s.end and s.start < c.end for s in strict):
+            yield features(text, c), False
+
+
 def train_judge(texts: list[str], precision: float = 0.98, least_examples: int = 30) -> Judge:
-    """Learn from candidates which of them are strict matches.
+    """Learn from examples in the texts which candidates are personal data.
 
     Two thirds of the texts train the trees. On the rest, each kind's threshold is set to the lowest at
-    which ``precision`` of the accepted candidates are strict matches; without ``least_examples``
-    accepted there, none of that kind is accepted.
+    which ``precision`` of the accepted candidates are right, but not under one half; without
+    ``least_examples`` accepted there, none of that kind is accepted.
     """
+    pick = random.Random(6)
     rows, labels, parts = [], [], []
     for k, text in enumerate(texts):
-        strict = strict_spans(text)
-        for c in candidate_spans(text):
-            rows.append(features(text, c))
-            labels.append(any(s.kind == c.kind and s.start <= c.start + 1 and c.end - 1 <= s.end for s in strict))
+        for row, label in examples(text, pick):
+            rows.append(row)
+            labels.append(label)
             parts.append(k % 3)
     none = (float("inf"),) * len(KINDS)
     if len(set(labels)) < 2:
@@ -147,7 +210,8 @@ def train_judge(texts: list[str], precision: float = 0.98, least_examples: int =
         rate = np.cumsum(right[order]) / np.arange(1, len(order) + 1)
         fits = np.flatnonzero((rate >= precision) & (np.append(np.diff(chance[order]), -1) < 0))
         if len(fits) and fits[-1] + 1 >= least_examples:
-            least[k] = float(chance[order][fits[-1]])
+            # half way to the next less probable example, as new texts vary more than the sample
+            least[k] = max(0.5, float(np.append(chance[order], 0)[fits[-1] : fits[-1] + 2].mean()))
     return Judge(trees, tuple(least))
 
 

@@ -200,6 +200,21 @@ def test_trees_add_looser_spans():
     assert judge.least[3] < 1
     assert judge.accepted(other[0], []) == []
     assert personal.strict_spans(known[0])[0].kind == 3
+    loose = known[0].replace("+", "")
+    (found,) = judge.accepted(loose, personal.strict_spans(loose))
+    assert loose[found.start : found.end] == known[0][len("please call me at +") : -len(" today")]
+
+
+def test_looser_forms_of_each_kind_are_added(spark, data_root):
+    """Made-up personal data in looser forms, in the sample's own texts, beside a card number with a wrong digit."""
+    judge = personal.train_judge([r.text or "" for r in texts(spark, data_root, "sf0.1").where("text rlike '[0-9@]'").orderBy("doc_id").collect()])
+    for kind, own in [(0, "jane.roe (at) mail (dot) example (dot) com"), (0, "jane.roe at example dot com"), (1, "10 . 20 . 30 . 40"),
+                      (2, "4539.5787.6362.1486"), (3, "1 (372) 555-7739"), (3, "372-555-7739")]:
+        text = f"and the rest of it {own} then goes on"
+        assert [(s.kind, text[s.start : s.end]) for s in judge.accepted(text, personal.strict_spans(text))] == [(kind, own)]
+    for other in ("4539578763621487", "2019-03-14", "1998 - 2004", "300 . 20 . 30 . 400"):
+        text = f"and the rest of it {other} then goes on"
+        assert judge.accepted(text, personal.strict_spans(text)) == []
 
 
 def test_templates_find_changed_questions():
