@@ -2,11 +2,13 @@
 
 Texts become templates: numbers, names and units turn into typed placeholders. Documents are
 searched for windows of the benchmark's templates. A match counts if it covers enough of an item and
-its placeholders were filled consistently, one value always standing for the same other value.
+its placeholders were filled consistently: one name always stands for the same other name, and most
+numbers and units for the same other value, as different ones may become equal by chance.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
 from typing import NamedTuple
@@ -119,16 +121,26 @@ class Index:
 
 
 def _slots(found: Template, item: Template, pairs: list[tuple[int, int]], window: int) -> tuple[set, bool]:
-    """The (item value, document value) of each placeholder in the matched windows, and whether they
-    pair off one to one. Each stretch of the document is an asking of its own, judged by its shift."""
+    """The (item value, document value) of each placeholder in the matched windows, and whether they were
+    filled consistently. Each stretch of the document is an asking of its own, judged by its shift.
+
+    Names pair off one to one. Of the places of numbers and units, at most half may hold a pair both of
+    whose values also stand in other pairs: two numbers may become one, and one may become two.
+    """
     shifts: dict[int, set[int]] = {}
     for p, q in pairs:
         shifts.setdefault(p - q, set()).update(range(q, q + window))
     shift = max(shifts, key=lambda s: (len(shifts[s]), -s))
     # a placeholder at the edge of the stretch may have taken in a neighbouring word, so its value is open
     places = np.array([q for q in sorted(shifts[shift]) if item.kinds[q] > 0 and {q - 1, q + 1} <= shifts[shift]], int)
-    slots = set(zip(item.values[places].tolist(), found.values[places + shift].tolist()))
-    return slots, len({a for a, _ in slots}) == len(slots) == len({b for _, b in slots})
+    pairs_at = list(zip(item.values[places].tolist(), found.values[places + shift].tolist()))
+    named = item.kinds[places] == NAME
+    names = {p for p, name in zip(pairs_at, named) if name}
+    others = [p for p, name in zip(pairs_at, named) if not name]
+    left, right = (Counter(p[side] for p in set(others)) for side in (0, 1))
+    mixed = sum(left[a] > 1 and right[b] > 1 for a, b in others)
+    paired = len({a for a, _ in names}) == len(names) == len({b for _, b in names})
+    return set(pairs_at), paired and 2 * mixed <= len(others)
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, window: int = 8, least_plain: int = 4,

@@ -227,6 +227,15 @@ def test_templates_find_changed_questions():
     assert list(index.search("If Mia buys 7 apples and 12 kg of pears from Joe, how much does Joe pay her in total?")) == []
 
 
+def test_numbers_of_a_question_may_become_equal_or_differ():
+    item = "Tom has 3 red apples and 5 green apples, then he buys 3 more pears and eats 2 km away from his home."
+    index = templates.Index([(1, item)], 8, 4)
+    for numbers in ((4, 4, 6, 2), (3, 5, 7, 2), (9, 9, 9, 9)):
+        text = "Tom has {} red apples and {} green apples, then he buys {} more pears and eats {} miles away from his home.".format(*numbers)
+        ((_, coverage, _, same),) = index.search(text)
+        assert coverage == 1 and not same
+
+
 def test_all_benchmark_passages_are_found(spark, data_root):
     docs, items = texts(spark, data_root), texts(spark, data_root, table="benchmark")
     want = {(d.doc_id, i.item_id) for d in docs.collect() for i in items.collect() if d.text and i.text in d.text}
