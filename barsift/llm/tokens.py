@@ -38,7 +38,8 @@ class Encoder:
     """Encodes texts with a byte-level tokenizer, keeping the ids of words seen before.
 
     Such a tokenizer splits a text before every blank that follows a visible character, and
-    encodes the pieces one by one. Encoding each distinct piece once gives the same ids.
+    encodes the pieces one by one. Encoding each distinct piece once gives the same ids. Texts that
+    contain an added token, such as an end mark, go through the tokenizer whole.
     """
 
     def __init__(self, definition: str, remembered: int = 300_000, longest: int = 40):
@@ -46,7 +47,7 @@ class Encoder:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.model = self.tokenizer.model
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.packed = [k.to_bytes(self.kind.itemsize, "little") for k in range(self.tokenizer.get_vocab_size())]
@@ -87,14 +88,15 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as little-endian integers of type ``kind``."""
-        split = [None if DOUBLE_SPACE.search(text) else text.split(" ") for text in texts]
+        whole = [any(map(text.__contains__, self.added)) for text in texts]
+        split = [None if w or DOUBLE_SPACE.search(text) else text.split(" ") for text, w in zip(texts, whole)]
         openings = [s.pop(0) if s else "" for s in split]
         new = self.learn(set().union(*filter(None, split)).difference(self.words))
         self.words.update(new)
         out = []
-        for text, opening, s in zip(texts, openings, split):
+        for text, opening, s, w in zip(texts, openings, split, whole):
             if s is None:
-                out.append(b"".join([self.ids(piece).tobytes() for piece in WORD_START.split(text)]))
+                out.append(b"".join([self.ids(piece).tobytes() for piece in ([text] if w else WORD_START.split(text))]))
                 continue
             first = self.bare.get(opening)
             if first is None:

@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 import zstandard
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from barsift.llm import jaccard, languages, mixing, personal, quality, sentences, shards, storage, templates, tokens, warc
 
@@ -140,7 +141,9 @@ def test_token_files_hold_the_tokenizer_ids(spark, data_root, scratch):
     pick = random.Random(1)
     parts = ["a", "b c", " ", "  ", "\n", "\t", " \n", "\xa0", "\x1c", "é", "12", ".", "<|endoftext|>", "'s", "漢字", "word"]
     odd = ["".join(pick.choices(parts, k=pick.randint(0, 20))) for _ in range(3000)]
-    assert encoder.encode(odd) == [encoder.ids(t).tobytes() for t in odd]
+    plain = Tokenizer.from_str(tokens.tokenizer_definition())
+    assert encoder.encode(odd) == [np.array(plain.encode(t, add_special_tokens=False).ids, encoder.kind).tobytes() for t in odd]
+    assert len(encoder.ids("<|endoftext|>")) == 1
     docs = texts(spark, data_root)
     path = str(scratch / "tokens")
     tokens.write_token_files(docs, path, tokens.tokenizer_definition(), length=64, file_tokens=50_000)
