@@ -33,6 +33,7 @@ class Tagger:
         n = len(languages)
         self.languages, self.chain, self.pieces = languages, chain, pieces
         self.spelling = np.zeros((pieces, n), np.float32)
+        self.met = np.zeros(pieces, bool)
         self.lexicon = np.zeros(0, np.uint64)
         self.listed = np.zeros(0, np.int64)
         self.membership = np.zeros((n + 1, n), np.float32)
@@ -83,8 +84,9 @@ class Tagger:
         joint /= joint.sum((2, 3), keepdims=True)
         return both * valid[:, :, None], (joint * valid[:, 1:, None, None]).sum((0, 1))
 
-    def shares(self, texts: list[str]) -> np.ndarray:
-        """Expected share of each language in the words of each text; every text has a word."""
+    def shares(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Expected share of each language in the words of each text, and the share of its pieces that the
+        learned texts have; every text has a word."""
         found = [self.features(t) for t in texts]
         words = np.array([len(f[1]) for f in found])
         scores = self.scores(*(np.concatenate(x) for x in zip(*found)))
@@ -100,7 +102,7 @@ class Tagger:
         for start in range(0, len(of), 4096):
             part = slice(start, start + 4096)
             np.add.at(total, of[part], self.marginals(padded[part], valid[part])[0].sum(1))
-        return total / words[:, None]
+        return total / words[:, None], np.array([self.met[f[0]].mean() for f in found])
 
 
 def train_tagger(texts: list[str], labels: list[str], words_by_language: int = 200_000, epochs: int = 4,
@@ -127,6 +129,7 @@ def train_tagger(texts: list[str], labels: list[str], words_by_language: int = 2
     stretches: list[list[tuple]] = [[] for _ in range(n)]
     for text, label in zip(texts, labels):
         pieces, sizes, listed = tagger.features(text)
+        tagger.met[pieces] = True
         ends = np.cumsum(sizes)
         for a in range(0, len(sizes) - half + 1, half):
             first = ends[a] - sizes[a]
@@ -169,8 +172,9 @@ def train_tagger(texts: list[str], labels: list[str], words_by_language: int = 2
 def identify_languages(docs: DataFrame, labelled: DataFrame, sample: int = 300) -> DataFrame:
     """Language of every document (doc_id, text), learned from ``labelled`` (doc_id, text, lang).
 
-    Returns doc_id, lang_pred and score, the expected share of the text's words in that language. A text
-    that is null or has no letter gets "und" and 0, and so does every text if no label is known. About
+    Returns doc_id, lang_pred, score (the expected share of the text's words in that language) and familiar
+    (the share of its spelling that occurs in any of the languages). A text that is null or has no letter
+    gets "und", 0 and 0. If no label is known, every text gets "und", 0 and null. About
     ``sample`` labelled documents of each language, chosen by a hash of doc_id, are used for learning;
     they are the only texts that reach the driver, and the numbers of documents by language every task.
     """
@@ -190,15 +194,16 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, sample: int = 300)
                 texts = part.column("text").to_pylist()
                 known = [k for k, t in enumerate(texts) if tagger and t and LETTER.search(t)]
                 names, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
+                familiar = [0.0 if tagger else None] * len(texts)
                 if known:
-                    shares = tagger.shares([texts[k] for k in known])
-                    for k, best, score in zip(known, shares.argmax(1).tolist(), shares.max(1).tolist()):
-                        names[k], scores[k] = tagger.languages[best], min(1.0, score)
+                    shares, met = tagger.shares([texts[k] for k in known])
+                    for k, best, score, share in zip(known, shares.argmax(1).tolist(), shares.max(1).tolist(), met.tolist()):
+                        names[k], scores[k], familiar[k] = tagger.languages[best], min(1.0, score), share
                 yield pa.record_batch({"doc_id": part.column("doc_id"), "lang_pred": pa.array(names, pa.string()),
-                                       "score": pa.array(scores, pa.float64())})
+                                       "score": pa.array(scores, pa.float64()), "familiar": pa.array(familiar, pa.float64())})
 
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return docs.mapInArrow(predict, "doc_id long, lang_pred string, score double")
+    return docs.mapInArrow(predict, "doc_id long, lang_pred string, score double, familiar double")
 
 
 def held_out() -> Column:

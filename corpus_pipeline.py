@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsift.llm.jaccard import near_duplicates
-from barsift.llm.languages import UNKNOWN, identify_languages
+from barsift.llm.languages import identify_languages
 from barsift.llm.mixing import mix_sources
 from barsift.llm.storage import stage, table
 from barsift.llm.templates import find_benchmark_items
@@ -23,9 +23,12 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents mostly in one of the languages that the labels name."""
-    found = identify_languages(docs, docs)
-    return without(docs, found.where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < 0.5)))
+    """Documents in the languages that the labels name, in one or in several of them.
+
+    Texts without letters go, and those whose spelling is mostly strange to all these languages. Without
+    labels there is nothing to compare with, so all documents stay.
+    """
+    return without(docs, identify_languages(docs, docs).where("familiar < 0.5"))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -15,6 +15,7 @@ import zstandard
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from barsift.llm import jaccard, languages, mixing, personal, quality, sentences, shards, storage, templates, tokens, warc
 
 
@@ -166,6 +167,18 @@ def test_languages_of_held_out_documents(spark, data_root):
     assert len(rows) > 200 and sum(r.lang == r.lang_pred for r in rows) >= 0.98 * len(rows)
 
 
+def test_corpus_keeps_mixed_languages_and_unlabelled_documents(spark, data_root):
+    docs = texts(spark, data_root).select("doc_id", "text", "lang")
+    own = {r.lang: r.text.split() for r in docs.where("lang is not null and length(text) > 1500").orderBy("doc_id").collect()}
+    first, second, third = [own[lang] for lang in sorted(own)[:3]]
+    more = [(-1, " ".join(first[:45] + second[:35] + third[:20]), None), (-2, "Ωραία μέρα σήμερα για όλους τους ανθρώπους " * 9, None), (-3, "12 34 !", None)]
+    whole = docs.union(spark.createDataFrame(more, docs.schema))
+    kept = {r.doc_id for r in corpus_pipeline.in_known_language(spark, whole, "").collect()}
+    assert -1 in kept and not {-2, -3} & kept
+    bare = whole.withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.in_known_language(spark, bare, "").count() == whole.count()
+
+
 def test_marginals_equal_enumeration():
     """The forward-backward probabilities of a short chain against a sum over all labellings."""
     tagger = languages.Tagger(["a", "b", "c"])
