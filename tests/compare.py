@@ -67,16 +67,21 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
     return df.columns, [tuple(plain(v) for v in r) for r in df.collect()]
 
 
+def assert_same(got: tuple[list[str], list[tuple]], want: tuple[list[str], list[tuple]]) -> None:
+    (columns, rows), (want_columns, want_rows) = got, want
+    assert columns == want_columns, (columns, want_columns)
+    assert len(rows) == len(want_rows), f"row counts differ: {len(rows)}, wanted {len(want_rows)}"
+    for i, (a, b) in enumerate(zip(sorted(rows, key=_key), sorted(want_rows, key=_key))):
+        for c, x, y in zip(columns, a, b):
+            assert _close(x, y), f"row {i} column {c}: {x!r}, wanted {y!r}\n{a}\n{b}"
+
+
 def assert_same_rows(spark_df, data_dir, sql: str) -> None:
-    s_cols, s_rows = spark_rows(spark_df)
-    d_cols, d_rows = duck_rows(data_dir, sql)
-    assert s_cols == d_cols, (s_cols, d_cols)
-    assert len(s_rows) == len(d_rows), f"row counts differ: spark {len(s_rows)} vs duckdb {len(d_rows)}"
-    s_sorted = sorted(s_rows, key=_key)
-    d_sorted = sorted(d_rows, key=_key)
-    for i, (a, b) in enumerate(zip(s_sorted, d_sorted)):
-        for c, x, y in zip(s_cols, a, b):
-            assert _close(x, y), f"row {i} column {c}: spark {x!r} vs duckdb {y!r}\n{a}\n{b}"
-
-
-__all__ = ["assert_same_rows", "duck_rows", "spark_rows", "pd"]
+    assert_same(spark_rows(spark_df), duck_rows(data_dir, sql))
+
+
+def assert_same_frames(spark_df, want_df) -> None:
+    assert_same(spark_rows(spark_df), spark_rows(want_df))
+
+
+__all__ = ["assert_same", "assert_same_frames", "assert_same_rows", "duck_rows", "spark_rows", "pd"]
