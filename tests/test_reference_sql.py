@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from barsift.plans import backtest, checks, dates, indicators, ingest, screening
+from barsift.plans import backtest, checks, dates, indicators, ingest, market, screening
 from barsift.plans.sql import reference_sql, sql_for
 from tests.compare import assert_same_rows
 
@@ -64,6 +64,9 @@ JOBS = {
     "price_gaps": checks.price_gaps,
     "load_audit_by_file": checks.load_audit_by_file,
     "quarantine_summary_by_feed": checks.quarantine_summary_by_feed,
+    "undominated_assets": market.undominated_assets,
+    "deepest_falls": market.deepest_falls,
+    "market_outages": market.market_outages,
 }
 
 
