@@ -69,3 +69,19 @@ def similar_company_names(records: DataFrame, share: int = 5) -> DataFrame:
     both = near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "distance").union(same)
     return both.select(F.col("a.symbol").alias("symbol_a"), F.col("a.name").alias("name_a"),
                        F.col("b.symbol").alias("symbol_b"), F.col("b.name").alias("name_b"), "distance")
+
+
+def ticker_spellings(bars: DataFrame, records: DataFrame) -> DataFrame:
+    """Tickers of bars and symbols of company records that are equal but for case (a to z) or white space at the ends.
+
+    ``main_spelling`` is the one of a group with the most bars, then the most records, then first in order.
+    """
+    spelled = bars.groupBy(F.col("ticker").alias("spelling")).agg(F.count("*").alias("n_bars"), F.lit(0).cast("bigint").alias("n_records"))
+    listed = records.where("symbol is not null").groupBy(F.col("symbol").alias("spelling")).agg(F.lit(0).cast("bigint").alias("n_bars"), F.count("*").alias("n_records"))
+    counts = spelled.union(listed).groupBy("spelling").agg(F.sum("n_bars").alias("n_bars"), F.sum("n_records").alias("n_records"))
+    small, large = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    plain = F.translate(F.regexp_replace("spelling", r"\A[ \t\n\r]+|[ \t\n\r]+\z", ""), small, large)
+    keyed = counts.withColumn("_plain", plain)
+    groups = keyed.groupBy("_plain").agg(
+        F.count("*").alias("_n"), F.min(F.struct(-F.col("n_bars"), -F.col("n_records"), "spelling")).getField("spelling").alias("main_spelling"))
+    return keyed.join(groups.where("_n > 1"), "_plain").select("spelling", "main_spelling", "n_bars", "n_records")

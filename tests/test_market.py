@@ -10,7 +10,8 @@ import re
 import numpy as np
 from pyspark.sql import functions as F
 
-from barsift.operators import comovement, events, names, skyline
+from barsift.operators import comovement, events, names, quantiles, shapes, skyline
+from barsift.operators.series import daily_returns
 from barsift.plans import ingest, market
 from tests.compare import assert_same
 
@@ -151,3 +152,51 @@ def test_reversals_equal_a_search_by_pattern(spark):
     got = events.price_reversals(bars_of(spark, series))
     assert_same((got.columns, [tuple(r) for r in got.collect()]), (got.columns, want))
     assert len(want) > 20
+
+
+def test_quantiles_from_monthly_sketches(spark, data_root):
+    returns = daily_returns(ingest.load_price_bars(spark, str(data_root / "sf0.01"))).where("daily_return is not null")
+    own = {}
+    for r in returns.collect():
+        own.setdefault(r.ticker, []).append((r.trade_date, r.daily_return))
+    found = quantiles.quantiles_by_period(quantiles.monthly_sketches(returns), dt.date(2020, 3, 31), (12, 240), (0.01, 0.5, 0.99)).collect()
+    first = {12: dt.date(2019, 4, 1), 240: dt.date(2000, 4, 1)}
+    periods = {(t, m): [x for d, x in rows if first[m] <= d <= dt.date(2020, 3, 31)] for t, rows in own.items() for m in first}
+    assert {(r.ticker, r.months, r.q) for r in found} == {(*p, q) for p, v in periods.items() if v for q in (0.01, 0.5, 0.99)}
+    for r in found:
+        values = periods[r.ticker, r.months]
+        n = len(values)
+        assert r.n_returns == n and r.value in values
+        assert sum(v < r.value for v in values) <= (r.q + 0.01) * n and sum(v <= r.value for v in values) >= (r.q - 0.01) * n
+
+
+def test_most_similar_stretches_equal_a_full_search(spark):
+    rng = random.Random(12)
+    series = {f"T{n}": [rng.choice([0, 1, 1, 2, 3, 4]) for _ in range(rng.choice([3, 12, 40, 60]))] for n in range(12)}
+    series |= {"FLAT": [2] * 30, "COPY": [5 * c for c in series["T1"]]}
+    bars = bars_of(spark, series)
+    length, ahead, rows = 4, 2, {}
+    for r in bars.where("close > 0").orderBy("trade_date").collect():
+        rows.setdefault(r.ticker, []).append((r.trade_date, r.close))
+
+    def shape(part):
+        values = np.array([c for _, c in part])
+        return (values - values.mean()) / values.std() if values.std() else None
+
+    want = []
+    for t, s in rows.items():
+        mine = shape(s[-length:]) if len(s) >= length else None
+        matches = []
+        for o, other in rows.items() if mine is not None else ():
+            for k in range(len(other) - length - ahead + 1):
+                theirs, after = shape(other[k : k + length]), other[k + length - 1 + ahead]
+                if theirs is not None and after[0] < s[-length][0]:
+                    end = other[k + length - 1]
+                    matches.append((round(float(np.linalg.norm(mine - theirs)), 6), -end[0].toordinal(), o, end[0], (after[1] - end[1]) / end[1]))
+        if matches:
+            distance, _, o, end, change = min(matches)
+            want.append((t, s[-1][0], o, end, distance, change))
+    for block in (10_000, 3):
+        got = shapes.similar_past_stretches(shapes.price_series(bars, dt.date(2030, 1, 1)).repartition(3), length, ahead, block)
+        assert_same((got.columns, [tuple(r) for r in got.collect()]), (got.columns, want))
+    assert len(want) > 5

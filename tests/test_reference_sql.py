@@ -67,6 +67,7 @@ JOBS = {
     "undominated_assets": market.undominated_assets,
     "deepest_falls": market.deepest_falls,
     "market_outages": market.market_outages,
+    "ticker_spellings": market.ticker_spellings,
 }
 
 
