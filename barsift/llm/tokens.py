@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import functools
 import io
+import itertools
+import json
 import os
 import re
 import zlib
@@ -22,103 +24,157 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barsift.llm.storage import read_files, stage, table, write_files
+from barsift.llm.words import mix, value_hashes
 from barsift.session import scratch_path
 
 MAGIC = "ARROW1"
-DOUBLE_SPACE = re.compile(r"\s\s")
-WORD_START = re.compile(r"(?<=\S)(?= )")
-#: Runs that the tokenizer takes apart: Latin letters, digits, marks but the apostrophe, and a line break.
-RUNS = re.compile(r"[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u00FF]+|[0-9]+|[!-&(-/:-@\[-`{-~]+|\n")
+#: A place where a long text can be cut: visible text ends there and white space follows.
+SAFE_CUT = re.compile(r"(?<=[!-~])(?=[ \n])")
+#: Splitting as byte-level tokenizers do it, with nothing else that changes text or ids.
+SPLITTING = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+LETTER, DIGIT, MARK, SPACE = 1, 2, 3, 4
+#: Endings that such a tokenizer keeps with the apostrophe before them.
+ENDINGS = ("s", "t", "m", "d", "re", "ve", "ll")
 #: Byte-level vocabularies write a printable byte as itself, and the others as the letters from U+0100 on.
 HIDDEN = [b for b in range(256) if b <= 32 or 127 <= b <= 160 or b == 173]
-BYTE_LETTERS = {b: chr(256 + k) for k, b in enumerate(HIDDEN)}
+BYTE_LETTERS = np.arange(256, dtype="<u4")
+BYTE_LETTERS[HIDDEN] = 256 + np.arange(len(HIDDEN))
+#: A byte that UTF-8 never uses, and the letter that stands for it between pieces.
+BETWEEN = 0xFF
+BYTE_LETTERS[BETWEEN] = ord("\n")
 
 
 class Encoder:
-    """Encodes texts with a byte-level tokenizer, keeping the ids of words seen before.
+    """Encodes texts with a byte-level tokenizer, keeping the ids of pieces seen before.
 
-    Such a tokenizer splits a text before every blank that follows a visible character, and
-    encodes the pieces one by one. Encoding each distinct piece once gives the same ids. Texts that
-    contain an added token, such as an end mark, go through the tokenizer whole.
+    Such a tokenizer cuts a text into pieces by simple rules (a run of letters, digits or marks with the blank
+    before it, or white space) and encodes each by itself. Here the pieces of many texts are found and hashed at once
+    on arrays, and their ids taken from a table that has one place per hash. Only pieces that aren't in the
+    table go through the tokenizer, once per batch. Texts that contain an added token, such as an end mark, go
+    through it whole, and so do all texts if the tokenizer cuts them differently.
     """
 
-    def __init__(self, definition: str, remembered: int = 300_000, longest: int = 40):
+    def __init__(self, definition: str, places: int = 1 << 21, width: int = 10, longest: int = 60, at_once: int = 1 << 19):
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
+        given = json.loads(definition)
+        cut, model = given.get("pre_tokenizer") or {}, given["model"]
+        self.by_piece = (
+            {k: cut.get(k) for k in SPLITTING} == SPLITTING and given.get("normalizer") is None and model["type"] == "BPE"
+            and not model.get("dropout") and (given.get("post_processor") or SPLITTING)["type"] == "ByteLevel"
+        )
         self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.model = self.tokenizer.model
-        self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.packed = [k.to_bytes(self.kind.itemsize, "little") for k in range(self.tokenizer.get_vocab_size())]
-        self.remembered, self.longest = remembered, longest
-        self.words: dict[str, bytes] = {"": self.ids(" ").tobytes()}
-        self.bare: dict[str, bytes] = {}
-        self.met = bytearray(1 << 24)
-
-    def ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.kind)
-
-    def run(self, run: str, blank: str = "") -> bytes:
-        """The ids of a run of one kind of characters, which the tokenizer never splits before merging."""
-        letters = run if run.isascii() and run != "\n" else run.encode().decode("latin-1").translate(BYTE_LETTERS)
-        return b"".join([self.packed[token.id] for token in self.model.tokenize(blank + letters)])
-
-    def learn(self, words: set[str]) -> dict[str, bytes]:
-        """The ids of words that follow a blank. Most are put together from runs of letters, digits or marks."""
-        new: dict[str, bytes] = {}
-        for word in words:
-            first, *rest = [word] if word.isascii() and word.isalpha() else RUNS.findall(word) or [""]
-            if len(first) + sum(map(len, rest)) != len(word):
-                new[word] = self.ids(" " + word).tobytes()
+        self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.kinds = np.zeros(0x110000, np.uint8)
+        self.longest, self.at_once = longest, at_once
+        self.keys = np.zeros(places, np.uint64)
+        self.counts = np.zeros(places, np.uint8)
+        self.table = np.zeros((places, width), self.dtype)
+
+    def whole(self, text: str) -> np.ndarray:
+        """The ids of one text, straight from the tokenizer."""
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.dtype)
+
+    def kind_of(self, points: np.ndarray) -> np.ndarray:
+        """Whether each character is a letter, digit, mark or white space to the tokenizer, which is asked once for each."""
+        kinds = self.kinds[points]
+        if not kinds.all():
+            split = self.tokenizer.pre_tokenizer.pre_tokenize_str
+            for point in np.unique(points[kinds == 0]).tolist():
+                joins = [len(split(like + chr(point))) == 1 for like in "a1!"]
+                self.kinds[point] = joins.index(True) + 1 if any(joins) else SPACE
+            kinds = self.kinds[points]
+        return kinds
+
+    def piece_starts(self, text: str, points: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+        """First characters of all pieces of texts that are joined to ``text`` and begin at ``firsts``."""
+        kinds, blank = self.kind_of(points), points == 32
+        space = kinds == SPACE
+        first, last = np.zeros(len(points), bool), np.zeros(len(points), bool)
+        first[firsts], last[firsts - 1] = True, True
+        start = first.copy()
+        start[1:] |= (kinds[1:] != kinds[:-1]) & ~(blank[:-1] & ~space[1:])  # a blank goes with what follows
+        start[1:-1] |= space[1:-1] & ~last[1:-1] & ~space[2:]  # and so the last of several is cut off
+        for at in np.flatnonzero((points == 39) & start).tolist():
+            for ending in ENDINGS:
+                end = at + 1 + len(ending)
+                if text.startswith(ending, at + 1) and not first[at + 1 : end].any():
+                    start[at + 1 : end] = False
+                    start[end : end + 1] = True
+        return np.flatnonzero(start)
+
+    def pieces(self, pieces: list[str]) -> list[list[int]]:
+        """The ids of each piece, which the tokenizer never splits before merging."""
+        data = bytes([BETWEEN]).join([piece.encode() for piece in pieces])
+        letters = BYTE_LETTERS[np.frombuffer(data, np.uint8)].tobytes().decode("utf-32-le")
+        tokenize = self.model.tokenize
+        return [[token.id for token in tokenize(piece)] for piece in letters.split("\n")]
+
+    def encode_joined(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of texts that aren't empty, all at once."""
+        text = "".join(texts)
+        points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+        firsts = np.cumsum([0, *map(len, texts[:-1])])
+        starts = self.piece_starts(text, points, firsts)
+        ends = np.append(starts[1:], len(points))
+        hashes = value_hashes(mix(points.astype(np.uint64) + np.uint64(1 << 40)), starts, ends)
+        at = (hashes & np.uint64(len(self.keys) - 1)).astype(np.int64)
+        missing = np.flatnonzero(self.keys[at] != hashes)
+        counts, ids = self.counts[at], self.table[at]
+        long: dict[int, list[int]] = {}
+        if len(missing):
+            _, one, same = np.unique(hashes[missing], return_index=True, return_inverse=True)
+            one = missing[one]
+            found = self.pieces([text[a:b] for a, b in zip(starts[one].tolist(), ends[one].tolist())])
+            sizes = np.array(list(map(len, found)))
+            short = (sizes <= ids.shape[1]) & (ends[one] - starts[one] <= self.longest)
+            rows = np.zeros((len(found), ids.shape[1]), ids.dtype)
+            used = np.arange(ids.shape[1]) < np.where(short, sizes, 0)[:, None]
+            rows[used] = list(itertools.chain.from_iterable(itertools.compress(found, short)))
+            counts[missing], ids[missing] = np.where(short, sizes, 0)[same], rows[same]
+            long = {int(k): found[s] for k, s in zip(missing, same) if not short[s]} if not short.all() else {}
+            kept = one[short]
+            self.keys[at[kept]], self.counts[at[kept]], self.table[at[kept]] = hashes[kept], sizes[short], rows[short]
+        flat = ids[np.arange(ids.shape[1]) < counts[:, None]]
+        places = np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
+        if long:
+            more = np.array(list(map(len, long.values())))
+            flat = np.insert(flat, np.repeat(places[list(long)], more), list(itertools.chain.from_iterable(long.values())))
+            added = np.zeros(len(places), np.int64)
+            added[np.array(list(long)) + 1] = more
+            places += np.cumsum(added)
+        return np.split(flat, places[np.searchsorted(starts, firsts[1:])])
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text."""
+        out: list[list[np.ndarray]] = [[] for _ in texts]
+        parts: list[tuple[int, str]] = []
+        for k, text in enumerate(texts):
+            if not self.by_piece or any(map(text.__contains__, self.added)):
+                out[k].append(self.whole(text))
                 continue
-            found = self.words.get(first) or new.get(first)
-            if found is None:
-                found = new[first] = self.run(first, BYTE_LETTERS[32])
-            for run in rest:
-                found += self.bare.get(run) or self.keep(run, self.run(run))
-            new[word] = found
-        return new
-
-    def keep(self, text: str, ids: bytes) -> bytes:
-        """Remember the ids of a run or opening that no blank precedes."""
-        if len(self.bare) < self.remembered // 5 and len(text) <= self.longest:
-            self.bare[text] = ids
-        return ids
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, as little-endian integers of type ``kind``."""
-        whole = [any(map(text.__contains__, self.added)) for text in texts]
-        split = [None if w or DOUBLE_SPACE.search(text) else text.split(" ") for text, w in zip(texts, whole)]
-        openings = [s.pop(0) if s else "" for s in split]
-        new = self.learn(set().union(*filter(None, split)).difference(self.words))
-        self.words.update(new)
-        out = []
-        for text, opening, s, w in zip(texts, openings, split, whole):
-            if s is None:
-                out.append(b"".join([self.ids(piece).tobytes() for piece in ([text] if w else WORD_START.split(text))]))
-                continue
-            first = self.bare.get(opening)
-            if first is None:
-                first = self.keep(opening, self.ids(opening).tobytes())
-            out.append(first + b"".join(map(self.words.__getitem__, s)))
-        self.forget(new)
-        return out
-
-    def forget(self, new: dict[str, bytes]) -> None:
-        """Of new words, keep those met before, as long as there is room; most others never return."""
-        met, mask = self.met, len(self.met) - 1
-        room = len(self.words) <= self.remembered
-        for word in new:
-            at = hash(word) & mask
-            if not (room and met[at] and len(word) <= self.longest):
-                del self.words[word]
-            met[at] = 1
+            begin = 0
+            while len(text) - begin > self.at_once and (cut := SAFE_CUT.search(text, begin + self.at_once)):
+                parts.append((k, text[begin : cut.start()]))
+                begin = cut.start()
+            if begin < len(text):
+                parts.append((k, text[begin:]))
+        first = size = 0
+        for last, (_, part) in enumerate(parts, 1):
+            size += len(part)
+            if size >= self.at_once or last == len(parts):
+                for (k, _), ids in zip(parts[first:last], self.encode_joined([p for _, p in parts[first:last]])):
+                    out[k].append(ids)
+                first, size = last, 0
+        return [ids[0] if len(ids) == 1 else np.concatenate(ids or [np.zeros(0, self.dtype)]) for ids in out]
 
 
 @functools.lru_cache(1)
 def encoder(definition: str) -> Encoder:
-    """The worker's encoder, kept between tasks with the words it knows."""
+    """The worker's encoder, kept between tasks with the pieces it knows."""
     return Encoder(definition)
 
 
@@ -165,6 +221,28 @@ def unpack(content: bytes) -> tuple[tuple[int, int], np.ndarray, list[int | None
     )
 
 
+class Sequences:
+    """The sequences of one token file on a local disk, mapped into memory and read without copying."""
+
+    def __init__(self, path: str):
+        self.reader = pa.ipc.open_file(pa.memory_map(path))
+        self.batches = [self.reader.get_batch(k) for k in range(self.reader.num_record_batches)]
+        self.firsts = np.cumsum([0, *(b.num_rows for b in self.batches)])
+
+    def __len__(self) -> int:
+        return int(self.firsts[-1])
+
+    def __getitem__(self, k: int) -> np.ndarray:
+        """The ids of sequence ``k``, a view of the file; padding at the end of the last one is left out."""
+        if not 0 <= k < len(self):
+            raise IndexError(k)
+        batch = int(np.searchsorted(self.firsts, k, "right")) - 1
+        row = k - int(self.firsts[batch])
+        ids, mask = (self.batches[batch].column(c) for c in ("ids", "mask"))
+        values = ids.values.to_numpy(zero_copy_only=True)[(ids.offset + row) * ids.type.list_size :][: ids.type.list_size]
+        return values if k < len(self) - 1 else values[: mask[row].values.true_count]
+
+
 def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int = 2, length: int = 2048,
                       file_tokens: int = 1 << 22) -> None:
     """Encode every document's text and write Arrow files under ``path`` in ascending doc_id order.
@@ -176,7 +254,7 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int =
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = encoder(shared.value)
-        end = np.array([end_id], codec.kind).tobytes()
+        end = np.array([end_id], codec.dtype)
         part, file, held, tokens = TaskContext.get().partitionId(), 0, [], 0
 
         def closed() -> pa.RecordBatch:
@@ -188,7 +266,7 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int =
                 some = batch.slice(start, 256)
                 texts = [t or "" for t in some.column("text").to_pylist()]
                 for doc_id, ids in zip(some.column("doc_id").to_pylist(), codec.encode(texts)):
-                    ids = np.frombuffer(ids + end, codec.kind)
+                    ids = np.append(ids, end)
                     held.append((doc_id, ids))
                     tokens += len(ids)
                     if tokens >= file_tokens:

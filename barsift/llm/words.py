@@ -39,14 +39,19 @@ def word_spans(data: bytes, inside: np.ndarray = LETTERS) -> tuple[np.ndarray, n
     return edges[::2], edges[1::2]
 
 
-def span_hashes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A hash of each span's bytes, from running sums over the whole text; equal bytes hash alike."""
-    forward, back = _powers(1 << max(16, len(data).bit_length()))
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(BYTE_VALUES[np.frombuffer(data, np.uint8)] * forward[: len(data)], out=sums[1:])
+def value_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each span of 64-bit values, from running sums over all of them; equal spans hash alike."""
+    forward, back = _powers(1 << max(16, len(values).bit_length()))
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * forward[: len(values)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * back[starts])
 
 
+def span_hashes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each span's bytes; equal bytes hash alike."""
+    return value_hashes(BYTE_VALUES[np.frombuffer(data, np.uint8)], starts, ends)
+
+
 def word_hashes(text: str | None) -> np.ndarray:
     """Hashes of a text's words, without case and punctuation, in order."""
     data = (text or "").lower().encode("utf-8", "surrogatepass")

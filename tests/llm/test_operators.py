@@ -143,20 +143,30 @@ def test_token_files_hold_the_tokenizer_ids(spark, data_root, scratch):
     parts = ["a", "b c", " ", "  ", "\n", "\t", " \n", "\xa0", "\x1c", "é", "12", ".", "<|endoftext|>", "'s", "漢字", "word"]
     odd = ["".join(pick.choices(parts, k=pick.randint(0, 20))) for _ in range(3000)]
     plain = Tokenizer.from_str(tokens.tokenizer_definition())
-    assert encoder.encode(odd) == [np.array(plain.encode(t, add_special_tokens=False).ids, encoder.kind).tobytes() for t in odd]
-    assert len(encoder.ids("<|endoftext|>")) == 1
+    odd += ["x" * 500 + " it's 'such 'lle a' s\u3000" + "१२x̂ 🎉" * 9, "漢字" * 700]
+    want = [plain.encode(t, add_special_tokens=False).ids for t in odd]
+    assert [ids.tolist() for ids in encoder.encode(odd)] == want
+    small = tokens.Encoder(tokens.tokenizer_definition(), places=64, width=2, longest=4, at_once=30)
+    assert [ids.tolist() for ids in small.encode(odd)] == want  # pieces push one another out of the table, and texts are cut
+    lower = plain.to_str().replace('"normalizer":null', '"normalizer":{"type":"Lowercase"}')
+    assert tokens.Encoder(lower).encode(["It IS"])[0].tolist() == plain.encode("it is").ids
     docs = texts(spark, data_root)
     path = str(scratch / "tokens")
     tokens.write_token_files(docs, path, tokens.tokenizer_definition(), length=64, file_tokens=50_000)
     at = 0
     whole = {r.doc_id: r for r in tokens.token_index(spark, path).collect()}
     for r in docs.orderBy("doc_id").collect():
-        ids = [*encoder.ids(r.text or "").tolist(), 2]
+        ids = [*plain.encode(r.text or "", add_special_tokens=False).ids, 2]
         crc = np.frombuffer(np.array(ids, "<u4").tobytes(), np.uint8)
         assert (whole[r.doc_id].start, whole[r.doc_id].n_tokens) == (at, len(ids))
         assert whole[r.doc_id].ids_crc32 == __import__("zlib").crc32(crc.tobytes())
         at += len(ids)
     assert storage.read_files(spark, path).count() > 5
+    for file in storage.read_files(spark, path).collect():
+        mapped = tokens.Sequences(file.path.removeprefix("file:"))
+        _, ids, _, ends = tokens.unpack(file.content)
+        assert len(mapped) == len(ids) // 64 and not mapped[0].flags.owndata and not mapped[0].flags.writeable
+        assert np.concatenate([mapped[k] for k in range(len(mapped))]).tolist() == ids[: ends[-1]].tolist()
 
 
 def test_languages_of_held_out_documents(spark, data_root):
