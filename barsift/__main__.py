@@ -1,6 +1,6 @@
 """Command line: run the ranking job over files, or show any job over a data folder.
 
-    python -m barsift job --prices PATH --assets PATH --out DIR [--prices-format csv]
+    python -m barsift job --prices PATH --assets PATH --out DIR [--prices-format csv|plain-csv]
                           [--assets-format json] [--as-of 2020-04-01] [--max-volatility 4]
                           [--max-pe 25] [--top 5] [--master local[4]]
     python -m barsift show JOB --data DIR [--rows 20]
@@ -16,7 +16,7 @@ import importlib
 
 from barsift.session import build_session
 
-PLAN_MODULES = ["ingest", "indicators", "screening", "backtest", "reports", "checks", "dates", "job"]
+PLAN_MODULES = ["ingest", "indicators", "screening", "backtest", "reports", "checks", "dates", "job", "market"]
 
 
 def find_job(name: str):
@@ -36,7 +36,7 @@ def main(argv: list[str] | None = None) -> None:
     job.add_argument("--prices", required=True)
     job.add_argument("--assets", required=True)
     job.add_argument("--out", required=True)
-    job.add_argument("--prices-format", choices=["parquet", "csv"], default="parquet")
+    job.add_argument("--prices-format", choices=["parquet", "csv", "plain-csv"], default="parquet")
     job.add_argument("--assets-format", choices=["parquet", "json"], default="parquet")
     job.add_argument("--as-of", type=dt.date.fromisoformat, default=dt.date(2020, 4, 1))
     job.add_argument("--max-volatility", type=float, default=4.0)

@@ -31,13 +31,15 @@ def load_price_bars(spark: SparkSession, tables_dir: str, output_dir: str | None
     return _written(spark, P.load_price_bars(P.drop_null_price_rows(rows)), f"{out}/bars")
 
 
-def load_price_csv(spark: SparkSession, csv_path: str, output_dir: str | None = None) -> DataFrame:
+def load_price_csv(spark: SparkSession, csv_path: str, output_dir: str | None = None, line_breaks: bool = True) -> DataFrame:
     """The bar load from headerless CSV files: later files, by name, and later lines replace earlier ones.
 
+    ``line_breaks=False``, for files without line breaks in fields, lets several tasks share a file.
+
     Writes ``bars`` and ``quarantine`` as ``load_price_bars`` does. The bars have no time of receipt.
     """
     out = output_dir or scratch_path(spark, "price-csv")
-    rows = P.read_price_csv(spark, csv_path)
+    rows = P.read_price_csv(spark, csv_path, line_breaks)
     P.quarantine_price_rows(rows).drop("received_at").write.mode("error").parquet(f"{out}/quarantine")
     return _written(spark, P.load_price_bars(P.drop_null_price_rows(rows)).drop("received_at"), f"{out}/bars")
 

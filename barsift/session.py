@@ -58,21 +58,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def latest_complete_version(spark: SparkSession, path: str, prefix: str = "version=") -> str | None:
-    """The greatest ``prefix*`` sub-folder of ``path`` that holds a ``_SUCCESS`` marker, if any."""
+def complete_versions(spark: SparkSession, path: str, prefix: str = "version=") -> list[str]:
+    """The ``prefix*`` sub-folders of ``path`` whose writing was finished (``_SUCCESS``), latest name first."""
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(path)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(root):
-        return None
-    names = sorted(
-        (st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory()),
-        reverse=True,
-    )
-    for name in names:
-        if name.startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/{name}/_SUCCESS")):
-            return f"{path}/{name}"
-    return None
+        return []
+    names = sorted((st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory()), reverse=True)
+    done = (n for n in names if n.startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/{n}/_SUCCESS")))
+    return [f"{path}/{name}" for name in done]
+
+
+def latest_complete_version(spark: SparkSession, path: str, prefix: str = "version=") -> str | None:
+    """The greatest ``prefix*`` sub-folder of ``path`` that holds a ``_SUCCESS`` marker, if any."""
+    return next(iter(complete_versions(spark, path, prefix)), None)
 
 
 def new_version_path(path: str, prefix: str = "version=") -> str:

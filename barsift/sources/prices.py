@@ -31,6 +31,9 @@ DATE_TEXT_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 NON_DECIMAL_CHARS = "[xXpPdDfF]"
 LARGEST_DOUBLE = 1.7976931348623157e308
 
+#: Bytes of a file that one task reads at least; Spark's own smallest part is 4 MB.
+SMALLEST_PART = 4096
+
 DELIVERY_ORDER = ["received_at", "source_file", "line_no"]
 
 
@@ -39,24 +42,29 @@ def read_price_rows(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(PRICE_ROW_SCHEMA).parquet(path)
 
 
-def read_price_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_price_csv(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
     """Read headerless price CSV files as eight text fields plus delivery metadata.
 
     An unquoted empty field is null, a quoted one empty text; quotes within quotes are doubled and fields
     keep their white space and line breaks. Files follow one another by name, whenever they were written,
     so ``received_at`` is the same instant for all. ``line_no`` grows with a line's place in its file.
+
+    If no field holds a line break, ``line_breaks=False`` lets several tasks share a large file.
     """
     raw = (
         spark.read.schema(PRICE_LINE_SCHEMA).option("header", False).option("mode", "PERMISSIVE")
-        .option("multiLine", True).option("quote", '"').option("escape", '"').option("lineSep", "\n")
+        .option("multiLine", line_breaks).option("quote", '"').option("escape", '"').option("lineSep", "\n")
         .option("nullValue", None).option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
     )
+    # a task numbers its lines in order, but may read the parts of a file in any: the part's place comes first
+    part = F.floor(F.col("_metadata.file_block_start") / SMALLEST_PART)
+    line_no = F.shiftleft(part, 33) + F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
     return raw.select(
         *PRICE_FIELDS,
         F.lit("1970-01-01 00:00:00+00:00").cast("timestamp").alias("received_at"),
         F.col("_metadata.file_path").alias("source_file"),
-        F.monotonically_increasing_id().alias("line_no"),
+        line_no.alias("line_no"),
     )
 
 

@@ -1,7 +1,7 @@
 """A bar table kept current by adding delivery batches to it.
 
 Under ``root``, ``bars`` holds for every batch the latest valid delivery of each of its bars, and
-``quarantine`` the lines that the batch got wrong. The table is the latest delivery of every bar over
+``quarantine`` a folder for every merge with the lines that it rejected. The table is the latest delivery of every bar over
 all batches. That is a maximum, so it doesn't matter in which order batches are merged, or whether one is
 merged again after a stop: nothing has to be remembered about past merges, and no merge reads or
 rewrites stored bars.
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsift.schemas import BAR_COLUMNS, PRICE_NUMBER_FIELDS
-from barsift.session import path_exists
+from barsift.session import complete_versions, new_version_path, path_exists
 from barsift.sources.prices import DELIVERY_ORDER, parse_price_bars, quarantine_price_rows
 
 KEY = ["ticker", "trade_date"]
@@ -66,23 +66,26 @@ class BarStore:
         return self.latest(tickers).select(*BAR_COLUMNS, "received_at")
 
     def quarantine(self) -> DataFrame | None:
-        """Rejected lines with their reason and batch; None before there are any."""
-        if not path_exists(self.spark, self.quarantine_path):
+        """Rejected lines with their reason and batch; None before any merge.
+
+        Only finished folders count. A batch that was merged again has its lines in several; one of them is read.
+        """
+        merges = complete_versions(self.spark, self.quarantine_path, "merge=")
+        if not merges:
             return None
-        return self.spark.read.parquet(self.quarantine_path)
+        lines = self.spark.read.option("basePath", self.quarantine_path).parquet(*merges)
+        one = lines.groupBy("batch").agg(F.max("merge").alias("merge"))
+        return lines.join(one, ["batch", "merge"], "left_semi").drop("merge")
 
     def merge(self, rows: DataFrame, batch: Column) -> DataFrame:
         """Merge raw price lines and return the bars (their key) that a line of theirs now fills.
 
         ``batch`` names each line's batch; lines of many batches can be merged by one job, and each batch
-        is still combined and stored by itself. Rejected lines of a batch are kept once, however often it is
-        merged.
+        is still combined and stored by itself. A batch that was stopped half-way, or merged before, can be merged
+        again: its bars and rejected lines count once.
         """
         rows = rows.withColumn("batch", batch)
-        rejected, known = quarantine_price_rows(rows), self.quarantine()
-        if known is not None:
-            rejected = rejected.join(known.select("batch").distinct(), "batch", "left_anti")
-        rejected.write.mode("append").parquet(self.quarantine_path)
+        quarantine_price_rows(rows).write.parquet(new_version_path(self.quarantine_path, "merge="))
 
         valid = parse_price_bars(rows, "batch")
         incoming = latest_delivery(valid, "batch").withColumn("bucket", self._bucket()).checkpoint(eager=True)

@@ -48,6 +48,22 @@ def test_csv_lines_follow_files_and_lines(spark, scratch):
     assert [(r.ticker, r.close) for r in load_price_bars(rows).orderBy("trade_date").collect()] == [("A", 3.0), (' a,"b"', 8.0)]
 
 
+def test_tasks_share_a_large_csv_file(spark, scratch):
+    """The last line for a bar counts, whichever task reads it."""
+    (scratch / "prices").mkdir()
+    lines = [f"2020-01-{d:02},1,1,1,{n},1,1,A" for n in range(6000) for d in range(1, 11)]
+    (scratch / "prices" / "a.csv").write_text("\n".join(lines) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+    try:
+        rows = read_price_csv(spark, str(scratch / "prices"), line_breaks=False)
+        assert rows.rdd.getNumPartitions() > 8 and rows.select("line_no").distinct().count() == len(lines)
+        assert [r.close for r in rows.orderBy("line_no").select("close").collect()] == [line.split(",")[4] for line in lines]
+        assert {r.close for r in load_price_bars(rows).collect()} == {5999.0}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_date_text_ends_with_the_day(spark):
     df = spark.createDataFrame([("2020-01-02",), ("2020-01-02\n",)], "t string")
     assert [r.d for r in df.select(parsed_date(F.col("t")).alias("d")).collect()] == [dt.date(2020, 1, 2), None]

@@ -59,3 +59,17 @@ def test_new_checkpoint_loses_nothing(spark, data_root, scratch):
         rows.filter(half == k).write.mode("append").parquet(landing)
         run_price_stream(spark, price_line_stream(spark, landing), store, str(scratch / f"checkpoint-{k}"))
     assert rows_of(store.bars()) == rows_of(load_price_bars(rows))
+
+
+def test_no_rejected_line_is_lost_when_a_merge_stops(spark, data_root, scratch):
+    rows = spark.read.parquet(str(data_root / "sf0.001" / "price_rows.parquet"))
+    store = BarStore(spark, str(scratch / "store"))
+    part = F.concat(F.lit("b"), F.pmod(F.xxhash64("source_file"), F.lit(3)))
+    rejected = quarantine_price_rows(rows.withColumn("batch", part))
+    # what a stopped merge leaves: some of the lines, and no mark that they are all
+    rejected.limit(3).write.parquet(f"{store.quarantine_path}/merge=0")
+    (scratch / "store" / "quarantine" / "merge=0" / "_SUCCESS").unlink()
+    assert store.quarantine() is None
+    store.merge(rows, part)
+    store.merge(rows.filter(part == "b1"), part)  # merged again by itself
+    assert rows_of(store.quarantine().select(rejected.columns).fillna("-")) == rows_of(rejected.fillna("-"))
