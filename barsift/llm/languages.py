@@ -8,7 +8,6 @@ each word's probabilities; a document has the language that most of its words ar
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,10 +18,13 @@ from pyspark.sql import functions as F
 from barsift.llm.storage import table
 from barsift.llm.words import LETTERS, span_hashes, word_spans
 
-LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 
 
+def has_letter(text: str | None) -> bool:
+    return any(map(str.isalpha, text or ""))
+
+
 class Tagger:
     """Word features, and the weights that the random field gives them.
 
@@ -84,25 +86,41 @@ class Tagger:
         joint /= joint.sum((2, 3), keepdims=True)
         return both * valid[:, :, None], (joint * valid[:, 1:, None, None]).sum((0, 1))
 
-    def shares(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Expected share of each language in the words of each text, and the share of its pieces that the
-        learned texts have; every text has a word."""
+    def tag(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Number of words of each text, every word's probability for each language, and the share of each
+        text's pieces that the learned texts have; every text has a word."""
         found = [self.features(t) for t in texts]
         words = np.array([len(f[1]) for f in found])
         scores = self.scores(*(np.concatenate(x) for x in zip(*found)))
         chains = -(-words // self.chain)
-        owner = np.repeat(np.arange(len(texts)), words)
-        within = np.arange(len(owner)) - np.repeat(np.cumsum(words) - words, words)
+        within = np.arange(len(scores)) - np.repeat(np.cumsum(words) - words, words)
         row = np.repeat(np.cumsum(chains) - chains, words) + within // self.chain
-        total = np.zeros((len(texts), len(self.languages)))
-        of = np.repeat(np.arange(len(texts)), chains)
-        padded = np.zeros((len(of), self.chain, len(self.languages)), np.float32)
-        valid = np.zeros((len(of), self.chain), bool)
+        padded = np.zeros((chains.sum(), self.chain, len(self.languages)), np.float32)
+        valid = np.zeros(padded.shape[:2], bool)
         padded[row, within % self.chain], valid[row, within % self.chain] = scores, True
-        for start in range(0, len(of), 4096):
+        for start in range(0, len(padded), 4096):
             part = slice(start, start + 4096)
-            np.add.at(total, of[part], self.marginals(padded[part], valid[part])[0].sum(1))
-        return total / words[:, None], np.array([self.met[f[0]].mean() for f in found])
+            padded[part] = self.marginals(padded[part], valid[part])[0]
+        return words, padded[row, within % self.chain], np.array([self.met[f[0]].mean() for f in found])
+
+    def shares(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Expected share of each language in the words of each text, and how familiar the text is (see ``tag``)."""
+        words, by_word, familiar = self.tag(texts)
+        return np.add.reduceat(by_word.astype(float), np.cumsum(words) - words) / words[:, None], familiar
+
+    def stretches(self, texts: list[str]) -> list[list[tuple[int, int, str]]]:
+        """Runs of successive words of one language in each text: first character, that after the last, language."""
+        words, by_word, _ = self.tag(texts)
+        out = []
+        for text, best in zip(texts, np.split(by_word.argmax(1), np.cumsum(words)[:-1])):
+            data = text.encode("utf-8", "surrogatepass")
+            starts, ends = word_spans(data)
+            characters = np.concatenate([[0], np.cumsum((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)])
+            first = np.flatnonzero(np.diff(best, prepend=-1))
+            last = np.append(first[1:], len(best)) - 1
+            found = zip(characters[starts[first]].tolist(), characters[ends[last]].tolist(), best[first].tolist())
+            out.append([(a, b, self.languages[k]) for a, b, k in found])
+        return out
 
 
 def train_tagger(texts: list[str], labels: list[str], words_by_language: int = 200_000, epochs: int = 4,
@@ -169,22 +187,28 @@ def train_tagger(texts: list[str], labels: list[str], words_by_language: int = 2
     return tagger
 
 
-def identify_languages(docs: DataFrame, labelled: DataFrame, sample: int = 300) -> DataFrame:
-    """Language of every document (doc_id, text), learned from ``labelled`` (doc_id, text, lang).
+def learn_languages(labelled: DataFrame, sample: int = 300) -> Tagger | None:
+    """A tagger for the languages of ``labelled`` (doc_id, text, lang); None if no label is known.
 
-    Returns doc_id, lang_pred, score (the expected share of the text's words in that language) and familiar
-    (the share of its spelling that occurs in any of the languages). A text that is null or has no letter
-    gets "und", 0 and 0. If no label is known, every text gets "und", 0 and null. About
-    ``sample`` labelled documents of each language, chosen by a hash of doc_id, are used for learning;
-    they are the only texts that reach the driver, and the numbers of documents by language every task.
+    About ``sample`` documents of each language, chosen by a hash of doc_id, are used for learning; they are the only
+    texts that reach the driver, and the numbers of documents by language every task.
     """
     labelled = labelled.where("lang is not null and text is not null").select("doc_id", "text", "lang")
     counts = labelled.groupBy("lang").count().withColumnRenamed("count", "n")
     draw = F.pmod(F.xxhash64("doc_id", F.lit("language sample")), F.lit(1 << 30)) / (1 << 30)
     chosen = labelled.join(F.broadcast(counts), "lang").where(draw < sample / F.col("n")).select("doc_id", "text", "lang").collect()
-    chosen = sorted((r for r in chosen if LETTER.search(r.text)), key=lambda r: (r.doc_id is None, r.doc_id, r.text))
-    tagger = train_tagger([r.text for r in chosen], [r.lang for r in chosen]) if chosen else None
-    shared = docs.sparkSession.sparkContext.broadcast(tagger)
+    chosen = sorted((r for r in chosen if has_letter(r.text)), key=lambda r: (r.doc_id is None, r.doc_id, r.text))
+    return train_tagger([r.text for r in chosen], [r.lang for r in chosen]) if chosen else None
+
+
+def identify_languages(docs: DataFrame, labelled: DataFrame, sample: int = 300) -> DataFrame:
+    """Language of every document (doc_id, text), learned from ``labelled`` as ``learn_languages`` does.
+
+    Returns doc_id, lang_pred, score (the expected share of the text's words in that language) and familiar
+    (the share of its spelling that occurs in any of the languages). A text that is null or has no letter
+    gets "und", 0 and 0. If no label is known, every text gets "und", 0 and null.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(learn_languages(labelled, sample))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tagger = shared.value
@@ -192,7 +216,7 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, sample: int = 300)
             for start in range(0, batch.num_rows, 200):
                 part = batch.slice(start, 200)
                 texts = part.column("text").to_pylist()
-                known = [k for k, t in enumerate(texts) if tagger and t and LETTER.search(t)]
+                known = [k for k, t in enumerate(texts) if tagger and has_letter(t)]
                 names, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
                 familiar = [0.0 if tagger else None] * len(texts)
                 if known:
@@ -206,6 +230,31 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, sample: int = 300)
     return docs.mapInArrow(predict, "doc_id long, lang_pred string, score double, familiar double")
 
 
+def language_stretches(docs: DataFrame, labelled: DataFrame, sample: int = 300) -> DataFrame:
+    """The stretches of one language in every document, for texts that change between languages.
+
+    Returns doc_id and stretches, an array of (start, end, lang) in order; positions count characters, the end is
+    exclusive. Texts without letters have none, and so have all texts if ``labelled`` has no label.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(learn_languages(labelled, sample))
+    kind = "array<struct<start: long, end: long, lang: string>>"
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        entry = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("lang", pa.string())])
+        for batch in batches:
+            for start in range(0, batch.num_rows, 200):
+                part = batch.slice(start, 200)
+                texts = part.column("text").to_pylist()
+                known = [k for k, t in enumerate(texts) if shared.value and has_letter(t)]
+                rows: list[list[dict]] = [[] for _ in texts]
+                for k, found in zip(known, shared.value.stretches([texts[k] for k in known]) if known else ()):
+                    rows[k] = [dict(zip(("start", "end", "lang"), s)) for s in found]
+                yield pa.record_batch({"doc_id": part.column("doc_id"), "stretches": pa.array(rows, pa.list_(entry))})
+
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    return docs.mapInArrow(cut, f"doc_id long, stretches {kind}")
+
+
 def held_out() -> Column:
     """Whether a document is kept from learning: a third of all, by doc_id."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))

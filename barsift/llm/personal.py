@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -140,6 +141,33 @@ def features(text: str, span: Span) -> list[float]:
     ]
 
 
+class Taken:
+    """The characters that spans take up, as separate stretches in order, so that looking one up is a bisection."""
+
+    def __init__(self, spans: list[Span]):
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+        for start, end in sorted((s.start, s.end) for s in spans):
+            if self.ends and start < self.ends[-1]:
+                self.ends[-1] = max(end, self.ends[-1])
+            else:
+                self.starts.append(start)
+                self.ends.append(end)
+
+    def place(self, span: Span) -> int | None:
+        """Where ``span`` belongs among the stretches; None if it overlaps one."""
+        at = bisect_right(self.ends, span.start)
+        return at if at == len(self.starts) or span.end <= self.starts[at] else None
+
+    def take(self, span: Span) -> bool:
+        """Add ``span`` if it overlaps nothing."""
+        at = self.place(span)
+        if at is not None:
+            self.starts.insert(at, span.start)
+            self.ends.insert(at, span.end)
+        return at is not None
+
+
 class Judge(NamedTuple):
     """Trees that judge candidates, and the least probability to accept one of each kind."""
 
@@ -149,15 +177,12 @@ class Judge(NamedTuple):
     def accepted(self, text: str, strict: list[Span]) -> list[Span]:
         """Candidates that reach their threshold, the most probable first where they overlap; none
         overlaps a strict match."""
-        free = [c for c in candidate_spans(text) if not any(c.start < s.end and s.start < c.end for s in strict)] if self.trees else []
+        taken = Taken(strict)
+        free = [c for c in candidate_spans(text) if taken.place(c) is not None] if self.trees else []
         if not free:
             return []
         chances = self.trees.predict(np.array([features(text, c) for c in free], float))
-        chosen: list[Span] = []
-        for chance, c in sorted(zip(-chances, free)):
-            if -chance >= self.least[c.kind] and not any(c.start < s.end and s.start < c.end for s in chosen):
-                chosen.append(c)
-        return chosen
+        return [c for chance, c in sorted(zip(-chances, free)) if -chance >= self.least[c.kind] and taken.take(c)]
 
 
 def examples(text: str, pick: random.Random) -> Iterator[tuple[list[float], bool]]:
@@ -178,8 +203,9 @@ def examples(text: str, pick: random.Random) -> Iterator[tuple[list[float], bool
                     whole = c.start <= start + 1 and end - 1 <= c.end
                     if c.kind != s.kind or whole:
                         yield features(around, c), c.kind == s.kind
+    taken = Taken(strict)
     for c in candidate_spans(text):
-        if not possible(c.kind, text[c.start : c.end]) and not any(c.start < s.end and s.start < c.end for s in strict):
+        if not possible(c.kind, text[c.start : c.end]) and taken.place(c) is not None:
             yield features(text, c), False
 
 

@@ -32,11 +32,13 @@ SENTENCE_MARKS = np.isin(np.arange(256), list(b".!?:\n\""))
 
 
 class Template(NamedTuple):
-    """Tokens of a text: their hash, the kind of placeholder (0: a plain word), the hash of their own words."""
+    """Tokens of a text: their hash, the kind of placeholder (0: a plain word), the hash of their own words. Also
+    the hash of every single word."""
 
     tokens: np.ndarray
     kinds: np.ndarray
     values: np.ndarray
+    words: np.ndarray
 
 
 def _known(words: list[str]) -> np.ndarray:
@@ -57,7 +59,7 @@ def template(text: str | None) -> Template:
     starts, ends = word_spans(data)
     words = span_hashes(data.lower(), starts, ends)
     if not len(words):
-        return Template(words, np.zeros(0, np.int8), words)
+        return Template(words, np.zeros(0, np.int8), words, words)
     raw = np.frombuffer(data + b"\0", np.uint8)
     digits = np.concatenate([[0], np.cumsum((raw >= 48) & (raw <= 57))])
     marks = np.concatenate([[0], np.cumsum(SENTENCE_MARKS[raw])])
@@ -75,7 +77,7 @@ def template(text: str | None) -> Template:
     at = np.flatnonzero(begins)
     nth = np.arange(len(words)) - np.repeat(at, np.diff(np.append(at, len(words))))
     values = np.add.reduceat(words * (2 * nth + 1).astype(np.uint64), at)
-    return Template(np.where(kinds[at] > 0, kinds[at].astype(np.uint64), words[at]), kinds[at], values)
+    return Template(np.where(kinds[at] > 0, kinds[at].astype(np.uint64), words[at]), kinds[at], values, words)
 
 
 class Index:
@@ -97,6 +99,13 @@ class Index:
         order = np.argsort(hashes, kind="stable")
         self.hashes = hashes[order]
         self.owners, self.places = (np.concatenate([*x, np.zeros(0, int)]).astype(int)[order] for x in (owners, places))
+        #: Items without a telling window, by the number and hash of their first words.
+        self.literal: dict[int, dict[int, list[int]]] = {}
+        for k, (_, t) in enumerate(self.items):
+            if not self.size[k] and len(t.words):
+                opening = min(window, len(t.words))
+                self.literal.setdefault(opening, {}).setdefault(int(run_hashes(t.words, opening)[0]), []).append(k)
+        self.openings = {n: np.array(list(known), np.uint64) for n, known in self.literal.items()}
         self.filter = np.zeros(1 << 22, bool)
         self.filter[(self.hashes & np.uint64((1 << 22) - 1)).astype(int)] = True
 
@@ -104,6 +113,7 @@ class Index:
         """Items found in a text: item_id, covered share of its windows, placeholders, and whether
         every placeholder holds the item's own value."""
         found = template(text)
+        yield from self.search_words(found.words)
         if len(found.tokens) < self.window:
             return
         own = run_hashes(found.tokens, self.window)
@@ -120,6 +130,20 @@ class Index:
                 yield item_id, len({q for _, q in pairs}) / self.size[k], len(slots), all(a == b for a, b in slots)
 
 
+    def search_words(self, words: np.ndarray) -> Iterator[tuple[int | None, float, int, bool]]:
+        """Items without a telling window that stand in a text word for word."""
+        for opening, known in self.openings.items():
+            if len(words) < opening:
+                continue
+            own, met = run_hashes(words, opening), set()
+            for place in np.flatnonzero(np.isin(own, known)).tolist():
+                for k in self.literal[opening][int(own[place])]:
+                    item_id, item = self.items[k]
+                    if k not in met and np.array_equal(words[place : place + len(item.words)], item.words):
+                        met.add(k)
+                        yield item_id, 1.0, int((item.kinds > 0).sum()), True
+
+
 def _slots(found: Template, item: Template, pairs: list[tuple[int, int]], window: int) -> tuple[set, bool]:
     """The (item value, document value) of each placeholder in the matched windows, and whether they were
     filled consistently. Each stretch of the document is an asking of its own, judged by its shift.
@@ -149,7 +173,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, window: int = 8,
 
     An item counts as contained if ``coverage`` of its template windows occur in the document and its
     placeholders are filled consistently. Windows have ``window`` tokens, ``least_plain`` of them plain
-    words; items without such a window can't be told from chance and are never found. Returns doc_id,
+    words. Shorter items, and others without such a window, say too little once their values are open: they are found
+    only word for word, but for case and punctuation. Returns doc_id,
     item_id, coverage, n_slots and same_values. Null texts contain nothing; null ids are passed on.
 
     The benchmark is searched for in blocks of about ``block`` items, which bounds what each task holds.

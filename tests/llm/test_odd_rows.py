@@ -64,7 +64,7 @@ def test_odd_rows(spark, scratch, name):
         kept = [(r.doc_id, r.text) for r in found if r.doc_id in (1, 2, 7, None)]
         assert sorted(kept, key=str) == sorted([(1, TEXT), (2, None), (None, TEXT), (None, None), (7, ""), (7, "")], key=str)
     if name == "templates":
-        assert {(r.doc_id, r.item_id) for r in found} == {(a, b) for a in (1, 7, None) for b in (1, 7, None)} | {(5, 5)}
+        assert {(r.doc_id, r.item_id) for r in found} == {(a, b) for a in (1, 7, None) for b in (1, 7, None)} | {(5, 5), (8, 8), (9, 9)}
 
 
 @pytest.mark.parametrize("name", NAMES)

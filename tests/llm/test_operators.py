@@ -177,6 +177,21 @@ def test_languages_of_held_out_documents(spark, data_root):
     assert len(rows) > 200 and sum(r.lang == r.lang_pred for r in rows) >= 0.98 * len(rows)
 
 
+def test_stretches_of_a_text_that_changes_its_language(spark, data_root):
+    docs = texts(spark, data_root).select("doc_id", "text", "lang")
+    own = {r.lang: r.text.split() for r in docs.where("lang is not null and length(text) > 1500").orderBy("doc_id").collect()}
+    first, second = [own[lang] for lang in sorted(own)[:2]]
+    parts = ["\u0130 \N{PARTY POPPER} " + " ".join(first[:40]), " ".join(second[:50]), " ".join(first[50:90])]
+    mixed = spark.createDataFrame([(1, " ".join(parts)), (2, "5\u00b2 \u00bd 12"), (3, None)], "doc_id long, text string")
+    found = {r.doc_id: [tuple(s) for s in r.stretches] for r in languages.language_stretches(mixed, docs).collect()}
+    cuts = np.cumsum([len(p) + 1 for p in parts])
+    assert found[2] == found[3] == []
+    assert [lang for a, b, lang in found[1] if b - a > 60] == [sorted(own)[k] for k in (0, 1, 0)]
+    right = sum(max(0, min(b, cut) - max(a, cut - len(p) - 1)) for p, cut, k in zip(parts, cuts, (0, 1, 0)) for a, b, lang in found[1] if lang == sorted(own)[k])
+    assert right > 0.95 * cuts[-1]
+    assert {r.lang_pred for r in languages.identify_languages(mixed.where("doc_id > 1"), docs).collect()} == {"und"}
+
+
 def test_corpus_keeps_mixed_languages_and_unlabelled_documents(spark, data_root):
     docs = texts(spark, data_root).select("doc_id", "text", "lang")
     own = {r.lang: r.text.split() for r in docs.where("lang is not null and length(text) > 1500").orderBy("doc_id").collect()}
@@ -216,6 +231,53 @@ def test_strict_spans_equal_plain_patterns():
         assert [tuple(s)[1:] for s in personal.strict_spans(text) if s.kind == 1] == want
 
 
+def luhn(digits):
+    return sum(int(d) if k % 2 == 0 else int("0246813579"[int(d)]) for k, d in enumerate(reversed(digits))) % 10 == 0
+
+
+def plain_spans(text):
+    """Card and phone numbers by their plain patterns."""
+    card = [m.span() for m in re.finditer("[0-9]([ -]?[0-9])+", text) if 16 <= len(d := re.sub("[ -]", "", m[0])) <= 19 and luhn(d)]
+    phone = [m.span() for m in re.finditer(r"\+[0-9][ ().0-9-]+[0-9]", text) if 8 <= len(re.sub("[^0-9]", "", m[0])) <= 15]
+    return card, phone
+
+
+def test_card_and_phone_numbers_equal_plain_patterns(spark, data_root):
+    """Made-up strings of digits, and all documents."""
+    pick = random.Random(5)
+    parts = ["4539578763621486", "4539 5787 6362 1486", "0", "00", "12", "7", " ", "-", "+", "(", ")", ".", "x", "+44 20 7946 0958"]
+    made_up = ["".join(pick.choices(parts, k=pick.randint(0, 14))) for _ in range(20_000)]
+    assert sum(map(bool, (plain_spans(t)[0] for t in made_up))) > 500
+    for text in made_up:
+        assert [[tuple(s)[1:] for s in personal.strict_spans(text) if s.kind == k] for k in (2, 3)] == list(plain_spans(text))
+    docs = texts(spark, data_root)
+    found = {r.doc_id: r for r in personal.find_personal_data(docs).collect()}
+    for r in docs.collect():
+        text, row = r.text or "", found[r.doc_id]
+        email = [m.span() for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
+        ip = [m.span() for m in re.finditer(r"[0-9]+(\.[0-9]+){3}", text) if all(int(p) < 256 for p in m[0].split("."))]
+        every = dict(zip(("email", "ip", "card", "phone"), (email, ip, *plain_spans(text))))
+        listed = ",".join(f"{kind}:{a}:{b}" for kind, own in every.items() for a, b in own)
+        assert [row[f"n_{kind}"] for kind in every] == [len(own) for own in every.values()]
+        assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest() and set(filter(None, listed.split(","))) <= set(row.spans.split(","))
+
+
+def test_time_for_personal_data_grows_with_the_text():
+    """Spans stay apart however many there are: made-up numbers, more than could be compared with one another."""
+    pick = random.Random(9)
+    spans = sorted({personal.Span(3, a, a + pick.randint(1, 12)) for a in (pick.randrange(4_000_000) for _ in range(300_000))}, key=lambda s: s.end)
+    taken = personal.Taken(spans[::3])
+    kept = [s for s in spans if taken.take(s)]
+    assert all(a < b for a, b in zip(taken.starts, taken.ends)) and all(a <= b for a, b in zip(taken.ends, taken.starts[1:]))
+    few = spans[:300]
+    taken, chosen = personal.Taken([]), []
+    for s in few:
+        free = not any(s.start < c.end and c.start < s.end for c in chosen)
+        assert taken.take(s) == free
+        chosen += [s] * free
+    assert kept
+
+
 def test_trees_add_looser_spans():
     """Made-up numbers: most have the strict format, and one in the same context lacks only the plus sign."""
     pick = random.Random(4)
@@ -253,6 +315,18 @@ def test_templates_find_changed_questions():
     assert list(index.search("If Mia buys 7 apples and 12 kg of pears from Joe, how much does Joe pay her in total?")) == []
 
 
+def test_short_questions_are_found_word_for_word():
+    # questions made up for the test
+    items = ["How many red apples grow here?", "Why?", "Add 1 2 3 4 5 6 7 8 9 10 11 12", "Who is Tom Baker?", "?!", None]
+    index = templates.Index(list(enumerate(items)), 8, 4)
+    found = lambda text: sorted(i for i, *_ in index.search(text))
+    assert found("So: how many red apples grow here, and how many red apples grow there?") == [0]
+    assert found("How many green apples grow here? Who is Anna Tom Baker? Who is Tim Baker?") == []
+    assert found("Ask Anna: who is tom baker? But why?") == [1, 3]
+    assert found("add 1 2 3 4 5 6 7 8 9 10 11 12 and more") == [2] and found("add 1 2 3 4 5 6 7 8 9 10 11 13") == []
+    assert found("") == found("How many") == []
+
+
 def test_numbers_of_a_question_may_become_equal_or_differ():
     item = "Tom has 3 red apples and 5 green apples, then he buys 3 more pears and eats 2 km away from his home."
     index = templates.Index([(1, item)], 8, 4)
