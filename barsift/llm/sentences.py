@@ -52,20 +52,32 @@ def sentence_runs(data: bytes, length: int, least_words: int, long: int) -> tupl
     return at, size, span_hashes(data, starts[at], ends[at + size - 1]).view(np.int64)
 
 
-def without(text: str, runs: list[dict], length: int, least_words: int, long: int) -> tuple[str, int, list[dict]]:
-    """A text without the sentences of the given runs, its number of sentences, and the code points
-    removed. Runs that the text doesn't have at that place are passed over."""
+def without(text: str, runs: list[dict], length: int, least_words: int, long: int, passage: int, whole: int) -> tuple[str, int, list[dict]]:
+    """A text without the passages that the given runs make up, its number of sentences, and the code points
+    removed.
+
+    Of equal runs that are ``mine``, the first stays. Runs that the text doesn't have at that place are passed over.
+    Runs that overlap or touch are one passage. It goes if it has ``passage`` words, or ``whole`` and is the whole text.
+    """
     data = text.encode("utf-8", "surrogatepass")
-    starts, _, _ = sentence_spans(data)
+    starts, _, words = sentence_spans(data)
     own = {(at, key): size for at, size, key in zip(*(x.tolist() for x in sentence_runs(data, length, least_words, long)))}
+    first: dict[int, int] = {}
+    for run in runs:
+        if run["mine"]:
+            first[run["hash"]] = min(run["at"], first.get(run["hash"], run["at"]))
     gone = np.zeros(len(starts) + 2, bool)
     for run in runs:
-        gone[run["at"] + 1 : run["at"] + 1 + own.get((run["at"], run["hash"]), 0)] = True
-    edges = np.flatnonzero(gone[1:] != gone[:-1])
+        if first.get(run["hash"]) != run["at"] or not run["mine"]:
+            gone[run["at"] + 1 : run["at"] + 1 + own.get((run["at"], run["hash"]), 0)] = True
+    edges = np.flatnonzero(gone[1:] != gone[:-1]).reshape(-1, 2)
+    total = np.concatenate([[0], np.cumsum(words)])
+    size = total[edges[:, 1]] - total[edges[:, 0]]
+    edges = edges[(size >= passage) | (size >= whole) & (size == total[-1])]
     bounds = np.append(starts, len(data))
     points = np.concatenate([[0], np.cumsum((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)])
     kept, removed, at = [], [], 0
-    for a, b in zip(bounds[edges[::2]].tolist(), bounds[edges[1::2]].tolist()):
+    for a, b in bounds[edges].tolist():
         kept.append(data[at:a])
         removed.append({"start": int(points[a]), "end": int(points[b])})
         at = b
@@ -73,12 +85,14 @@ def without(text: str, runs: list[dict], length: int, least_words: int, long: in
     return b"".join(kept).decode("utf-8", "surrogatepass"), len(starts), removed
 
 
-def remove_repeated_sentences(docs: DataFrame, length: int = 2, least_words: int = 12, long: int = 50) -> DataFrame:
-    """Remove from ``docs`` (doc_id, text) all sentences in a repeated run other than its first.
+def remove_repeated_sentences(docs: DataFrame, length: int = 2, least_words: int = 6, long: int = 50, passage: int = 16,
+                              whole: int = 12) -> DataFrame:
+    """Remove from ``docs`` (doc_id, text) passages of repeated runs of sentences, other than the first of each.
 
     Runs are ``length`` sentences, or all of a text that has fewer, with at least ``least_words`` words;
     a sentence of at least ``long`` words is a run of its own. The first of equal runs, by doc_id and
-    place, stays. Returns every row as doc_id, text (what is left), n_sentences (before)
+    place, stays. The others of a document are removed where they make up a passage of at least ``passage`` words,
+    since texts share short phrases by chance, or a whole text of at least ``whole``. Returns every row as doc_id, text (what is left), n_sentences (before)
     and removed (code points, from each removed passage to the sentence that follows). A null text
     stays null. Rows without doc_id keep their text and don't count as occurrences; rows that share
     a doc_id are one document, so they don't repeat each other.
@@ -101,7 +115,7 @@ def remove_repeated_sentences(docs: DataFrame, length: int = 2, least_words: int
                 part = batch.slice(start, 500)
                 rows = []
                 for doc_id, text, gone in zip(*(part.column(c).to_pylist() for c in ("doc_id", "text", "runs"))):
-                    left, n, removed = without(text or "", gone or [], length, least_words, long)
+                    left, n, removed = without(text or "", gone or [], length, least_words, long, passage, whole)
                     rows.append((doc_id, None if text is None else left, n, removed))
                 spans = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
                 kinds = (pa.int64(), pa.string(), pa.int64(), spans)
@@ -109,14 +123,11 @@ def remove_repeated_sentences(docs: DataFrame, length: int = 2, least_words: int
                                       ["doc_id", "text", "n_sentences", "removed"])
 
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    found = docs.where("doc_id is not null").mapInArrow(runs, "doc_id long, at int, hash long")
-    repeated = found.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
-    places = stage(found.join(repeated, "hash"), "repeated-runs")
-    first = places.groupBy("hash").agg(F.min(F.struct("doc_id", "at")).alias("first"))
-    gone = (
-        places.join(first, "hash").where(F.struct("doc_id", "at") != F.col("first"))
-        .groupBy("doc_id").agg(F.collect_set(F.struct("at", "hash")).alias("runs"))
-    )
+    found = stage(docs.where("doc_id is not null").mapInArrow(runs, "doc_id long, at int, hash long"), "sentence-runs")
+    # a common run is counted before it is moved, and nothing needs all its places together: the join may be split
+    repeated = found.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first")).where("n > 1")
+    run = F.struct("at", "hash", (F.col("doc_id") == F.col("first")).alias("mine"))
+    gone = found.join(repeated, "hash").groupBy("doc_id").agg(F.collect_set(run).alias("runs"))
     return docs.join(gone, "doc_id", "left").select("doc_id", "text", "runs").mapInArrow(clean, CLEANED)
 
 

@@ -95,7 +95,7 @@ def test_flow_repeats_evenly_and_uses_overlaps():
 
 
 def test_repeated_passage_goes_where_it_isnt_first(spark):
-    passage = "The first of these sentences is long enough. The second one follows it at once. A third closes the passage."
+    passage = "The first of these sentences is long enough. The second one follows it at once. A third closes the passage and ends it there."
     docs = [(5, f"Before. {passage} After."), (2, f"{passage} Its own end."), (9, f"é {passage}\nLast line"), (1, "Nothing here. At all. Yes.")]
     rows = sentences.remove_repeated_sentences(spark.createDataFrame(docs, "doc_id long, text string")).collect()
     left = {r.doc_id: r.text for r in rows}
@@ -106,6 +106,51 @@ def test_repeated_passage_goes_where_it_isnt_first(spark):
     assert docs[0][1][span.start : span.end] == passage + " "
 
 
+def cut_sentences(text):
+    """Words and ends of sentences, by the rules in plain Python: (first character, words) of each."""
+    words = [(m.start(), m[0], text.count("\n", 0, m.start())) for m in re.finditer(r"[^ \t\n\v\f\r]+", text)]
+    found, own = [], []
+    for k, (at, word, line) in enumerate(words):
+        own.append((at, word))
+        if word[-1] in ".!?" or k + 1 == len(words) or words[k + 1][2] > line:
+            found.append(own)
+            own = []
+    return found
+
+
+def test_removed_passages_equal_a_plain_search(spark, data_root):
+    docs = texts(spark, data_root).select("doc_id", "text")
+    documents = {r.doc_id: r.text or "" for r in docs.collect()}
+    split = {d: cut_sentences(t) for d, t in documents.items()}
+    runs, first = {}, {}
+    for d in sorted(documents):
+        own = split[d]
+        length = min(2, len(own)) or 1
+        sizes = [(k, length) for k in range(len(own) - length + 1) if sum(map(len, own[k : k + length])) >= 6]
+        sizes += [(k, 1) for k in range(len(own)) if length > 1 and len(own[k]) >= 50]
+        for k, n in sizes:
+            end = own[k + n - 1][-1]
+            key = documents[d][own[k][0][0] : end[0] + len(end[1])]
+            runs.setdefault(d, []).append((k, n, key))
+            first[key] = min(first.get(key, (d, k)), (d, k))
+    want = {}
+    for d, own in split.items():
+        gone = {s for k, n, key in runs.get(d, ()) if first[key] != (d, k) for s in range(k, k + n)}
+        starts = [s[0][0] for s in own] + [len(documents[d])]
+        want[d], k = [], 0
+        while k < len(own):
+            end = k
+            while end in gone:
+                end += 1
+            size = sum(map(len, own[k:end]))
+            if size >= 16 or size >= 12 and end - k == len(own):
+                want[d].append((starts[k], starts[end]))
+            k = end + 1
+    found = sentences.remove_repeated_sentences(docs.repartition(7)).collect()
+    assert {r.doc_id: [tuple(s) for s in r.removed] for r in found} == want
+    assert sum(map(bool, want.values())) > 100
+
+
 def test_repeats_of_few_sentences_go(spark):
     short = "A text of one sentence that has more than a dozen words in it, without a second."
     pair = "Only two sentences stand in this text of some words. Their copies go as well."
