@@ -7,14 +7,15 @@ every column and a reader can skip most files by their minimum and maximum value
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barsift.llm.storage import table
+from barsift.llm.storage import stage, table
 from barsift.operators.ordering import with_global_position
 
 
@@ -43,12 +44,31 @@ def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
     return gray
 
 
-def text_rank(df: DataFrame, name: str) -> Column:
-    """A text column as a number in the same order: six bytes from where its least and greatest value part."""
-    low, high = df.agg(F.min(name), F.max(name)).first()
-    same = next((k for k, (a, b) in enumerate(zip(low or "", high or "")) if a != b), 0)
-    part = F.substring(F.encode(F.substring(F.col(name), same + 1, 6), "UTF-8"), 1, 6)
-    return F.conv(F.rpad(F.hex(part), 12, "0"), 16, 10).cast("long")
+def text_cuts(rows: DataFrame, name: str, cells: int) -> list[str]:
+    """Values at which a text column is cut into at most ``cells`` ranges of about equal numbers of rows.
+
+    If it has no more values than that, each is a range of its own. Equal values are counted before they are moved;
+    only the cuts reach the driver.
+    """
+    counts = rows.where(F.col(name).isNotNull()).groupBy(F.col(name).alias("value")).agg(F.count("*").alias("n"))
+    counts = stage(counts.repartitionByRange("value").withColumn("part", F.spark_partition_id()), "text-counts")
+    few = [r.value for r in counts.select("value").limit(cells).collect()]
+    if len(few) < cells:
+        return sorted(few)
+    before = Window.orderBy("part")
+    parts = counts.groupBy("part").agg(F.sum("n").alias("all")).withColumn("start", F.sum("all").over(before) - F.col("all"))
+    total = parts.agg(F.sum("all")).first()[0]
+    end = F.col("start") + F.sum("n").over(Window.partitionBy("part").orderBy("value"))
+    placed = counts.join(F.broadcast(parts), "part").select("value", "n", end.alias("end"))
+    cell = lambda rank: F.floor(rank * cells / total)
+    return sorted(r.value for r in placed.where(cell(F.col("end") - 1) > cell(F.col("end") - F.col("n") - 1)).select("value").collect())
+
+
+def text_cells(values: pa.Array, cuts: list[str]) -> np.ndarray:
+    """The range of each text; null is in the first."""
+    coded = values.dictionary_encode()
+    cells = np.array([bisect_right(cuts, v) for v in coded.dictionary.to_pylist()] + [0])
+    return cells[coded.indices.fill_null(len(cells) - 1).to_numpy(zero_copy_only=False)]
 
 
 def hilbert_shards(rows: DataFrame, dimensions: list[str], shards: int, bits: int = 6, ties: tuple[str, ...] = ()) -> DataFrame:
@@ -57,28 +77,34 @@ def hilbert_shards(rows: DataFrame, dimensions: list[str], shards: int, bits: in
     Rows are put in order of the Hilbert curve through ``dimensions`` (numbers or texts; null comes
     first), then of ``ties``, and cut into runs whose lengths differ by one at most. Fewer rows than
     shards leave the last shards empty. The order is found on the cluster; only the ranges' bounds,
-    2 to the ``bits`` numbers per dimension, reach the driver.
+    2 to the ``bits`` values per dimension, reach the driver.
     """
     kinds = dict(rows.dtypes)
-    ranks = {f"_d{k}": text_rank(rows, d) if kinds[d] == "string" else F.col(d).cast("double") for k, d in enumerate(dimensions)}
-    ranked = rows.withColumns({k: v.cast("double") for k, v in ranks.items()})
+    texts = [kinds[d] == "string" for d in dimensions]
+    dims = [f"_d{k}" for k in range(len(dimensions))]
+    ranked = rows.withColumns({k: F.col(d) if text else F.col(d).cast("double") for k, d, text in zip(dims, dimensions, texts)})
     parts = [k / 2**bits for k in range(1, 2**bits)]
-    cuts = ranked.agg(*(F.percentile_approx(k, parts, 10_000) for k in ranks)).first()
-    cuts = [np.unique(np.array(c or [], float)) for c in cuts]
+    numbers = [k for k, text in zip(dims, texts) if not text]
+    found = ranked.agg(F.count("*"), *(F.percentile_approx(k, parts, 10_000).alias(k) for k in numbers)).first()
+    cuts = [text_cuts(ranked, k, 2**bits) if text else np.unique(np.array(found[k] or [], float)) for k, text in zip(dims, texts)]
+    own = rows.columns
 
-    own, dims = rows.columns, list(ranks)
+    def cells(column: pa.Array, cuts: np.ndarray | list[str], text: bool) -> np.ndarray:
+        if text:
+            return text_cells(column, cuts)
+        values = column.to_numpy(zero_copy_only=False)
+        return np.where(np.isnan(values), 0, np.searchsorted(cuts, values, "right"))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = [batch.column(k).to_numpy(zero_copy_only=False) for k in dims]
-            cells = [np.where(np.isnan(v), 0, np.searchsorted(c, v, "right")) for v, c in zip(values, cuts)]
-            curve = pa.array(hilbert_index(np.stack(cells, 1), bits))
+            grid = [cells(batch.column(k), c, text) for k, c, text in zip(dims, cuts, texts)]
+            curve = pa.array(hilbert_index(np.stack(grid, 1), bits))
             yield pa.record_batch([*(batch.column(c) for c in own), curve], [*own, "_curve"])
 
     schema = ", ".join(f"`{c}` {t}" for c, t in rows.dtypes) + ", _curve long"
     order = [F.col("_curve"), *(F.col(t) for t in ties)]
     placed = with_global_position(ranked.mapInArrow(place, schema), order, "_position")
-    size, longer = divmod(rows.count(), shards)
+    size, longer = divmod(found[0], shards)
     at, edge = F.col("_position") - 1, longer * (size + 1)
     cut = lambda long, short: F.when(at < edge, long).otherwise(short).cast("long")
     after = at - edge

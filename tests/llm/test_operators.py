@@ -402,3 +402,15 @@ def test_agreement_finds_the_good_rules():
     patterns, count = np.unique(votes, axis=0, return_counts=True)
     _, found = quality.agreement(patterns, count)
     assert np.abs(found - accuracy).max() < 0.05
+
+
+def test_texts_that_differ_at_the_end_get_ranges_of_their_own(spark):
+    rows = [(k, s) for k, s in enumerate(["web-crawl-2023", "web-crawl-2024", "news", None] * 500)]
+    df = spark.createDataFrame(rows, "doc_id long, source string")
+    assert shards.text_cuts(df, "source", 64) == ["news", "web-crawl-2023", "web-crawl-2024"]
+    placed = shards.hilbert_shards(df, ["source"], 4, ties=("doc_id",)).groupBy("shard").agg(F.collect_set("source").alias("s")).collect()
+    assert all(len(r.s) <= 1 for r in placed)
+    many = [f"{k % 997:04}" for k in range(5000)] + ["0500"] * 2000
+    cuts = shards.text_cuts(spark.createDataFrame([(v,) for v in many], "source string"), "source", 16)
+    cells = np.bincount(shards.text_cells(__import__("pyarrow").array(many), cuts))
+    assert "0500" in cuts and len(cells) <= 17 and sorted(cells)[-2] < 2 * len(many) / 16
