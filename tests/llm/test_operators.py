@@ -94,6 +94,26 @@ def test_flow_repeats_evenly_and_uses_overlaps():
     assert mixing.route(groups, {"a": 60, "b": 0}) == {("a",): 30, ("a", "b"): 30, ("b",): 0}
 
 
+def test_flow_is_the_cheapest():
+    """Every way to take words from up to three groups, for small made-up sizes."""
+    pick = random.Random(7)
+    for _ in range(60):
+        groups = {g: pick.randint(0, 3) for g in pick.sample([("a",), ("b",), ("a", "b")], pick.randint(1, 3))}
+        quotas = {s: pick.randint(0, 6) for s in sorted({s for g in groups for s in g})}
+        price = lambda size, words: sum(n * (n + 1) // 2 * min(size, max(0, words - n * size)) for n in range(3))
+        ways = {}
+        for words in itertools.product(*(range(3 * size + 1) for size in groups.values())):
+            for of_both in range(words[list(groups).index(("a", "b"))] + 1) if ("a", "b") in groups else (0,):
+                got = {"a": of_both, "b": -of_both}
+                for g, n in zip(groups, words):
+                    got[g[-1]] += n
+                if all(got.get(s, 0) <= q for s, q in quotas.items()):
+                    cost = sum(price(size, n) for size, n in zip(groups.values(), words))
+                    ways[sum(words)] = min(cost, ways.get(sum(words), cost))
+        taken = mixing.route(groups, quotas)
+        assert (sum(taken.values()), sum(price(groups[g], n) for g, n in taken.items())) == (max(ways), ways[max(ways)])
+
+
 def test_repeated_passage_goes_where_it_isnt_first(spark):
     passage = "The first of these sentences is long enough. The second one follows it at once. A third closes the passage and ends it there."
     docs = [(5, f"Before. {passage} After."), (2, f"{passage} Its own end."), (9, f"é {passage}\nLast line"), (1, "Nothing here. At all. Yes.")]
@@ -394,6 +414,22 @@ def test_quality_follows_labels(spark, data_root):
     assert len(rows) > 200 and sum(r.kept == (r.good == 1) for r in rows) >= 0.98 * len(rows)
 
 
+def test_counts_equal_plain_patterns(spark, data_root):
+    pick = random.Random(3)
+    parts = ["a", "bb", "é", " ", " ", "\n", "\n", "\t", "#", "<|", "\x0b", "\xa0", "a b\n", "same line here\n", "漢"]
+    made_up = [None, ""] + ["".join(pick.choices(parts, k=pick.randint(0, 40))) for _ in range(5000)]
+    for text in made_up + [r.text for r in texts(spark, data_root).collect()]:
+        words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+        windows = [tuple(words[k : k + 3]) for k in range(len(words) - 2)]
+        times = {}
+        for w in windows:
+            times[w] = times.get(w, 0) + 1
+        repeated = {k + n for k, w in enumerate(windows) if times[w] > 1 for n in range(3)}
+        lines = [line for line in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        symbols = len(re.findall(r"[#*$%&|<>]", text or "")) if words else 0
+        assert quality.text_counts(text)[:5] == (len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated))
+
+
 def test_agreement_finds_the_good_rules():
     random_ = np.random.default_rng(5)
     truth = random_.random(20_000) < 0.7
