@@ -54,7 +54,7 @@ class Encoder:
     through it whole, and so do all texts if the tokenizer cuts them differently.
     """
 
-    def __init__(self, definition: str, places: int = 1 << 21, width: int = 10, longest: int = 60, at_once: int = 1 << 19):
+    def __init__(self, definition: str, places: int = 1 << 20, width: int = 10, longest: int = 60, at_once: int = 1 << 17):
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
