@@ -83,7 +83,7 @@ def rank_all(candidates: DataFrame, rank_col: str = "rank", as_int: bool = True,
     return out.select(rank_col, *candidates.columns)
 
 
-def top_k_per_group(candidates: DataFrame, group: str, k: int = TOP_K, rank_col: str = "group_rank") -> DataFrame:
+def top_k_per_group(candidates: DataFrame, group: str | list[str], k: int = TOP_K, rank_col: str = "group_rank") -> DataFrame:
     """The first ``k`` candidates of each group in ranking order.
 
     A literal bound on ``row_number`` lets Spark keep only ``k`` rows per group in every task

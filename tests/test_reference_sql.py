@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from barsift.plans import backtest, checks, dates, indicators, ingest, market, screening
+from barsift.plans import backtest, checks, dates, indicators, ingest, market, screening, strategy
 from barsift.plans.sql import reference_sql, sql_for
 from tests.compare import assert_same_rows
 
@@ -57,6 +57,8 @@ JOBS = {
     "backtest_features": backtest.backtest_features,
     "backtest_rankings": backtest.backtest_rankings,
     "backtest_performance": backtest.backtest_performance,
+    "follow_rankings": strategy.follow_rankings,
+    "tune_ceilings": strategy.tune_ceilings,
     "duplicate_price_keys": checks.duplicate_price_keys,
     "duplicate_asset_symbols": checks.duplicate_asset_symbols,
     "unmatched_tickers": checks.unmatched_tickers,
