@@ -3,7 +3,11 @@
 Each distinct set of n-grams gets a min-hash sketch. From a common root, every set follows the
 branches that two sampled sketch positions name, so similar sets tend to take the same branches.
 Sets that end up in one bucket are compared exactly. Buckets that stay large are split further
-as long as that sets pairs apart, then compared block by block. Independent runs are added until the target recall is reached.
+as long as that sets pairs apart. Independent runs are added until the target recall is reached.
+
+What still shares a large bucket is mostly copies of one text with small changes. They form a family: all lie so
+near a common centre that every two of them must be similar, so their links are counted, not compared. Only the
+other sets of such a bucket meet all its members, block by block.
 """
 
 from __future__ import annotations
@@ -17,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from barsift.llm.storage import stage, table
 from barsift.llm.words import BASE, mix, run_hashes, word_hashes
@@ -66,10 +71,18 @@ def _sketches(batch: pa.RecordBatch) -> np.ndarray:
     return np.frombuffer(raw, np.uint32).reshape(-1, POSITIONS)
 
 
-def _links(rows: list[dict], similarity: float) -> Iterator[tuple[int, int, int]]:
+def centre(members: pa.Table) -> pa.Table:
+    """The n-grams that more than half of a family's sampled sets hold."""
+    sets = [np.frombuffer(s.as_py(), np.uint64) for s in members.column("ngrams")]
+    grams, times = np.unique(np.concatenate(sets), return_counts=True)
+    return pa.table({"family": members.column("family")[:1], "centre": pa.array([grams[2 * times > len(sets)].tobytes()], pa.binary())})
+
+
+def _links(rows: Iterator[dict], similarity: float) -> Iterator[tuple[int, int, int]]:
     """Compare the sets of one bucket: (node, least node linked to it here, documents it links to).
 
-    Pairs that also share an earlier bucket are left to that one, so every pair counts once.
+    Pairs that also share an earlier bucket are left to that one, so every pair counts once. Pairs of one family
+    are counted elsewhere.
     """
     rows = list({r["node"]: r for r in rows}.values())
     n, here = len(rows), rows[0]["path"]
@@ -96,12 +109,14 @@ def _links(rows: list[dict], similarity: float) -> Iterator[tuple[int, int, int]
     block = np.array([r["block"] for r in rows])
     if rows[0]["low"] != rows[0]["high"]:
         linked &= block[:, None] != block[None, :]
-    earlier: dict[int, list[int]] = {}
+    counted: dict[tuple, list[int]] = {}
     for k, r in enumerate(rows):
         for path in r["paths"]:
             if path < here:
-                earlier.setdefault(path, []).append(k)
-    for members in earlier.values():
+                counted.setdefault(("path", path), []).append(k)
+        if r["family"] is not None:
+            counted.setdefault(("family", r["family"]), []).append(k)
+    for members in counted.values():
         if len(members) > 1:
             linked[np.ix_(members, members)] = False
     if not linked.any():
@@ -172,19 +187,35 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, words: int = 5, re
                                    "parent": pa.array(np.repeat(batch.column("path").to_numpy(), 2)),
                                    "path": pa.array(paths.ravel().view(np.int64))})
 
-    def ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def with_ngrams(rows: DataFrame) -> DataFrame:
+        """``rows`` (node and more) with the n-grams of their documents."""
+        names = [*rows.columns, "ngrams"]
+
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for start in range(0, batch.num_rows, 1000):
+                    part = batch.slice(start, 1000)
+                    sets = pa.array([ngram_set(t.as_py(), words).tobytes() for t in part.column("text")], pa.binary())
+                    yield pa.record_batch([*part.columns[:-1], sets], names)
+
+        named = docs.join(rows, docs.doc_id == rows.node).select(*rows.columns, "text")
+        return named.mapInArrow(add, T.StructType([*rows.schema.fields, T.StructField("ngrams", T.BinaryType())]))
+
+    def near_centre(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                part = batch.slice(start, 1000)
-                sets = pa.array([ngram_set(t.as_py(), words).tobytes() for t in part.column("text")], pa.binary())
-                yield pa.record_batch({"node": part.column("node"), "copies": part.column("copies"),
-                                       "buckets": part.column("buckets"), "ngrams": sets})
+            near = []
+            for own, middle in zip(batch.column("ngrams"), batch.column("centre")):
+                own, middle = (np.frombuffer(x.as_py(), np.uint64) for x in (own, middle))
+                common = len(np.intersect1d(own, middle, assume_unique=True))
+                # distances add up at most, so two sets within half the allowed distance are similar
+                near.append(common >= (1 + similarity) / 2 * (len(own) + len(middle) - common))
+            yield batch.select(["node", "family"]).filter(pa.array(near, pa.bool_()))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (r for batch in batches for k in range(0, batch.num_rows, 100) for r in batch.slice(k, 100).to_pylist())
         found = []
         for _, members in itertools.groupby(rows, lambda r: (r["path"], r["low"], r["high"])):
-            found += _links(list(members), similarity)
+            found += _links(members, similarity)
             if len(found) > 10_000:
                 yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*found)], ["node", "other", "links"])
                 found = []
@@ -221,31 +252,49 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, words: int = 5, re
         if last or apart.isEmpty():
             break
         level = parts.join(apart, "parent").select("node", "path")
-    blocks = F.ceil(F.col("n") / bucket).cast("int")
+    met = stage(reduce(DataFrame.union, [f.select("node", "path", "n") for f in found]), "met")
+    crowded = met.where(F.col("n") > bucket)
+    # the largest bucket of a set names the family that it may belong to; some 50 of its sets give the centre
+    homes = crowded.groupBy("node").agg(F.max(F.struct("n", "path")).alias("home")).select("node", F.col("home.path").alias("family"), "home.n")
+    some = homes.where(F.pmod(F.xxhash64("node"), F.greatest(F.lit(1), F.floor(F.col("n") / 50))) == 0).drop("n")
+    centres = stage(with_ngrams(some).groupBy("family").applyInArrow(centre, "family long, centre binary"), "centres")
+    families = stage(
+        with_ngrams(homes.drop("n")).join(centres, "family").select("node", "family", "ngrams", "centre")
+        .mapInArrow(near_centre, "node long, family long").distinct(),
+        "families",
+    )
+    main = crowded.join(families, "node").groupBy("path", "family").count().groupBy("path").agg(F.max(F.struct("count", "family")).alias("main"))
+    placed = met.join(families, "node", "left").join(main, "path", "left")
+    # blocks of other sets come first and meet all blocks; those of the bucket's main family meet only them
+    inside = F.coalesce(F.col("family") == F.col("main.family"), F.lit(False))
+    size = F.coalesce("main.count", F.lit(0))
+    others, own = (F.ceil(x / bucket).cast("int") for x in (F.col("n") - size, size))
+    place = F.xxhash64("node")
+    block = F.when(inside, others + F.pmod(place, F.greatest(own, F.lit(1)))).otherwise(F.pmod(place, F.greatest(others, F.lit(1)))).cast("int")
     members = (
-        reduce(DataFrame.union, [f.select("node", "path", "n") for f in found])
-        .groupBy("node").agg(F.collect_set(F.struct("path", blocks.alias("blocks"))).alias("buckets"))
+        placed.select("node", "family", "path", block.alias("block"), F.when(inside, others).otherwise(others + own).alias("meets"))
+        .where("meets > 0").groupBy("node", "family").agg(F.collect_set(F.struct("path", "block", "meets")).alias("buckets"))
         .join(sets.select("node", "copies"), "node")
     )
-    block = F.pmod(F.xxhash64("node"), F.col("b.blocks")).cast("int")
     rows = (
-        docs.join(members, docs.doc_id == members.node).select("node", "copies", "buckets", "text")
-        .mapInArrow(ngrams, "node long, copies long, buckets array<struct<path:long,blocks:int>>, ngrams binary")
-        .select("node", "copies", "ngrams", F.col("buckets.path").alias("paths"), F.explode("buckets").alias("b"))
-        .select("node", "copies", "ngrams", "paths", "b.path", "b.blocks", block.alias("block"))
-        .select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("with"))
-        .select("node", "copies", "ngrams", "paths", "path", "block",
+        with_ngrams(members)
+        .select("node", "family", "copies", "ngrams", F.col("buckets.path").alias("paths"), F.explode("buckets").alias("b"))
+        .select("node", "family", "copies", "ngrams", "paths", "b.path", "b.block", F.explode(F.sequence(F.lit(0), F.col("b.meets") - 1)).alias("with"))
+        .select("node", "family", "copies", "ngrams", "paths", "path", "block",
                 F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"))
         .repartition("path", "low", "high").sortWithinPartitions("path", "low", "high")
     )
     links = stage(rows.mapInArrow(compare, "node long, other long, links long"), "found")
-    labels = components(links.where("node <> other").select("node", "other"))
+    kin = families.join(sets.select("node", "copies"), "node")
+    kin = kin.join(kin.groupBy("family").agg(F.min("node").alias("least"), F.sum("copies").alias("all")), "family")
+    near = links.select("node", "other").union(kin.select("node", "least"))
+    labels = components(near.where("node <> other"))
     known = (
         sets.select("set_key", "node", "copies")
         .join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-        .join(labels, "node", "left")
+        .join(labels, "node", "left").join(kin.select("node", "all"), "node", "left")
         .select("set_key", F.coalesce("label", "node").alias("class_id"),
-                (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
+                (F.coalesce("all", "copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
     )
     own = F.col("doc_id").isNotNull()
     return prints.select("doc_id", "set_key").join(known, "set_key", "left").select(

@@ -450,3 +450,23 @@ def test_texts_that_differ_at_the_end_get_ranges_of_their_own(spark):
     cuts = shards.text_cuts(spark.createDataFrame([(v,) for v in many], "source string"), "source", 16)
     cells = np.bincount(shards.text_cells(__import__("pyarrow").array(many), cuts))
     assert "0500" in cuts and len(cells) <= 17 and sorted(cells)[-2] < 2 * len(many) / 16
+
+
+def test_families_of_near_copies(spark):
+    """Texts made up for the test: many small changes of one text, some larger ones, and other texts."""
+    rng = random.Random(5)
+    base = [f"w{k}" for k in range(150)]
+    rows = []
+    for changes in [1] * 60 + [2] * 30 + [3] * 30 + [4] * 20:
+        words = list(base)
+        for at in rng.sample(range(150), changes):
+            words[at] = f"x{rng.randrange(40)}"
+        rows.append(" ".join(words))
+    rows += rows[:10] + [" ".join(rng.choices(base, k=60)) for _ in range(20)]
+    sets = [set(jaccard.ngram_set(t, 5).tolist()) for t in rows]
+    want = [sum(len(a & b) >= 0.8 * len(a | b) for b in sets) - 1 for a in sets]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    for bucket in (1000, 20):
+        found = {r.doc_id: r for r in jaccard.near_duplicates(docs, recall=0.999999, bucket=bucket).collect()}
+        assert [found[k].n_links for k in range(len(rows))] == want
+        assert {found[k].class_id for k in range(150) if want[k]} == {0}
