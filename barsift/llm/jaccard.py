@@ -255,15 +255,18 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, words: int = 5, re
     met = stage(reduce(DataFrame.union, [f.select("node", "path", "n") for f in found]), "met")
     crowded = met.where(F.col("n") > bucket)
     # the largest bucket of a set names the family that it may belong to; some 50 of its sets give the centre
-    homes = crowded.groupBy("node").agg(F.max(F.struct("n", "path")).alias("home")).select("node", F.col("home.path").alias("family"), "home.n")
-    some = homes.where(F.pmod(F.xxhash64("node"), F.greatest(F.lit(1), F.floor(F.col("n") / 50))) == 0).drop("n")
+    # ids are written first: Spark then knows their size and need not shuffle the texts to meet a short list
+    homes = crowded.groupBy("node").agg(F.max(F.struct("n", "path")).alias("home"))
+    homes = stage(homes.select("node", F.col("home.path").alias("family"), "home.n"), "homes")
+    some = stage(homes.where(F.pmod(F.xxhash64("node"), F.greatest(F.lit(1), F.floor(F.col("n") / 50))) == 0).drop("n"), "some")
     centres = stage(with_ngrams(some).groupBy("family").applyInArrow(centre, "family long, centre binary"), "centres")
     families = stage(
         with_ngrams(homes.drop("n")).join(centres, "family").select("node", "family", "ngrams", "centre")
         .mapInArrow(near_centre, "node long, family long").distinct(),
         "families",
     )
-    main = crowded.join(families, "node").groupBy("path", "family").count().groupBy("path").agg(F.max(F.struct("count", "family")).alias("main"))
+    main = crowded.join(families, "node").groupBy("path", "family").count()
+    main = stage(main.groupBy("path").agg(F.max(F.struct("count", "family")).alias("main")), "main")
     placed = met.join(families, "node", "left").join(main, "path", "left")
     # blocks of other sets come first and meet all blocks; those of the bucket's main family meet only them
     inside = F.coalesce(F.col("family") == F.col("main.family"), F.lit(False))
