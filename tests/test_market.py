@@ -200,3 +200,20 @@ def test_most_similar_stretches_equal_a_full_search(spark):
         got = shapes.similar_past_stretches(shapes.price_series(bars, dt.date(2030, 1, 1)).repartition(3), length, ahead, block)
         assert_same((got.columns, [tuple(r) for r in got.collect()]), (got.columns, want))
     assert len(want) > 5
+
+
+def test_few_stretches_are_compared_in_full(monkeypatch):
+    rng = np.random.default_rng(4)  # random walks made up for the test
+    closes = np.exp(np.cumsum(rng.normal(0, 0.02, (60, 1000)), 1)) * 50
+    wanted = shapes.shapes(np.exp(np.cumsum(rng.normal(0, 0.02, (40, 20)), 1)))
+    best = shapes.BestMatches(wanted, np.full(40, 990), 5)
+    groups, in_reach, compared = shapes.near_groups, best.in_reach, []
+    monkeypatch.setattr(shapes, "near_groups", lambda points: groups(points, 50))
+    monkeypatch.setattr(best, "in_reach", lambda *bounds: compared.append(in_reach(*bounds)) or compared[-1])
+    names = np.array([f"T{n:02}" for n in range(60)], object)
+    for part in (slice(0, 30), slice(30, 60)):
+        best.add(names[part], np.full(30, 1000), np.tile(np.arange(1000), 30), closes[part].ravel())
+    every = np.concatenate([shapes.shapes(np.lib.stride_tricks.sliding_window_view(c, 20)[:966]) for c in closes])
+    want = [np.sqrt(((every - w) ** 2).sum(1)).min() for w in wanted]
+    assert np.abs(best.distance - want).max() < 1e-6
+    assert 0 < sum(map(len, compared)) * 50 < 0.3 * len(every) * len(wanted)
