@@ -59,10 +59,10 @@ class FeatureTable:
         """Recompute the tickers of ``changed`` bars from the store's folders that hold them."""
         stored = self.read()
         if stored is None:
-            fresh = asset_features(store.bars(), as_of=self.as_of)
+            fresh = asset_features(store.latest(values=["close"]), as_of=self.as_of)
         else:
             touched = touched_tickers(changed, self.as_of).checkpoint(eager=True)
-            fresh = refresh_features(stored, store.bars(touched), touched, as_of=self.as_of)
+            fresh = refresh_features(stored, store.latest(touched, ["close"]), touched, as_of=self.as_of)
         target = new_version_path(self.path)
         fresh.write.mode("error").parquet(target)
         return self.spark.read.parquet(target)

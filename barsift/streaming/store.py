@@ -21,13 +21,13 @@ from barsift.sources.prices import DELIVERY_ORDER, parse_price_bars, quarantine_
 KEY = ["ticker", "trade_date"]
 STORED_SCHEMA = (
     "ticker string, trade_date date, " + ", ".join(f"{c} double" for c in PRICE_NUMBER_FIELDS)
-    + ", received_at timestamp, source_file string, line_no long, batch string, bucket int"
+    + ", received_at timestamp, source_file string, line_no long, batch string, merge string, bucket int"
 )
 
 
-def latest_delivery(parsed: DataFrame, *also: str) -> DataFrame:
-    """Latest delivery per (ticker, trade_date) and any further key, with its delivery columns."""
-    values = [c for c in BAR_COLUMNS if c not in KEY]
+def latest_delivery(parsed: DataFrame, *also: str, values: list[str] | None = None) -> DataFrame:
+    """Latest delivery per (ticker, trade_date) and any further key: its ``values`` (default: all of a bar) and delivery columns."""
+    values = [c for c in BAR_COLUMNS if c not in KEY] if values is None else values
     best = F.max(F.struct(*DELIVERY_ORDER, *values)).alias("best")
     return parsed.groupBy(*KEY, *also).agg(best).select(
         *KEY, *also, *[F.col(f"best.{c}").alias(c) for c in values + DELIVERY_ORDER]
@@ -50,16 +50,21 @@ class BarStore:
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64("ticker"), F.lit(self.buckets)).cast("int")
 
-    def latest(self, tickers: DataFrame | None = None) -> DataFrame:
-        """Every bar's latest delivery; with ``tickers`` (a column of that name), only theirs."""
+    def _stored(self) -> DataFrame:
         if not path_exists(self.spark, self.bars_path):
-            stored = self.spark.createDataFrame([], STORED_SCHEMA)
-        else:
-            stored = self.spark.read.schema(STORED_SCHEMA).parquet(self.bars_path)
+            return self.spark.createDataFrame([], STORED_SCHEMA)
+        return self.spark.read.schema(STORED_SCHEMA).parquet(self.bars_path)
+
+    def latest(self, tickers: DataFrame | None = None, values: list[str] | None = None) -> DataFrame:
+        """Every bar's latest delivery; with ``tickers`` (a column of that name), only theirs.
+
+        ``values`` names the columns to read besides those of the delivery; few of them move far less data.
+        """
+        stored = self._stored()
         if tickers is not None:
             folders = [r[0] for r in tickers.select(self._bucket()).distinct().collect()]
             stored = stored.where(F.col("bucket").isin(folders)).join(tickers, "ticker", "left_semi")
-        return latest_delivery(stored)
+        return latest_delivery(stored, values=values)
 
     def bars(self, tickers: DataFrame | None = None) -> DataFrame:
         """The bar table: ticker, trade_date, open..volume, received_at."""
@@ -85,15 +90,20 @@ class BarStore:
         again: its bars and rejected lines count once.
         """
         rows = rows.withColumn("batch", batch)
-        quarantine_price_rows(rows).write.parquet(new_version_path(self.quarantine_path, "merge="))
+        rejected = new_version_path(self.quarantine_path, "merge=")
+        quarantine_price_rows(rows).write.parquet(rejected)
+        merge = F.lit(rejected.rpartition("=")[2])
 
         valid = parse_price_bars(rows, "batch")
-        incoming = latest_delivery(valid, "batch").withColumn("bucket", self._bucket()).checkpoint(eager=True)
-        # the hint gathers each folder's rows into few files and splits those of a large one
-        incoming.hint("rebalance", "bucket").write.mode("append").partitionBy("bucket").parquet(self.bars_path)
-        mine, now = latest_delivery(incoming).alias("mine"), self.latest(incoming.select("ticker").distinct()).alias("now")
-        same = [F.col(f"mine.{c}").eqNullSafe(F.col(f"now.{c}")) for c in DELIVERY_ORDER]
-        return mine.join(now, [F.col(f"mine.{c}") == F.col(f"now.{c}") for c in KEY] + same, "left_semi")
+        # every task writes its part of each folder, so that the bars are moved once only
+        incoming = latest_delivery(valid, "batch").withColumns({"merge": merge, "bucket": self._bucket()})
+        incoming.write.mode("append").partitionBy("bucket").parquet(self.bars_path)
+        return self._filled_by(merge)
+
+    def _filled_by(self, merge: Column) -> DataFrame:
+        """The bars whose latest delivery came with a merge; the last one counts if several brought it."""
+        tickers = self._stored().where(F.col("merge") == merge).select("ticker").distinct()
+        return self.latest(tickers, ["merge"]).where(F.col("merge") == merge).select(*KEY)
 
     def compacted(self, root: str) -> BarStore:
         """A new store at ``root`` with only the latest delivery of each bar, as one batch."""

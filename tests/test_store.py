@@ -73,3 +73,10 @@ def test_no_rejected_line_is_lost_when_a_merge_stops(spark, data_root, scratch):
     store.merge(rows, part)
     store.merge(rows.filter(part == "b1"), part)  # merged again by itself
     assert rows_of(store.quarantine().select(rejected.columns).fillna("-")) == rows_of(rejected.fillna("-"))
+
+
+def test_changed_bars_are_found_without_their_prices(spark, data_root, scratch):
+    rows = spark.read.parquet(str(data_root / "sf0.001" / "price_rows.parquet"))
+    changed = BarStore(spark, str(scratch / "store")).merge(rows, F.lit("all"))
+    assert changed.count() == load_price_bars(rows).count()
+    assert "volume" not in changed._jdf.queryExecution().executedPlan().toString()
