@@ -80,3 +80,13 @@ def test_changed_bars_are_found_without_their_prices(spark, data_root, scratch):
     changed = BarStore(spark, str(scratch / "store")).merge(rows, F.lit("all"))
     assert changed.count() == load_price_bars(rows).count()
     assert "volume" not in changed._jdf.queryExecution().executedPlan().toString()
+
+
+def test_features_for_the_ranking_read_closes_only(spark, data_root, scratch, monkeypatch):
+    rows = spark.read.parquet(str(data_root / "sf0.001" / "price_rows.parquet"))
+    store, read, latest = BarStore(spark, str(scratch / "store")), [], BarStore.latest
+    monkeypatch.setattr(BarStore, "latest", lambda self, *a, **named: read.append(latest(self, *a, **named)) or read[-1])
+    table = FeatureTable(spark, str(scratch / "features"), dt.date(2020, 4, 1))
+    for batch in ("first", "second"):
+        table.refresh(store, store.merge(rows, F.lit(batch)))
+    assert len(read) == 4 and not any({"open", "volume"} & set(r.columns) for r in read)
