@@ -32,6 +32,18 @@ def latest_by_day(lines: pd.DataFrame, *key: str) -> pd.DataFrame:
     return lines.sort_values(["day", *DELIVERY]).drop_duplicates([*key, "day"], keep="last")
 
 
+def merged(recent: dict[int, tuple], *lines: list) -> dict[int, tuple]:
+    """The last days, in order, each with its latest delivery and close, after ``lines`` (day, close and delivery) came in.
+
+    A key has few lines at a time, for which plain tuples take a fraction of a data frame's time.
+    """
+    for day, close, *delivery in zip(*lines):
+        line = (*delivery, close)
+        if day not in recent or line[:3] >= recent[day][:3]:
+            recent[day] = line
+    return {day: recent[day] for day in sorted(recent)[-VOLATILITY_BARS:]}
+
+
 def features_of(closes: np.ndarray, n_bars: int, return_bars: int = RETURN_BARS) -> tuple[float | None, float | None]:
     """Return and signed-log volatility from the last closes of a series of ``n_bars``."""
     with np.errstate(all="ignore"):
@@ -56,19 +68,20 @@ class RecentCloses(StatefulProcessor):
         first, bits, version = self.days.get() if self.days.exists() else (None, b"", 0)
         days = int.from_bytes(bits, "little")
         known = self.recent.get() if self.recent.exists() else ([], [], [], [], [])
-        recent = pd.DataFrame(dict(zip(["day", "close", *DELIVERY], known)))
+        recent = merged({}, *known)
         for lines in rows:
-            earliest = int(lines["day"].min())
+            new = [lines[c].tolist() for c in ["day", "close", *DELIVERY]]
+            earliest = min(new[0])
             if first is None or earliest < first:
                 days <<= 0 if first is None else first - earliest
                 first = earliest
-            for day in lines["day"].unique().tolist():
+            for day in set(new[0]):
                 days |= 1 << (day - first)
-            new = lines[["day", "close", *DELIVERY]]
-            recent = latest_by_day(pd.concat([recent, new]) if len(recent) else new).tail(VOLATILITY_BARS)
+            recent = merged(recent, *new)
         self.days.update((first, days.to_bytes(days.bit_length() // 8 + 1, "little"), version + 1))
-        self.recent.update(tuple(recent[c].tolist() for c in ["day", "close", *DELIVERY]))
-        change, volatility = features_of(recent["close"].to_numpy(float), days.bit_count())
+        received, files, numbers, closes = zip(*recent.values())
+        self.recent.update((list(recent), list(closes), list(received), list(files), list(numbers)))
+        change, volatility = features_of(np.array(closes, float), days.bit_count())
         yield pd.DataFrame({"ticker": [key[0]], "version": [version + 1], "n_bars": [days.bit_count()],
                             "asset_return": [change], "volatility": [volatility]}).astype({"asset_return": float, "volatility": float})
 

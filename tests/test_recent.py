@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from barsift.operators.features import asset_features
 from barsift.sources.prices import load_price_bars
 from barsift.streaming.jobs import price_line_stream
-from barsift.streaming.recent import read_recent_features, run_recent_features
+from barsift.streaming.recent import merged, read_recent_features, run_recent_features
 from tests.compare import assert_same_frames
 
 
@@ -45,3 +45,12 @@ def test_old_corrections_and_zero_closes(spark, scratch):
         run_recent_features(spark, price_line_stream(spark, landing), root, as_of=dt.date(2030, 1, 1))
         want = asset_features(load_price_bars(spark.createDataFrame(everything, schema)), as_of=None)
         assert_same_frames(read_recent_features(spark, root), want)
+
+
+def test_merged_lines_keep_the_latest_delivery_of_the_last_days():
+    # deliveries made up for the test
+    known = merged({}, [3, 1, 3], [1.0, 2.0, 3.0], [5, 5, 4], ["b", "a", "c"], [1, 1, 1])
+    assert known == {1: (5, "a", 1, 2.0), 3: (5, "b", 1, 1.0)} and list(known) == [1, 3]
+    days = list(range(2, 400))
+    later = merged(known, days, [9.0] * 398, [5] * 398, ["b"] * 398, [2] * 398)
+    assert list(later) == days[-251:] and merged(known, [3], [7.0], [5], ["b"], [2])[3] == (5, "b", 2, 7.0)
