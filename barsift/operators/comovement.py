@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,21 +32,22 @@ def return_vectors(bars: DataFrame, as_of=DEFAULT_AS_OF, window: int = 251, leas
     ).where((F.col("n") >= least_bars) & F.col("start").isNotNull())
 
     def scaled(batches):
-        place = {day: k for k, day in enumerate(days)}
-        for frame in batches:
+        numbers = np.array([(day - dt.date(1970, 1, 1)).days for day in days])
+        for batch in batches:
             rows = []
-            for start, later in zip(frame["start"], frame["later"]):
+            # arrays of numbers, since a Python object for every bar would take many times their memory
+            for start, on, closes in zip(*(batch.column(c) for c in ("start", "on", "closes"))):
                 prices = np.full(len(days), np.nan)
-                prices[0] = start
-                for bar in later:
-                    prices[place[bar["trade_date"]]] = bar["close"]
+                prices[0] = start.as_py()
+                prices[np.searchsorted(numbers, on.values.to_numpy())] = closes.values.to_numpy()
                 known = np.maximum.accumulate(np.where(np.isnan(prices), 0, np.arange(len(days))))
                 returns = np.diff(prices[known]) / prices[known][:-1]
                 off = returns - returns.mean()
                 rows.append(off / np.sqrt(off @ off) if (returns != returns[0]).any() else None)
-            yield pd.DataFrame({"ticker": frame["ticker"], "returns": rows})
+            yield pa.record_batch([batch.column("ticker"), pa.array(rows, pa.list_(pa.float64()))], ["ticker", "returns"])
 
-    return series.select("ticker", "start", "later").mapInPandas(scaled, "ticker string, returns array<double>").where("returns is not null")
+    columns = ["ticker", "start", F.transform("later.trade_date", F.unix_date).alias("on"), F.col("later.close").alias("closes")]
+    return series.select(*columns).mapInArrow(scaled, "ticker string, returns array<double>").where("returns is not null")
 
 
 def most_correlated(vectors: DataFrame, k: int = 10, block: int = 2000) -> DataFrame:
@@ -65,7 +67,7 @@ def most_correlated(vectors: DataFrame, k: int = 10, block: int = 2000) -> DataF
         if not len(names) or not len(candidates):
             return pa.table({"ticker": pa.array([], pa.string()), "other_ticker": pa.array([], pa.string()), "correlation": pa.array([], pa.float64())})
         order = np.argsort(candidates)
-        x, y = (np.array(t["returns"].to_pylist()) for t in (mine, others))
+        x, y = (t["returns"].combine_chunks().flatten().to_numpy().reshape(len(t), -1) for t in (mine, others))
         products = x @ y[order].T
         products[names[:, None] == candidates[order]] = -np.inf
         top = np.argsort(-products, 1, kind="stable")[:, :k]

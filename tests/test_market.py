@@ -217,3 +217,9 @@ def test_few_stretches_are_compared_in_full(monkeypatch):
     want = [np.sqrt(((every - w) ** 2).sum(1)).min() for w in wanted]
     assert np.abs(best.distance - want).max() < 1e-6
     assert 0 < sum(map(len, compared)) * 50 < 0.3 * len(every) * len(wanted)
+
+
+def test_return_vectors_make_no_object_per_bar(spark):
+    bars = bars_of(spark, {f"T{n}": [5 + (k * n) % 7 for k in range(300)] for n in range(1, 4)})  # made up for the test
+    vectors = comovement.return_vectors(bars)
+    assert vectors.count() == 3 and "MapInArrow" in vectors._jdf.queryExecution().toString()
