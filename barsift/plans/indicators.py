@@ -32,7 +32,7 @@ def volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rolling_volatility(spark: SparkSession, tables_dir: str, window: int = FE.VOLATILITY_BARS) -> DataFrame:
     """Per bar, the volatility of the up to 251 bars ending at it."""
-    return SE.rolling_volatility(_bars(spark, tables_dir), window)
+    return SE.rolling_volatility(Tables(spark, tables_dir).series(), window)
 
 
 def rolling_return(spark: SparkSession, tables_dir: str, k: int = FE.RETURN_BARS) -> DataFrame:
