@@ -77,7 +77,7 @@ def tune_ceilings(spark: SparkSession, tables_dir: str, volatilities=(3.0, 3.5,
     pairs = list(itertools.product(volatilities, ratios))
     ceilings = F.array(*[F.struct(F.lit(v).alias("max_volatility"), F.lit(r).alias("max_pe")) for v, r in pairs])
     # the loosest ceilings first, so that only assets that some pair lets through are repeated
-    rated = screen(features_for_requests(tables.bars(), dates).join(tables.assets(), "ticker"), max(volatilities), max(ratios))
+    rated = screen(features_for_requests(tables.series(), dates).join(tables.assets(), "ticker"), max(volatilities), max(ratios))
     tried = rated.withColumn("ceilings", F.explode(ceilings)).select("*", "ceilings.*")
     passing = screen(tried, F.col("max_volatility"), F.col("max_pe"))
     gain = F.col("forward_return")
