@@ -131,7 +131,7 @@ def known_features(rows: DataFrame, final: DataFrame, requests: DataFrame) -> Da
 def backtest_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Features of every ticker as of every stored screening request."""
     t = Tables(spark, tables_dir)
-    return features_for_requests(t.bars(), t.screen_requests()).drop("forward_return")
+    return features_for_requests(t.series(), t.screen_requests()).drop("forward_return")
 
 
 def backtest_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:

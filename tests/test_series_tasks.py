@@ -10,6 +10,7 @@ from barsift.plans import backtest, indicators, strategy
 JOBS = [
     indicators.rolling_volatility,
     strategy.tune_ceilings,
+    backtest.backtest_features,
 ]
 
 
