@@ -149,7 +149,7 @@ def backtest_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     t = Tables(spark, tables_dir)
     requests = t.screen_requests()
-    passing = passing_assets(features_for_requests(t.bars(), requests), t.assets(), requests).checkpoint(eager=True)
+    passing = passing_assets(features_for_requests(t.series(), requests), t.assets(), requests).checkpoint(eager=True)
 
     def measured(assets: DataFrame, label: str) -> DataFrame:
         return assets.groupBy("request_id").agg(

@@ -11,6 +11,7 @@ JOBS = [
     indicators.rolling_volatility,
     strategy.tune_ceilings,
     backtest.backtest_features,
+    backtest.backtest_performance,
 ]
 
 
