@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from barsift.functions.numeric import simple_return
 from barsift.operators.ranking import MAX_PE, MAX_VOLATILITY, TOP_K, screen, top_k_per_group
+from barsift.operators.series import dealt_by_key
 from barsift.plans.backtest import best_of_requests, features_for_requests, passing_assets
 from barsift.plans.tables import Tables
 from barsift.session import scratch_path
@@ -47,7 +48,7 @@ def follow_rankings(spark: SparkSession, tables_dir: str, max_volatility: float
     months = month_ends(bars).withColumns(
         {"max_volatility": F.lit(max_volatility), "max_pe": F.lit(max_pe), "top_k": F.lit(k)}).checkpoint(eager=True)
     passing = (
-        passing_assets(features_for_requests(bars, months), tables.assets(), months)
+        passing_assets(features_for_requests(dealt_by_key(bars, bars.count()), months), tables.assets(), months)
         .join(monthly_gains(bars, months), ["request_id", "ticker"], "left").fillna(0.0, ["gain"]).checkpoint(eager=True)
     )
     picks = best_of_requests(passing, months).groupBy("request_id").agg(F.count("*").alias("n"), F.avg("gain").alias("picks"))

@@ -12,6 +12,7 @@ JOBS = [
     strategy.tune_ceilings,
     backtest.backtest_features,
     backtest.backtest_performance,
+    strategy.follow_rankings,
 ]
 
 
