@@ -172,7 +172,7 @@ def ranking_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     t = Tables(spark, tables_dir)
     requests = t.screen_requests()
-    features = features_for_requests(t.bars(), requests).checkpoint(eager=True)
+    features = features_for_requests(t.series(), requests).checkpoint(eager=True)
 
     def ranking(features: DataFrame, label: str) -> DataFrame:
         best = best_of_requests(passing_assets(features, t.assets(), requests), requests)

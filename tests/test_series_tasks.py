@@ -13,6 +13,7 @@ JOBS = [
     backtest.backtest_features,
     backtest.backtest_performance,
     strategy.follow_rankings,
+    backtest.ranking_revisions,
 ]
 
 
