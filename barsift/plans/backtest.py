@@ -138,7 +138,7 @@ def backtest_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The screen and ranking once per stored request, with its own date, ceilings and k."""
     t = Tables(spark, tables_dir)
     requests = t.screen_requests()
-    passing = passing_assets(features_for_requests(t.bars(), requests), t.assets(), requests)
+    passing = passing_assets(features_for_requests(t.series(), requests), t.assets(), requests)
     return best_of_requests(passing, requests).select("request_id", *RANKING_COLUMNS)
 
 

@@ -14,6 +14,7 @@ JOBS = [
     backtest.backtest_performance,
     strategy.follow_rankings,
     backtest.ranking_revisions,
+    backtest.backtest_rankings,
 ]
 
 
