@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from barsift.operators.features import asset_features
@@ -90,3 +91,12 @@ def test_features_for_the_ranking_read_closes_only(spark, data_root, scratch, mo
     for batch in ("first", "second"):
         table.refresh(store, store.merge(rows, F.lit(batch)))
     assert len(read) == 4 and not any({"open", "volume"} & set(r.columns) for r in read)
+
+
+def test_a_merge_keeps_no_second_copy_of_its_bars(spark, data_root, scratch):
+    rows = spark.read.parquet(str(data_root / "sf0.001" / "price_rows.parquet"))
+    frame = type(rows)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame, "checkpoint", lambda *_, **__: pytest.fail("the bars were written twice"))
+        patch.setattr(frame, "hint", lambda *_, **__: pytest.fail("the bars were dealt twice"))
+        BarStore(spark, str(scratch / "store")).merge(rows, F.lit("all"))
