@@ -37,6 +37,7 @@ def merged(recent: dict[int, tuple], *lines: list) -> dict[int, tuple]:
 
     A key has few lines at a time, for which plain tuples take a fraction of a data frame's time.
     """
+    recent = dict(recent)
     for day, close, *delivery in zip(*lines):
         line = (*delivery, close)
         if day not in recent or line[:3] >= recent[day][:3]:
