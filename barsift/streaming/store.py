@@ -89,6 +89,10 @@ class BarStore:
         is still combined and stored by itself. A batch that was stopped half-way, or merged before, can be merged
         again: its bars and rejected lines count once.
         """
+        return self._filled_by(self.merge_lines(rows, batch))
+
+    def merge_lines(self, rows: DataFrame, batch: Column) -> Column:
+        """Merge raw price lines as ``merge`` does, but return only the merge's name, for ``brought_by``."""
         rows = rows.withColumn("batch", batch)
         rejected = new_version_path(self.quarantine_path, "merge=")
         quarantine_price_rows(rows).write.parquet(rejected)
@@ -98,11 +102,18 @@ class BarStore:
         # every task writes its part of each folder, so that the bars are moved once only
         incoming = latest_delivery(valid, "batch").withColumns({"merge": merge, "bucket": self._bucket()})
         incoming.write.mode("append").partitionBy("bucket").parquet(self.bars_path)
-        return self._filled_by(merge)
+        return merge
+
+    def brought_by(self, merge: Column) -> DataFrame:
+        """The bars (their key) that came with a merge, also where a later delivery of them was stored already.
+
+        Only the merge's own bars are read. To tell which of them count, ``merge`` compares all stored bars of their tickers.
+        """
+        return self._stored().where(F.col("merge") == merge).select(*KEY)
 
     def _filled_by(self, merge: Column) -> DataFrame:
         """The bars whose latest delivery came with a merge; the last one counts if several brought it."""
-        tickers = self._stored().where(F.col("merge") == merge).select("ticker").distinct()
+        tickers = self.brought_by(merge).select("ticker").distinct()
         return self.latest(tickers, ["merge"]).where(F.col("merge") == merge).select(*KEY)
 
     def compacted(self, root: str) -> BarStore:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barsift.operators.features import asset_features
+from barsift.schemas import PRICE_ROW_SCHEMA
 from barsift.sources.prices import load_price_bars, parse_price_bars, quarantine_price_rows
 from barsift.streaming.features import touched_tickers
 from barsift.streaming.jobs import FeatureTable, price_line_stream, run_price_stream
@@ -100,3 +101,18 @@ def test_a_merge_keeps_no_second_copy_of_its_bars(spark, data_root, scratch):
         patch.setattr(frame, "checkpoint", lambda *_, **__: pytest.fail("the bars were written twice"))
         patch.setattr(frame, "hint", lambda *_, **__: pytest.fail("the bars were dealt twice"))
         BarStore(spark, str(scratch / "store")).merge(rows, F.lit("all"))
+
+
+def test_a_stream_reads_stored_bars_once_per_refresh(spark, scratch, monkeypatch):
+    landing, store, read, latest = str(scratch / "landing"), BarStore(spark, str(scratch / "store")), [], BarStore.latest
+    monkeypatch.setattr(BarStore, "latest", lambda self, *a, **named: read.append(latest(self, *a, **named)) or read[-1])
+    table = FeatureTable(spark, str(scratch / "features"))
+    # made-up closes; the second delivery has an outdated line for A and a new bar for B
+    for hour, lines in ((9, [("A", 1, 10), ("A", 2, 12), ("B", 1, 5)]), (8, [("A", 2, 99), ("B", 2, 6), ("C", 1, 7)])):
+        received = dt.datetime(2020, 1, 3, hour, tzinfo=dt.timezone.utc)
+        rows = [(f"2020-01-0{day}", *[str(close)] * 6, ticker, received, "f", hour * 10 + k) for k, (ticker, day, close) in enumerate(lines)]
+        spark.createDataFrame(rows, PRICE_ROW_SCHEMA).write.mode("append").parquet(landing)
+        run_price_stream(spark, price_line_stream(spark, landing), store, str(scratch / "checkpoint"), features=table)
+    assert len(read) == 2
+    everything = load_price_bars(spark.read.schema(PRICE_ROW_SCHEMA).parquet(landing))
+    assert rows_of(table.read()) == rows_of(asset_features(everything, as_of=None))
