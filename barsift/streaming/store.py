@@ -1,6 +1,6 @@
 """A bar table kept current by adding delivery batches to it.
 
-Under ``root``, ``bars`` holds for every batch the latest valid delivery of each of its bars, and
+Under ``root``, ``bars`` holds of every batch at least the latest valid delivery of each of its bars, and
 ``quarantine`` a folder for every merge with the lines that it rejected. The table is the latest delivery of every bar over
 all batches. That is a maximum, so it doesn't matter in which order batches are merged, or whether one is
 merged again after a stop: nothing has to be remembered about past merges, and no merge reads or
@@ -89,23 +89,28 @@ class BarStore:
         is still combined and stored by itself. A batch that was stopped half-way, or merged before, can be merged
         again: its bars and rejected lines count once.
         """
-        return self._filled_by(self.merge_lines(rows, batch))
+        return self._filled_by(self.merge_lines(rows, batch, combine=True))
 
-    def merge_lines(self, rows: DataFrame, batch: Column) -> Column:
-        """Merge raw price lines as ``merge`` does, but return only the merge's name, for ``brought_by``."""
+    def merge_lines(self, rows: DataFrame, batch: Column, combine: bool = False) -> Column:
+        """Merge raw price lines as ``merge`` does, but return only the merge's name, for ``brought_by``.
+
+        Every task stores the valid lines that it read. Which delivery of a bar counts is found when the table is read, over
+        all batches at once, so each line moves between tasks only then. ``combine`` stores the latest delivery of each
+        bar of a batch only. That moves all lines once more, and pays where bars are delivered many times and read often.
+        """
         rows = rows.withColumn("batch", batch)
         rejected = new_version_path(self.quarantine_path, "merge=")
         quarantine_price_rows(rows).write.parquet(rejected)
         merge = F.lit(rejected.rpartition("=")[2])
 
         valid = parse_price_bars(rows, "batch")
-        # every task writes its part of each folder, so that the bars are moved once only
-        incoming = latest_delivery(valid, "batch").withColumns({"merge": merge, "bucket": self._bucket()})
+        # every task writes its part of each folder, so that the bars aren't moved to be written
+        incoming = (latest_delivery(valid, "batch") if combine else valid).withColumns({"merge": merge, "bucket": self._bucket()})
         incoming.write.mode("append").partitionBy("bucket").parquet(self.bars_path)
         return merge
 
     def brought_by(self, merge: Column) -> DataFrame:
-        """The bars (their key) that came with a merge, also where a later delivery of them was stored already.
+        """The bars (their key, maybe repeated) that came with a merge, also where a later delivery of them was stored already.
 
         Only the merge's own bars are read. To tell which of them count, ``merge`` compares all stored bars of their tickers.
         """

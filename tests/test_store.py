@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barsift.operators.features import asset_features
-from barsift.schemas import PRICE_ROW_SCHEMA
+from barsift.schemas import PRICE_NUMBER_FIELDS, PRICE_ROW_SCHEMA
 from barsift.sources.prices import load_price_bars, parse_price_bars, quarantine_price_rows
 from barsift.streaming.features import touched_tickers
 from barsift.streaming.jobs import FeatureTable, price_line_stream, run_price_stream
@@ -103,6 +103,21 @@ def test_a_merge_keeps_no_second_copy_of_its_bars(spark, data_root, scratch):
         BarStore(spark, str(scratch / "store")).merge(rows, F.lit("all"))
 
 
+def test_merged_lines_stay_in_the_task_that_read_them(spark, scratch):
+    store, k = BarStore(spark, str(scratch / "store")), F.col("id")
+    # made-up lines: three tasks each deliver the same ten bars, and the last line has no opening price
+    rows = spark.range(0, 30, 1, 3).select(
+        F.format_string("2020-01-%02d", k % 10 + 1).alias("trade_date"),
+        *[F.when(k != 29, k).cast("string").alias(c) if c == "open" else k.cast("string").alias(c) for c in PRICE_NUMBER_FIELDS],
+        F.lit("A").alias("ticker"), F.timestamp_seconds(k * 7 % 30).alias("received_at"),
+        F.concat(F.lit("task-"), F.spark_partition_id()).alias("source_file"), k.alias("line_no"))
+    store.merge_lines(rows, F.lit("all"))
+    stored = spark.read.parquet(store.bars_path).groupBy(F.input_file_name()).agg(F.collect_set("source_file").alias("tasks"))
+    assert sorted(r.tasks for r in stored.collect()) == [["task-0"], ["task-1"], ["task-2"]]
+    assert rows_of(store.bars()) == rows_of(load_price_bars(rows)) and store.bars().count() == 10
+    assert [r.line_no for r in store.quarantine().collect()] == [29]
+
+
 def test_a_stream_reads_stored_bars_once_per_refresh(spark, scratch, monkeypatch):
     landing, store, read, latest = str(scratch / "landing"), BarStore(spark, str(scratch / "store")), [], BarStore.latest
     monkeypatch.setattr(BarStore, "latest", lambda self, *a, **named: read.append(latest(self, *a, **named)) or read[-1])
