@@ -6,7 +6,8 @@ all batches. That is a maximum, so it doesn't matter in which order batches are
 merged again after a stop: nothing has to be remembered about past merges, and no merge reads or
 rewrites stored bars.
 
-Bars are laid out by a hash of their ticker, so reading a few tickers reads a few folders.
+Bars are laid out by a hash of their ticker, so reading a few tickers reads a few folders. A folder beside them takes
+the lines that a merge rejects, so that one pass over a batch stores all of it.
 """
 
 from __future__ import annotations
@@ -14,15 +15,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsift.schemas import BAR_COLUMNS, PRICE_NUMBER_FIELDS
+from barsift.schemas import BAR_COLUMNS, PRICE_FIELDS, PRICE_NUMBER_FIELDS
 from barsift.session import complete_versions, new_version_path, path_exists
-from barsift.sources.prices import DELIVERY_ORDER, parse_price_bars, quarantine_price_rows
+from barsift.sources.prices import DELIVERY_ORDER, checked_price_rows, parse_price_bars, quarantine_price_rows
 
 KEY = ["ticker", "trade_date"]
 STORED_SCHEMA = (
     "ticker string, trade_date date, " + ", ".join(f"{c} double" for c in PRICE_NUMBER_FIELDS)
     + ", received_at timestamp, source_file string, line_no long, batch string, merge string, bucket int"
 )
+REJECTED_SCHEMA = (
+    "rejected struct<" + ", ".join(f"{c}: string" for c in [*PRICE_FIELDS, "reason"])
+    + ">, received_at timestamp, source_file string, line_no long, batch string, merge string, bucket int"
+)
+#: The folder of rejected lines; those of bars have numbers from 0.
+REJECTED = -1
 
 
 def latest_delivery(parsed: DataFrame, *also: str, values: list[str] | None = None) -> DataFrame:
@@ -44,16 +51,18 @@ class BarStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.buckets = buckets
-        self.bars_path = f"{self.root}/bars"
+        self.lines_path = f"{self.root}/bars"
+        # the pattern of the folders of bars, for readers that don't want the rejected lines
+        self.bars_path = f"{self.lines_path}/bucket=[0-9]*"
         self.quarantine_path = f"{self.root}/quarantine"
 
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64("ticker"), F.lit(self.buckets)).cast("int")
 
     def _stored(self) -> DataFrame:
-        if not path_exists(self.spark, self.bars_path):
+        if not path_exists(self.spark, self.lines_path):
             return self.spark.createDataFrame([], STORED_SCHEMA)
-        return self.spark.read.schema(STORED_SCHEMA).parquet(self.bars_path)
+        return self.spark.read.schema(STORED_SCHEMA).parquet(self.lines_path).where(F.col("bucket") != REJECTED)
 
     def latest(self, tickers: DataFrame | None = None, values: list[str] | None = None) -> DataFrame:
         """Every bar's latest delivery; with ``tickers`` (a column of that name), only theirs.
@@ -97,18 +106,32 @@ class BarStore:
         Every task stores the valid lines that it read. Which delivery of a bar counts is found when the table is read, over
         all batches at once, so each line moves between tasks only then. ``combine`` stores the latest delivery of each
         bar of a batch only. That moves all lines once more, and pays where bars are delivered many times and read often.
+
+        Without ``combine``, the batch is read once: its rejected lines are stored beside its bars, and copied from there to
+        the quarantine. If that stops in between, the batch is merged again, under a new name.
         """
         rows = rows.withColumn("batch", batch)
-        rejected = new_version_path(self.quarantine_path, "merge=")
-        quarantine_price_rows(rows).write.parquet(rejected)
-        merge = F.lit(rejected.rpartition("=")[2])
-
-        valid = parse_price_bars(rows, "batch")
+        quarantine = new_version_path(self.quarantine_path, "merge=")
+        merge = F.lit(quarantine.rpartition("=")[2])
+        if combine:
+            quarantine_price_rows(rows).write.parquet(quarantine)
+            lines, bucket = latest_delivery(parse_price_bars(rows, "batch"), "batch"), self._bucket()
+        else:
+            lines = checked_price_rows(rows, "batch")
+            # the folder of rejected lines keeps them apart, so that copying them reads no bar
+            bucket = F.when(F.col("rejected").isNull(), self._bucket()).otherwise(REJECTED)
         # every task writes its part of each folder, so that the bars aren't moved to be written
-        incoming = (latest_delivery(valid, "batch") if combine else valid).withColumns({"merge": merge, "bucket": self._bucket()})
-        incoming.write.mode("append").partitionBy("bucket").parquet(self.bars_path)
+        lines.withColumns({"merge": merge, "bucket": bucket}).write.mode("append").partitionBy("bucket").parquet(self.lines_path)
+        if not combine:
+            self._rejected_by(merge).write.parquet(quarantine)
         return merge
 
+    def _rejected_by(self, merge: Column) -> DataFrame:
+        """The rejected lines that a merge stored beside its bars, as ``quarantine_price_rows`` gives them."""
+        stored = self.spark.read.schema(REJECTED_SCHEMA).parquet(self.lines_path)
+        lines = stored.where((F.col("bucket") == REJECTED) & (F.col("merge") == merge))
+        return lines.select(*[f"rejected.{c}" for c in PRICE_FIELDS], *DELIVERY_ORDER, "batch", "rejected.reason")
+
     def brought_by(self, merge: Column) -> DataFrame:
         """The bars (their key, maybe repeated) that came with a merge, also where a later delivery of them was stored already.
 
@@ -130,4 +153,4 @@ class BarStore:
     def add(self, latest: DataFrame, batch: str) -> None:
         """Add bars that already carry their delivery columns."""
         rows = latest.withColumn("batch", F.lit(batch)).withColumn("bucket", self._bucket())
-        rows.hint("rebalance", "bucket").write.mode("append").partitionBy("bucket").parquet(self.bars_path)
+        rows.hint("rebalance", "bucket").write.mode("append").partitionBy("bucket").parquet(self.lines_path)

@@ -48,6 +48,16 @@ def test_quarantine_and_valid_rows_partition_the_input(spark):
     assert P.quarantine_price_rows(rows).count() + P.parse_price_bars(rows).count() == rows.count()
 
 
+def test_one_pass_types_and_rejects_as_two_do(spark):
+    rows = price_lines(spark, LINES + LINES)
+    checked = P.checked_price_rows(rows)
+    valid, rejected = checked.where("rejected IS NULL").drop("rejected"), checked.where("rejected IS NOT NULL")
+    assert valid.columns == P.parse_price_bars(rows).columns
+    assert sorted(map(repr, valid.collect())) == sorted(map(repr, P.parse_price_bars(rows).collect()))
+    again = rejected.select(*[f"rejected.{name}" for name in P.PRICE_FIELDS], *P.DELIVERY_ORDER, "rejected.reason")
+    assert sorted(map(repr, again.collect())) == sorted(map(repr, P.quarantine_price_rows(rows).collect()))
+
+
 def test_latest_valid_delivery_wins(spark):
     rows = price_lines(spark, LINES)
     bars = {(r.ticker, r.trade_date): r for r in P.load_price_bars(rows).collect()}

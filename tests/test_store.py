@@ -118,6 +118,27 @@ def test_merged_lines_stay_in_the_task_that_read_them(spark, scratch):
     assert [r.line_no for r in store.quarantine().collect()] == [29]
 
 
+def test_a_batch_is_read_once_for_its_bars_and_its_rejected_lines(spark, scratch, monkeypatch):
+    received = dt.datetime(2020, 1, 3, tzinfo=dt.timezone.utc)
+    # made-up lines: one valid and repeated, the others without a ticker, without a number, with a bad date, and with nothing at all
+    good, bad = ("2020-01-02", *"123456", "A"), [("2020-01-02", *"123456", None), ("2020-01-02", *"12345", "-", "A"), ("2020-02-30", *"123456", "A"), (None,) * 8]
+    writer, read = type(spark.range(0).write), []
+    write = writer.parquet
+    store = BarStore(spark, str(scratch / "store"))
+    for k, lines in enumerate(([good, good, *bad], [good], bad, [])):
+        path = str(scratch / f"batch-{k}")
+        spark.createDataFrame([(*line, received, "f", n) for n, line in enumerate(lines)], PRICE_ROW_SCHEMA).coalesce(1).write.parquet(path)
+        rows = spark.read.parquet(path)
+        with monkeypatch.context() as patch:
+            patch.setattr(writer, "parquet", lambda self, *a, **named: read.extend(self._df.inputFiles()) or write(self, *a, **named))
+            store.merge_lines(rows, F.lit(f"b{k}"))
+        assert sum(f"/batch-{k}/" in name for name in read) == 1
+        want = quarantine_price_rows(rows.withColumn("batch", F.lit(f"b{k}")))
+        found = store.quarantine().where(F.col("batch") == f"b{k}").select(want.columns)
+        assert sorted(map(repr, found.collect())) == sorted(map(repr, want.collect()))
+    assert [(r.ticker, r.open, r.volume) for r in store.bars().collect()] == [("A", 1.0, 6.0)]
+
+
 def test_a_stream_reads_stored_bars_once_per_refresh(spark, scratch, monkeypatch):
     landing, store, read, latest = str(scratch / "landing"), BarStore(spark, str(scratch / "store")), [], BarStore.latest
     monkeypatch.setattr(BarStore, "latest", lambda self, *a, **named: read.append(latest(self, *a, **named)) or read[-1])
