stream_ranking: copy a batch's rejected lines without opening those of earlier batches

Symptom: The ranking stream parsed each batch twice. Since its lines are stored in one pass, copying the rejected ones listed the whole store and opened the rejected lines of every earlier batch.
Evidence: Over 2.7 million price lines (0.1 GB), a run with two passes read 20.5 million rows and took 673 CPU seconds a GB.
Fix: The rejected lines of each merge get their own folder, and only that one is read. Readers of bars list the folders of bars only.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 980 -> 819 s, shuffle 2.04 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 5.97 -> 4.56 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 537 -> 570 MB; at 6 GB of input CPU 4518 -> 3451 s, shuffle 12.27 -> 12.27 GB, spill 0.77 -> 0.77 GB, read 34.82 -> 26.25 GB, longest task 29 -> 25 s, peak JVM execution memory of a task 823 -> 823 MB; with hot keys, at 1 GB of input CPU 1035 -> 722 s, shuffle 1.93 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 5.96 -> 4.54 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 674 -> 674 MB.

@@ -6,12 +6,14 @@ all batches. That is a maximum, so it doesn't matter in which order batches are
 merged again after a stop: nothing has to be remembered about past merges, and no merge reads or
 rewrites stored bars.
 
-Bars are laid out by a hash of their ticker, so reading a few tickers reads a few folders. A folder beside them takes
-the lines that a merge rejects, so that one pass over a batch stores all of it.
+Bars are laid out by a hash of their ticker, so reading a few tickers reads a few folders. The lines that a merge rejects
+get a folder of their own beside them, so that one pass over a batch stores all of it.
 """
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,10 +28,8 @@ STORED_SCHEMA = (
 )
 REJECTED_SCHEMA = (
     "rejected struct<" + ", ".join(f"{c}: string" for c in [*PRICE_FIELDS, "reason"])
-    + ">, received_at timestamp, source_file string, line_no long, batch string, merge string, bucket int"
+    + ">, received_at timestamp, source_file string, line_no long, batch string, merge string"
 )
-#: The folder of rejected lines; those of bars have numbers from 0.
-REJECTED = -1
 
 
 def latest_delivery(parsed: DataFrame, *also: str, values: list[str] | None = None) -> DataFrame:
@@ -52,7 +52,7 @@ class BarStore:
         self.root = root.rstrip("/")
         self.buckets = buckets
         self.lines_path = f"{self.root}/bars"
-        # the pattern of the folders of bars, for readers that don't want the rejected lines
+        # folders of bars have numbers from 0, those of rejected lines negative ones
         self.bars_path = f"{self.lines_path}/bucket=[0-9]*"
         self.quarantine_path = f"{self.root}/quarantine"
 
@@ -60,9 +60,9 @@ class BarStore:
         return F.pmod(F.xxhash64("ticker"), F.lit(self.buckets)).cast("int")
 
     def _stored(self) -> DataFrame:
-        if not path_exists(self.spark, self.lines_path):
+        if not any(path_exists(self.spark, f"{self.lines_path}/bucket={n}") for n in range(self.buckets)):
             return self.spark.createDataFrame([], STORED_SCHEMA)
-        return self.spark.read.schema(STORED_SCHEMA).parquet(self.lines_path).where(F.col("bucket") != REJECTED)
+        return self.spark.read.schema(STORED_SCHEMA).option("basePath", self.lines_path).parquet(self.bars_path)
 
     def latest(self, tickers: DataFrame | None = None, values: list[str] | None = None) -> DataFrame:
         """Every bar's latest delivery; with ``tickers`` (a column of that name), only theirs.
@@ -112,25 +112,27 @@ class BarStore:
         """
         rows = rows.withColumn("batch", batch)
         quarantine = new_version_path(self.quarantine_path, "merge=")
-        merge = F.lit(quarantine.rpartition("=")[2])
+        name = quarantine.rpartition("=")[2]
+        merge, rejected = F.lit(name), -1 - (zlib.crc32(name.encode()) >> 1)
         if combine:
             quarantine_price_rows(rows).write.parquet(quarantine)
             lines, bucket = latest_delivery(parse_price_bars(rows, "batch"), "batch"), self._bucket()
         else:
             lines = checked_price_rows(rows, "batch")
-            # the folder of rejected lines keeps them apart, so that copying them reads no bar
-            bucket = F.when(F.col("rejected").isNull(), self._bucket()).otherwise(REJECTED)
+            # with a folder for each merge, copying its rejected lines reads no bar and no earlier merge
+            bucket = F.when(F.col("rejected").isNull(), self._bucket()).otherwise(rejected)
         # every task writes its part of each folder, so that the bars aren't moved to be written
         lines.withColumns({"merge": merge, "bucket": bucket}).write.mode("append").partitionBy("bucket").parquet(self.lines_path)
         if not combine:
-            self._rejected_by(merge).write.parquet(quarantine)
+            self._rejected_lines(f"{self.lines_path}/bucket={rejected}", merge).write.parquet(quarantine)
         return merge
 
-    def _rejected_by(self, merge: Column) -> DataFrame:
-        """The rejected lines that a merge stored beside its bars, as ``quarantine_price_rows`` gives them."""
-        stored = self.spark.read.schema(REJECTED_SCHEMA).parquet(self.lines_path)
-        lines = stored.where((F.col("bucket") == REJECTED) & (F.col("merge") == merge))
-        return lines.select(*[f"rejected.{c}" for c in PRICE_FIELDS], *DELIVERY_ORDER, "batch", "rejected.reason")
+    def _rejected_lines(self, folder: str, merge: Column) -> DataFrame:
+        """The rejected lines that a merge stored in ``folder``, if any, as ``quarantine_price_rows`` gives them."""
+        found = path_exists(self.spark, folder)
+        stored = self.spark.read.schema(REJECTED_SCHEMA).parquet(folder) if found else self.spark.createDataFrame([], REJECTED_SCHEMA)
+        return stored.where(F.col("merge") == merge).select(
+            *[f"rejected.{c}" for c in PRICE_FIELDS], *DELIVERY_ORDER, "batch", "rejected.reason")
 
     def brought_by(self, merge: Column) -> DataFrame:
         """The bars (their key, maybe repeated) that came with a merge, also where a later delivery of them was stored already.

@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from barsift.operators.features import asset_features
-from barsift.schemas import PRICE_NUMBER_FIELDS, PRICE_ROW_SCHEMA
+from barsift.operators.ranking import join_assets_features, screen, top_k
+from barsift.schemas import PRICE_NUMBER_FIELDS, PRICE_ROW_SCHEMA, RANKING_COLUMNS
+from barsift.session import latest_complete_version
 from barsift.sources.prices import load_price_bars, parse_price_bars, quarantine_price_rows
 from barsift.streaming.features import touched_tickers
 from barsift.streaming.jobs import FeatureTable, price_line_stream, run_price_stream
@@ -133,6 +135,9 @@ def test_a_batch_is_read_once_for_its_bars_and_its_rejected_lines(spark, scratch
             patch.setattr(writer, "parquet", lambda self, *a, **named: read.extend(self._df.inputFiles()) or write(self, *a, **named))
             store.merge_lines(rows, F.lit(f"b{k}"))
         assert sum(f"/batch-{k}/" in name for name in read) == 1
+        stored = [name for name in read if "/store/" in name]
+        assert len(stored) == (k != 1 and k < 3) and not any("bucket=-" not in name for name in stored)
+        read.clear()
         want = quarantine_price_rows(rows.withColumn("batch", F.lit(f"b{k}")))
         found = store.quarantine().where(F.col("batch") == f"b{k}").select(want.columns)
         assert sorted(map(repr, found.collect())) == sorted(map(repr, want.collect()))
@@ -152,3 +157,29 @@ def test_a_stream_reads_stored_bars_once_per_refresh(spark, scratch, monkeypatch
     assert len(read) == 2
     everything = load_price_bars(spark.read.schema(PRICE_ROW_SCHEMA).parquet(landing))
     assert rows_of(table.read()) == rows_of(asset_features(everything, as_of=None))
+
+
+def test_the_ranking_follows_a_feed_that_is_read_once(spark, scratch):
+    landing, out, read = str(scratch / "landing"), str(scratch / "ranking"), spark.sparkContext.accumulator(0)
+    store, table = BarStore(spark, str(scratch / "store")), FeatureTable(spark, str(scratch / "features"), dt.date(2020, 4, 1))
+
+    @F.udf("string")
+    def noted(ticker):
+        read.add(1)
+        return ticker
+
+    # made-up closes and companies: a repeated line, one without a ticker, one without a price, and a late correction
+    first = [("A", 1, "10"), ("A", 2, "12"), ("A", 2, "12"), ("B", 1, "5"), (None, 1, "5"), ("B", 2, None)]
+    later = [("B", 2, "6"), ("A", 1, "11"), ("C", 1, "x")]
+    assets = spark.createDataFrame([(t, f"Company {t}", "i", "s", 9.0, 0.0) for t in ("A", "B", "B", "C")],
+                                   "ticker string, name string, industry string, sector string, pe_ratio double, growth double")
+    for hour, lines in ((8, first), (9, later)):
+        received = dt.datetime(2020, 1, 3, hour, tzinfo=dt.timezone.utc)
+        rows = [(f"2020-01-0{day}", *[close] * 6, ticker, received, "f", k) for k, (ticker, day, close) in enumerate(lines)]
+        spark.createDataFrame(rows, PRICE_ROW_SCHEMA).write.mode("append").parquet(landing)
+        stream = price_line_stream(spark, landing).withColumn("ticker", noted("ticker"))
+        run_price_stream(spark, stream, store, str(scratch / "checkpoint"), features=table, assets=assets, ranking_path=out)
+        bars = load_price_bars(spark.read.schema(PRICE_ROW_SCHEMA).parquet(landing))
+        want = top_k(screen(join_assets_features(asset_features(bars), assets))).select(*RANKING_COLUMNS)
+        assert rows_of(spark.read.parquet(latest_complete_version(spark, out))) == rows_of(want) != []
+    assert read.value == len(first) + len(later)
